@@ -17,10 +17,19 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "postlytics") -> SparkSession:
-    """A local session with AQE on, the UI off and UTC as the session zone."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "postlytics", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A local session with AQE on, the UI off and UTC as the session zone.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, a static setting that
+    must be given before the session starts.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -43,14 +52,13 @@ def shared_dir(spark: SparkSession) -> str:
     executor dies.
     """
     sc = spark.sparkContext
-    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    path = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder on shared storage before running this job"
             )
         path = tempfile.mkdtemp(prefix="postlytics-")
-        spark.conf.set(CHECKPOINT_CONF, path)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path
