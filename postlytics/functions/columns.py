@@ -20,12 +20,13 @@ N_FIELDS = 9
 # Format of a clean post time.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Shapes are anchored with \z: Java's $ would also accept a trailing line break.
 # A clean post time, exactly 'yyyy-MM-dd HH:mm:ss' in ASCII digits.
-_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A counter: optional ASCII spaces, optional sign, ASCII digits, optional spaces.
-_COUNTER_SHAPE = r"^ *[+-]?[0-9]+ *$"
+_COUNTER_SHAPE = r"^ *[+-]?[0-9]+ *\z"
 # An hour token: optional sign and ASCII digits.
-_HOUR_SHAPE = r"^[+-]?[0-9]+$"
+_HOUR_SHAPE = r"^[+-]?[0-9]+\z"
 # Leading or trailing Unicode white space (covers tabs and U+3000).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 # Crawl date and hour inside a source file path: crawl/<yyyy-MM-dd>/<HH>/...

@@ -32,7 +32,7 @@ def hourly_distribution(parsed: DataFrame) -> DataFrame:
     bar_len = F.expr("(100 * n + total - 1) div total").cast("int")
     return shared.select(
         "hour",
-        F.format_string("%02d", F.col("hour")).alias("hour_label"),
+        hour_label("hour").alias("hour_label"),
         "n",
         "share",
         (F.col("share") * 100.0).alias("percent"),
@@ -40,6 +40,13 @@ def hourly_distribution(parsed: DataFrame) -> DataFrame:
     ).orderBy("hour")
 
 
+def hour_label(hour: str = "hour") -> F.Column:
+    """The hour as at least two digits, zero-padded, after a '-' for a negative hour."""
+    h = F.col(hour).cast("bigint")
+    digits = F.format_string("%02d", F.abs(h))
+    return F.when(h < 0, F.concat(F.lit("-"), digits)).otherwise(digits)
+
+
 def daily_hourly_counts(parsed: DataFrame) -> DataFrame:
     """Lines per date and hour of ``posted_at``: ``(post_date, hour, n, share_of_day)``."""
     counts = (

@@ -34,7 +34,7 @@ POST_COLUMNS = [
     "crawled_at",
 ]
 
-_MESSAGE_ID_SHAPE = r"^[0-9]{16}$"
+_MESSAGE_ID_SHAPE = r"^[0-9]{16}\z"
 _COUNTERS = ["forward_count", "comment_count", "favorite_count"]
 
 

@@ -17,6 +17,7 @@ from postlytics.functions import columns as C
 from postlytics.operators import activity
 from postlytics.operators.common import share
 from postlytics.operators.parse import parse_lines
+from postlytics.plans.lines import parsed_lines_cte
 from postlytics.operators.validate import (
     POST_COLUMNS,
     first_crawls,
@@ -32,6 +33,103 @@ from postlytics.sources import sinks
 from postlytics.sources.tables import read_post_lines, read_topics
 
 
+# ---------------------------------------------------------------- reference SQL
+
+# Parsed lines with class, reasons, crawl hour and counter sum (DuckDB).
+CHECKED_LINES_CTE = (
+    parsed_lines_cte()
+    + """,
+checked AS (
+  SELECT p.*, t.class_id,
+    concat_ws(',',
+      CASE WHEN n_fields <> 9 THEN 'field_count' END,
+      CASE WHEN NOT coalesce(regexp_full_match(message_id, '[0-9]{16}'), false) THEN 'message_id' END,
+      CASE WHEN posted_at IS NULL THEN 'time' END,
+      CASE WHEN forward_count IS NULL OR comment_count IS NULL OR favorite_count IS NULL
+             OR forward_count < 0 OR comment_count < 0 OR favorite_count < 0 THEN 'counter' END,
+      CASE WHEN t.class_id IS NULL THEN 'topic' END) AS reasons,
+    try_cast(regexp_extract(source_file, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{2})/', 2) || ' '
+      || regexp_extract(source_file, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{2})/', 3) || ':00:00' AS TIMESTAMP) AS crawled_at,
+    try_cast(regexp_extract(source_file, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{2})/', 2) AS DATE) AS crawl_date
+  FROM parsed p LEFT JOIN topic_classes t ON p.topic = t.topic
+),
+valid AS (
+  SELECT *, CAST(posted_at AS DATE) AS post_date,
+         CAST(forward_count AS HUGEINT) + comment_count + favorite_count AS counter_sum
+  FROM checked WHERE reasons = ''
+),
+latest AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY crawled_at DESC NULLS LAST, counter_sum DESC, value) = 1
+)"""
+)
+
+INGEST_POSTS_SQL = (
+    "WITH "
+    + CHECKED_LINES_CTE
+    + """
+SELECT message_id, posted_at, post_date, hour, content, client, forward_count, comment_count,
+       favorite_count, user_id, topic, class_id, crawled_at
+FROM latest"""
+)
+
+QUARANTINE_SQL = "WITH " + CHECKED_LINES_CTE + "\nSELECT value, source_file, reasons FROM checked WHERE reasons <> ''"
+
+REJECTED_SUMMARY_SQL = (
+    "WITH "
+    + CHECKED_LINES_CTE
+    + """,
+per_date AS (SELECT crawl_date, count(*) AS lines FROM checked GROUP BY crawl_date),
+per_reason AS (
+  SELECT crawl_date, reason, count(*) AS n
+  FROM (SELECT crawl_date, unnest(string_split(reasons, ',')) AS reason FROM checked WHERE reasons <> '')
+  GROUP BY ALL
+)
+SELECT r.crawl_date, reason, n, n / lines AS share
+FROM per_reason r LEFT JOIN per_date d ON r.crawl_date IS NOT DISTINCT FROM d.crawl_date"""
+)
+
+CRAWL_LATENCY_SQL = (
+    "WITH "
+    + CHECKED_LINES_CTE
+    + """,
+lags AS (
+  SELECT CAST(date_diff('hour', date_trunc('hour', posted_at), crawled_at) AS BIGINT) AS lag_hours, count(*) AS n
+  FROM valid GROUP BY ALL
+)
+SELECT lag_hours, n, sum(n) OVER (ORDER BY lag_hours) / sum(n) OVER () AS cum_share FROM lags ORDER BY lag_hours"""
+)
+
+RECRAWL_GROWTH_SQL = (
+    "WITH "
+    + CHECKED_LINES_CTE
+    + """,
+firsts AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY crawled_at NULLS LAST, counter_sum, value) = 1
+),
+hours AS (SELECT message_id, count(DISTINCT crawled_at) AS n_crawls FROM valid GROUP BY message_id)
+SELECT l.message_id, l.topic, f.crawled_at AS first_crawled_at, l.crawled_at AS last_crawled_at,
+       CAST(f.counter_sum AS BIGINT) AS first_score, CAST(l.counter_sum AS BIGINT) AS last_score,
+       CAST(l.counter_sum - f.counter_sum AS BIGINT) AS growth
+FROM latest l JOIN firsts f USING (message_id) JOIN hours h USING (message_id)
+WHERE h.n_crawls >= 2"""
+)
+
+UPSERT_ENGAGEMENT_SQL = (
+    "WITH "
+    + CHECKED_LINES_CTE
+    + """,
+hist AS (
+  SELECT message_id, min(crawled_at) AS first_crawled_at, max(crawled_at) AS last_crawled_at,
+         CAST(count(DISTINCT crawled_at) AS INTEGER) AS n_crawls
+  FROM valid GROUP BY message_id
+)
+SELECT message_id, forward_count, comment_count, favorite_count, first_crawled_at, last_crawled_at, n_crawls
+FROM latest JOIN hist USING (message_id)"""
+)
+
+
 def valid_post_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Valid lines (copies and re-crawls kept) with class, crawl hour, post date and counter sum."""
     parsed = parse_lines(read_post_lines(spark, tables))

@@ -13,10 +13,80 @@ from pyspark.sql import functions as F
 
 from postlytics.functions import columns as C
 from postlytics.operators.common import bounded_broadcast, ranked_top, ranked_top_per_group, share
+from postlytics.plans.ingest import CHECKED_LINES_CTE
 from postlytics.plans.ingest import posts as ingested
 from postlytics.sources.tables import read_topics
 
 
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the same tables: what each report returns.
+
+_POSTS = "WITH " + CHECKED_LINES_CTE + ",\nposts AS (SELECT *, CAST(forward_count AS HUGEINT) + comment_count + favorite_count AS score FROM latest)\n"
+
+TOPIC_HOUR_MATRIX_SQL = (
+    _POSTS
+    + """, c AS (SELECT topic, CAST(hour(posted_at) AS INTEGER) AS hour, count(*) AS n FROM posts GROUP BY ALL)
+SELECT topic, hour, n, n / sum(n) OVER (PARTITION BY topic) AS share_of_topic FROM c"""
+)
+
+DAILY_TOPIC_TREND_SQL = (
+    _POSTS
+    + """, span AS (SELECT min(post_date) AS lo, max(post_date) AS hi FROM posts),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS post_date FROM span WHERE lo IS NOT NULL),
+grid AS (SELECT post_date, topic FROM days CROSS JOIN topic_classes),
+c AS (SELECT post_date, topic, count(*) AS n FROM posts GROUP BY ALL),
+filled AS (SELECT g.post_date, g.topic, coalesce(c.n, 0) AS n FROM grid g LEFT JOIN c USING (post_date, topic))
+SELECT post_date, topic, n, n - lag(n) OVER (PARTITION BY topic ORDER BY post_date) AS change FROM filled"""
+)
+
+TOPIC_ENGAGEMENT_SQL = (
+    _POSTS
+    + """, t AS (
+  SELECT topic, count(*) AS n_posts, count(DISTINCT user_id) AS n_users, CAST(sum(score) AS BIGINT) AS total_score,
+         CAST(max(score) AS BIGINT) AS max_score
+  FROM posts GROUP BY topic)
+SELECT topic, n_posts, n_users, total_score, total_score / n_posts AS mean_score, max_score,
+       n_posts / sum(n_posts) OVER () AS share_of_posts FROM t"""
+)
+
+TOP_POSTS_PER_TOPIC_SQL = (
+    _POSTS
+    + """, r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY score DESC, message_id) - 1 AS rank FROM posts)
+SELECT topic, CAST(rank AS INTEGER) AS rank, message_id, user_id, CAST(score AS BIGINT) AS score, content FROM r WHERE rank < 3"""
+)
+
+_USER_PROFILES = """, per_topic AS (SELECT user_id, topic, count(*) AS n FROM posts GROUP BY ALL),
+main AS (SELECT user_id, topic AS main_topic FROM per_topic
+         QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, topic) = 1),
+profiles AS (
+  SELECT user_id, count(*) AS n_posts, min(posted_at) AS first_post_at, max(posted_at) AS last_post_at,
+         CAST(sum(score) AS BIGINT) AS total_score, count(DISTINCT topic) AS n_topics
+  FROM posts GROUP BY user_id)"""
+
+USER_ACTIVITY_SQL = (
+    _POSTS
+    + _USER_PROFILES
+    + """
+SELECT user_id, n_posts, first_post_at, last_post_at, total_score, main_topic, n_topics
+FROM profiles JOIN main USING (user_id)"""
+)
+
+TOP_USERS_SQL = (
+    _POSTS
+    + _USER_PROFILES
+    + """
+SELECT CAST(row_number() OVER (ORDER BY n_posts DESC, user_id) - 1 AS INTEGER) AS rank, user_id, n_posts, n_topics,
+       total_score, n_posts / (SELECT count(*) FROM posts) AS share_of_posts
+FROM profiles ORDER BY n_posts DESC, user_id LIMIT 10"""
+)
+
+CLIENT_USAGE_SQL = (
+    _POSTS
+    + """, c AS (SELECT topic, client, count(*) AS n FROM posts GROUP BY ALL)
+SELECT topic, client, n, n / sum(n) OVER (PARTITION BY topic) AS share FROM c"""
+)
+
+
 def _with_score(df: DataFrame) -> DataFrame:
     return df.withColumn("score", C.counter_sum("forward_count", "comment_count", "favorite_count"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postlytics.operators import text
 from postlytics.operators.common import bounded_broadcast, ranked_top_per_group
 from postlytics.operators.parse import parse_post_lines
+from postlytics.plans.lines import parsed_lines_cte
 from postlytics.sources import sinks
 from postlytics.session import new_run_dir
 from postlytics.sources.tables import (
@@ -27,6 +28,125 @@ from postlytics.sources.tables import (
 
 POST_KEYS = ["message_id", "post_id"]
 
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the same tables. ``text_ctes(source)`` segments the
+# ``content`` of the relation ``source`` (columns ``post_id, content``) and
+# builds the long token tables every text statement starts from:
+# ``tokens`` (all words), ``kept`` (stop words removed), ``cand`` (keyword
+# candidates) and ``keywords`` (top 10 per post by external IDF).
+
+# Han runs, or runs of other letters and digits (RE2 classes).
+_RUNS_SQL = r"\p{Han}+|(?:[^\p{Han}\P{L}]|[^\p{Han}\P{N}])+"
+
+_TEXT_CTES = r"""
+src AS ({source}),
+dict AS (SELECT DISTINCT term FROM segment_dictionary WHERE length(term) >= 2),
+lens AS (SELECT DISTINCT length(term) AS len FROM dict),
+runs AS (
+  SELECT post_id, unnest(r) AS run, generate_subscripts(r, 1) AS ri
+  FROM (SELECT post_id, regexp_extract_all(coalesce(content, ''), '__RUNS__') AS r FROM src)
+),
+han AS (SELECT * FROM runs WHERE regexp_matches(run, '^\p{Han}')),
+positions AS (SELECT post_id, ri, run, unnest(range(length(run))) AS pos FROM han),
+cands AS (
+  SELECT post_id, ri, pos, len, substr(run, pos + 1, len) AS term
+  FROM positions CROSS JOIN lens WHERE pos + len <= length(run)
+),
+words AS (SELECT c.* FROM cands c WHERE c.term IN (SELECT term FROM dict)),
+singles AS (
+  SELECT post_id, ri, pos, 1 AS len, substr(run, pos + 1, 1) AS term FROM positions p
+  WHERE NOT EXISTS (SELECT 1 FROM words w WHERE w.post_id = p.post_id AND w.ri = p.ri
+                    AND w.pos <= p.pos AND p.pos < w.pos + w.len)
+),
+others AS (SELECT post_id, ri, 0 AS pos, length(run) AS len, run AS term FROM runs WHERE NOT regexp_matches(run, '^\p{Han}')),
+tokens AS (SELECT * FROM words UNION ALL SELECT * FROM singles UNION ALL SELECT * FROM others),
+kept AS (SELECT * FROM tokens t WHERE NOT EXISTS (SELECT 1 FROM stop_terms s WHERE s.term = t.term)),
+cand AS (SELECT * FROM kept WHERE length(term) >= 2),
+idf AS (SELECT term, max(idf) AS idf FROM keyword_idf GROUP BY term),
+kc AS (SELECT post_id, term, count(*) AS k FROM cand GROUP BY ALL),
+kw AS (
+  SELECT post_id, term, CAST(k AS DOUBLE) / sum(k) OVER (PARTITION BY post_id)
+         * coalesce(i.idf, (SELECT median(idf) FROM idf)) AS weight
+  FROM kc LEFT JOIN idf i USING (term)
+),
+keywords AS (
+  SELECT post_id, CAST(rank AS INTEGER) AS rank, term, weight
+  FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY round(weight, 9) DESC, term) - 1 AS rank FROM kw)
+  WHERE rank < 10
+),
+lexicon AS (SELECT term, CAST(sum(polarity) AS INTEGER) AS polarity FROM (SELECT DISTINCT term, polarity FROM polarity_lexicon) GROUP BY term),
+sentiment AS (
+  SELECT s.post_id, CAST(coalesce(sum(coalesce(l.polarity, 0)), 0) AS BIGINT) AS score,
+         CAST(count(k.term) AS INTEGER) AS n_words,
+         CAST(count(k.term) FILTER (WHERE coalesce(l.polarity, 0) <> 0) AS INTEGER) AS n_polar
+  FROM src s LEFT JOIN kept k USING (post_id) LEFT JOIN lexicon l ON k.term = l.term
+  GROUP BY s.post_id
+)"""
+
+
+def text_ctes(source: str) -> str:
+    """The token CTEs over ``source``, a relation with ``post_id`` and ``content``."""
+    return _TEXT_CTES.replace("{source}", source).replace("__RUNS__", _RUNS_SQL)
+
+
+_LINE_TEXT = "WITH " + parsed_lines_cte() + "," + text_ctes("SELECT post_id, content FROM parsed")
+
+
+def _token_lists(table: str) -> str:
+    return (
+        _LINE_TEXT
+        + f"""
+SELECT p.post_id, coalesce(list(t.term ORDER BY t.ri, t.pos, t.len) FILTER (WHERE t.term IS NOT NULL), []) AS tokens
+FROM parsed p LEFT JOIN {table} t USING (post_id) GROUP BY p.post_id"""
+    )
+
+
+SEGMENT_POSTS_SQL = _token_lists("tokens")
+STOP_FILTERED_TOKENS_SQL = _token_lists("kept")
+KEYWORD_CANDIDATE_TOKENS_SQL = _token_lists("cand")
+
+TERM_COUNTS_SQL = _LINE_TEXT + "\nSELECT term, count(*) AS n, count(DISTINCT post_id) AS df FROM kept GROUP BY term"
+
+EXTRACT_KEYWORDS_SQL = _LINE_TEXT + "\nSELECT post_id, rank, term, weight FROM keywords"
+
+VOCABULARY_SIZE_SQL = _LINE_TEXT + "\nSELECT count(DISTINCT term) AS n_terms, count(*) AS n_keywords FROM keywords"
+
+TOP_TERMS_SQL = (
+    _LINE_TEXT
+    + """,
+c AS (SELECT term, count(*) AS n FROM keywords GROUP BY term)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, term) - 1 AS INTEGER) AS rank, term, n FROM c ORDER BY n DESC, term LIMIT 20"""
+)
+
+_VOCABULARY = """,
+counts AS (SELECT term, count(*) AS n, count(DISTINCT post_id) AS df FROM kept GROUP BY term),
+vocab AS (SELECT CAST(row_number() OVER (ORDER BY n DESC, term) - 1 AS INTEGER) AS term_index, term, n, df FROM counts)"""
+
+BUILD_VOCABULARY_SQL = _LINE_TEXT + _VOCABULARY + "\nSELECT term_index, term, n, df FROM vocab"
+
+LABEL_VOCABULARY_SQL = _LINE_TEXT + _VOCABULARY + "\nSELECT term, polarity, n FROM vocab JOIN lexicon USING (term)"
+
+TOP_TERMS_PER_TOPIC_SQL = (
+    _LINE_TEXT
+    + """,
+c AS (
+  SELECT p.topic, term, count(*) AS n FROM cand JOIN parsed p USING (post_id)
+  WHERE p.topic IN (SELECT topic FROM topic_classes) GROUP BY ALL
+)
+SELECT topic, CAST(rank AS INTEGER) AS rank, term, n
+FROM (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY n DESC, term) - 1 AS rank FROM c) WHERE rank < 20"""
+)
+
+BUILD_KEYWORD_IDF_SQL = (
+    _LINE_TEXT
+    + """
+SELECT term, count(DISTINCT post_id) AS df, ln((SELECT count(*) FROM parsed) / count(DISTINCT post_id)) AS idf
+FROM cand GROUP BY term"""
+)
+
+POST_SENTIMENT_SQL = _LINE_TEXT + "\nSELECT post_id, score, score > 0 AS is_positive, n_words, n_polar FROM sentiment"
+
 
 def parsed_posts(spark: SparkSession, tables: str, name: str = "post_lines") -> DataFrame:
     """Every line parsed, with its unique post id (partitioned by message id)."""
