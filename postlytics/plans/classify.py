@@ -27,6 +27,7 @@ from postlytics.operators import models as M
 from postlytics.operators import text
 from postlytics.operators.common import bounded_broadcast, ranked_all, share
 from postlytics.operators.validate import with_topic_class
+from postlytics.plans import lines as L
 from postlytics.plans import words as W
 from postlytics.session import new_run_dir, shared_dir
 from postlytics.sources import sinks
@@ -36,6 +37,139 @@ KEYS = ["message_id", "post_id", "class_id", "is_test"]
 POST_KEYS = ["message_id", "post_id"]
 DEFAULT_TARGET = 10
 
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the same tables, built on the text CTEs of
+# ``postlytics.plans.words``: features, split, both classifiers and their
+# accuracy, written out as plain aggregates and joins.
+
+_BUCKET_SQL = "CAST('0x' || substr(md5({t}), 1, 8) AS BIGINT) % 1048576"
+_IS_TEST_SQL = "CAST('0x' || substr(md5('0:' || {p}), 1, 8) AS BIGINT) % 100 >= 90"
+
+_FEATURES = (
+    W._LINE_TEXT
+    + """,
+n_all AS (SELECT count(*) AS n FROM parsed),
+wtf AS (SELECT post_id, __BUCKET_TERM__ AS feature, CAST(count(*) AS DOUBLE) AS tf FROM kept GROUP BY ALL),
+widf AS (SELECT feature, count(*) AS df, ln(((SELECT n FROM n_all) + 1.0) / (count(*) + 1.0)) AS idf FROM wtf GROUP BY feature),
+wx AS (SELECT post_id, feature, tf * idf AS value FROM wtf JOIN widf USING (feature)),
+ktf AS (SELECT post_id, __BUCKET_TERM__ AS feature, CAST(count(*) AS DOUBLE) AS tf FROM keywords GROUP BY ALL),
+kidf AS (SELECT feature, ln(((SELECT n FROM n_all) + 1.0) / (count(*) + 1.0)) AS idf FROM ktf GROUP BY feature),
+kx AS (SELECT post_id, feature, tf * idf AS value FROM ktf JOIN kidf USING (feature)),
+labelled AS (
+  SELECT p.post_id, t.class_id, __IS_TEST__ AS is_test
+  FROM parsed p JOIN topic_classes t ON p.topic = t.topic
+)""".replace("__BUCKET_TERM__", _BUCKET_SQL.format(t="term")).replace("__IS_TEST__", _IS_TEST_SQL.format(p="p.post_id"))
+)
+
+HASHED_TF_SQL = _FEATURES + "\nSELECT post_id, feature, tf FROM wtf"
+FIT_IDF_SQL = _FEATURES + "\nSELECT feature, df, idf FROM widf"
+TFIDF_SQL = _FEATURES + "\nSELECT post_id, feature, value FROM wx"
+TRAIN_TEST_SPLIT_SQL = (
+    "WITH " + L.parsed_lines_cte() + "\nSELECT post_id, " + _IS_TEST_SQL.format(p="post_id") + " AS is_test FROM parsed"
+)
+
+# Binary keyword Naive Bayes for target 10: model, test scores, predictions.
+_NB = (
+    _FEATURES
+    + """,
+nb_train AS (SELECT post_id, CASE WHEN class_id = 10 THEN 1.0 ELSE 0.0 END AS label FROM labelled WHERE NOT is_test),
+nb_test AS (SELECT post_id, CASE WHEN class_id = 10 THEN 1.0 ELSE 0.0 END AS label FROM labelled WHERE is_test),
+nb_counts AS (SELECT label, count(*) AS n_c FROM nb_train GROUP BY label),
+nb_sums AS (
+  SELECT label, feature, sum(value) AS s FROM kx JOIN nb_train USING (post_id) GROUP BY ALL HAVING sum(value) > 0
+),
+nb_classes AS (
+  SELECT label, ln((n_c + 1.0) / ((SELECT sum(n_c) FROM nb_counts) + (SELECT count(*) FROM nb_counts))) AS prior,
+         coalesce((SELECT sum(s) FROM nb_sums x WHERE x.label = c.label), 0) + 1048576.0 AS denom
+  FROM nb_counts c
+),
+nb_model AS (
+  SELECT label, feature, ln((s + 1.0) / denom) AS theta, prior FROM nb_sums JOIN nb_classes USING (label)
+  UNION ALL SELECT label, -1 AS feature, ln(1.0 / denom) AS theta, prior FROM nb_classes
+),
+nb_scores AS (
+  SELECT t.post_id, c.label AS c, c.prior + coalesce(sum(x.value * coalesce(m.theta, d.theta)), 0) AS score
+  FROM nb_test t CROSS JOIN nb_classes c
+  JOIN nb_model d ON d.label = c.label AND d.feature = -1
+  LEFT JOIN kx x ON x.post_id = t.post_id
+  LEFT JOIN nb_model m ON m.label = c.label AND m.feature = x.feature
+  GROUP BY t.post_id, c.label, c.prior
+),
+nb_pred AS (
+  SELECT t.post_id, t.label, p.c AS prediction FROM nb_test t JOIN (
+    SELECT post_id, c FROM nb_scores QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY score DESC, c) = 1
+  ) p USING (post_id)
+)"""
+)
+
+FIT_NAIVE_BAYES_SQL = _NB + "\nSELECT label, feature, theta, prior FROM nb_model"
+PREDICT_NAIVE_BAYES_SQL = _NB + "\nSELECT post_id, label, prediction FROM nb_pred"
+NB_ACCURACY_SQL = (
+    _NB
+    + """
+SELECT CAST(10 AS BIGINT) AS target, (SELECT count(*) FROM nb_train) AS n_train, (SELECT count(*) FROM nb_test) AS n_test,
+       count(*) FILTER (WHERE prediction = label) AS n_correct,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE prediction = label) / count(*) END AS accuracy
+FROM nb_pred"""
+)
+
+
+def _svm_steps(iterations: int = 10, step: float = 1.0, reg: float = 0.01) -> str:
+    """Unrolled full-batch subgradient steps of the binary SVM for target 10, as CTEs svm_w0..svm_wN."""
+    parts = [
+        """,
+svm_train AS (SELECT post_id, CASE WHEN class_id = 10 THEN 1.0 ELSE -1.0 END AS y FROM labelled WHERE NOT is_test),
+svm_rows AS (SELECT post_id, y, feature, value FROM wx JOIN svm_train USING (post_id)),
+svm_w0 AS (SELECT CAST(NULL AS BIGINT) AS feature, CAST(NULL AS DOUBLE) AS w WHERE false)"""
+    ]
+    for t in range(1, iterations + 1):
+        eta = step / (t**0.5)
+        parts.append(
+            f""",
+svm_m{t} AS (
+  SELECT r.post_id, any_value(r.y) AS y, sum(r.value * coalesce(w.w, 0.0)) AS margin
+  FROM svm_rows r LEFT JOIN svm_w{t - 1} w USING (feature) GROUP BY r.post_id
+),
+svm_g{t} AS (
+  SELECT feature, sum(r.y * r.value) AS g FROM svm_rows r JOIN svm_m{t} m USING (post_id)
+  WHERE m.y * m.margin < 1 GROUP BY feature
+),
+svm_w{t} AS (
+  SELECT feature, sum(part) AS w FROM (
+    SELECT feature, w * (1.0 - {eta!r} * {reg!r}) AS part FROM svm_w{t - 1}
+    UNION ALL SELECT feature, g * ({eta!r} / (SELECT count(*) FROM svm_train)) AS part FROM svm_g{t}
+  ) GROUP BY feature
+)"""
+        )
+    return "".join(parts)
+
+
+_SVM = (
+    _FEATURES
+    + _svm_steps()
+    + """,
+svm_test AS (SELECT post_id, CASE WHEN class_id = 10 THEN 1.0 ELSE 0.0 END AS label FROM labelled WHERE is_test),
+svm_pred AS (
+  SELECT t.post_id, t.label, coalesce(sum(x.value * coalesce(w.w, 0.0)), 0.0) AS margin
+  FROM svm_test t LEFT JOIN wx x USING (post_id) LEFT JOIN svm_w10 w ON w.feature = x.feature
+  GROUP BY t.post_id, t.label
+)"""
+)
+
+FIT_LINEAR_SVM_SQL = _SVM + "\nSELECT feature, w AS weight FROM svm_w10 WHERE w <> 0"
+PREDICT_LINEAR_SVM_SQL = (
+    _SVM + "\nSELECT post_id, label, margin, CASE WHEN margin > 0 THEN 1.0 ELSE 0.0 END AS prediction FROM svm_pred"
+)
+SVM_ACCURACY_SQL = (
+    _SVM
+    + """
+SELECT CAST(10 AS BIGINT) AS target, (SELECT count(*) FROM svm_train) AS n_train, count(*) AS n_test,
+       count(*) FILTER (WHERE (margin > 0) = (label = 1.0)) AS n_correct,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE (margin > 0) = (label = 1.0)) / count(*) END AS accuracy
+FROM svm_pred"""
+)
+
 # ---------------------------------------------------------------- corpus
 
 
