@@ -50,7 +50,10 @@ from postlytics.streaming.engagement import seconds
 WINDOW_SECONDS = 3600
 LATENESS_SECONDS = 2 * 3600
 
-_NTZ_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _ntz_epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def read_line_stream(spark: SparkSession, source: str, files_per_batch: int = 24) -> DataFrame:
@@ -305,7 +308,7 @@ def run_late_lines(spark: SparkSession, source: str, tables: str, out: str, file
     def handle(batch: DataFrame, batch_id: int) -> None:
         marked = _with_watermark(spark, progress, batch, batch_id)
         late = marked.where(_is_late()).select(
-            "value", "source_file", "posted_at", F.timestamp_add("SECOND", F.col("watermark"), _NTZ_EPOCH).alias("watermark")
+            "value", "source_file", "posted_at", F.timestamp_add("SECOND", F.col("watermark"), _ntz_epoch()).alias("watermark")
         )
         write_batch(late, late_path, batch_id)
         _record_progress(progress, batch_id, batch)
