@@ -335,14 +335,26 @@ def nb_keyword_topic_accuracy(
 
     Also writes, under ``out`` (default: a fresh folder under the shared
     folder), the fitted model, the keyword vocabulary size and the top 20
-    keywords, the figures the classifier reports alongside its accuracy.
+    keywords, the figures the classifier reports alongside its accuracy. The
+    keyword table is computed once and checkpointed; the reports, the IDF
+    and the features all read it.
     """
-    x, _ = corpus_features(spark, tables, "keywords")
+    shared_dir(spark)
+    posts = labelled_posts(spark, tables)
+    terms = keyword_terms(spark, tables, posts, KEYS).checkpoint(eager=True)
+    tf = FT.hashed_tf(terms, KEYS).checkpoint(eager=True)
+    n_docs = tf.select(*KEYS).distinct().count()
+    x = FT.tfidf(tf, FT.fit_idf(tf, n_docs), FT.unseen_bucket_idf(n_docs))
     model, predicted = _nb_binary(x, [target])
     folder = out or new_run_dir(spark, "nb_keyword_topic_accuracy")
+    keywords = terms.where(F.col("term").isNotNull())
+    per_term = keywords.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     sinks.write_table(model, os.path.join(folder, "model"))
-    sinks.write_table(W.vocabulary_size(spark, tables), os.path.join(folder, "vocabulary_size"))
-    sinks.write_table(W.top_terms(spark, tables, 20), os.path.join(folder, "top_terms"))
+    sinks.write_table(
+        per_term.agg(F.count(F.lit(1)).alias("n_terms"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_keywords")),
+        os.path.join(folder, "vocabulary_size"),
+    )
+    sinks.write_table(text.top_terms_by_posts(keywords, 20), os.path.join(folder, "top_terms"))
     return _accuracy_rows(predicted, x, [target])
 
 
