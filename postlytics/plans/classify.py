@@ -170,6 +170,205 @@ SELECT CAST(10 AS BIGINT) AS target, (SELECT count(*) FROM svm_train) AS n_train
 FROM svm_pred"""
 )
 
+
+def _nb_targets_sql(features: str) -> str:
+    """Binary Naive Bayes for every class id as target on feature table ``features``; CTE ``mt_pred``."""
+    return """,
+targets AS (SELECT class_id AS target FROM topic_classes),
+mt_train AS (
+  SELECT t.target, l.post_id, CASE WHEN l.class_id = t.target THEN 1.0 ELSE 0.0 END AS label
+  FROM labelled l JOIN targets t ON true WHERE NOT l.is_test
+),
+mt_test AS (
+  SELECT t.target, l.post_id, CASE WHEN l.class_id = t.target THEN 1.0 ELSE 0.0 END AS label
+  FROM labelled l JOIN targets t ON true WHERE l.is_test
+),
+mt_counts AS (SELECT target, label, count(*) AS n_c FROM mt_train GROUP BY ALL),
+mt_sums AS (
+  SELECT target, label, feature, sum(value) AS s FROM __X__ JOIN mt_train USING (post_id)
+  GROUP BY ALL HAVING sum(value) > 0
+),
+mt_classes AS (
+  SELECT c.target, c.label,
+         ln((n_c + 1.0) / (sum(n_c) OVER (PARTITION BY c.target) + count(*) OVER (PARTITION BY c.target))) AS prior,
+         coalesce((SELECT sum(s) FROM mt_sums x WHERE x.target = c.target AND x.label = c.label), 0) + 1048576.0 AS denom
+  FROM mt_counts c
+),
+mt_scores AS (
+  SELECT t.target, t.post_id, c.label AS c,
+         c.prior + coalesce(sum(x.value * coalesce(ln((m.s + 1.0) / c.denom), ln(1.0 / c.denom))), 0) AS score
+  FROM mt_test t JOIN mt_classes c ON c.target = t.target
+  LEFT JOIN __X__ x ON x.post_id = t.post_id
+  LEFT JOIN mt_sums m ON m.target = c.target AND m.label = c.label AND m.feature = x.feature
+  GROUP BY t.target, t.post_id, c.label, c.prior
+),
+mt_pred AS (
+  SELECT t.target, t.post_id, t.label, p.c AS prediction FROM mt_test t JOIN (
+    SELECT target, post_id, c FROM mt_scores
+    QUALIFY row_number() OVER (PARTITION BY target, post_id ORDER BY score DESC, c) = 1
+  ) p USING (target, post_id)
+)""".replace("__X__", features)
+
+
+_ACCURACY_BY_TARGET = """
+SELECT CAST(tc.class_id AS BIGINT) AS target, tc.topic,
+       (SELECT count(*) FROM labelled WHERE NOT is_test) AS n_train,
+       (SELECT count(*) FROM labelled WHERE is_test) AS n_test,
+       count(p.post_id) FILTER (WHERE p.prediction = p.label) AS n_correct,
+       CASE WHEN (SELECT count(*) FROM labelled WHERE is_test) > 0
+            THEN count(p.post_id) FILTER (WHERE p.prediction = p.label) / (SELECT count(*) FROM labelled WHERE is_test) END AS accuracy
+FROM topic_classes tc LEFT JOIN __PRED__ p ON p.target = tc.class_id
+GROUP BY tc.class_id, tc.topic"""
+
+NB_ACCURACY_ALL_TOPICS_SQL = _FEATURES + _nb_targets_sql("kx") + _ACCURACY_BY_TARGET.replace("__PRED__", "mt_pred")
+
+NB_ACCURACY_TRAIN_IDF_SQL = (
+    _FEATURES
+    + """,
+n_tr AS (SELECT count(*) AS n FROM labelled WHERE NOT is_test),
+kidf_tr AS (
+  SELECT feature, ln(((SELECT n FROM n_tr) + 1.0) / (count(*) + 1.0)) AS idf
+  FROM ktf JOIN labelled USING (post_id) WHERE NOT is_test GROUP BY feature
+),
+kx_tr AS (
+  SELECT post_id, feature, tf * coalesce(i.idf, ln((SELECT n FROM n_tr) + 1.0)) AS value FROM ktf LEFT JOIN kidf_tr i USING (feature)
+)"""
+    + _nb_targets_sql("kx_tr")
+    + """
+SELECT target, n_train, n_test, n_correct, accuracy FROM ("""
+    + _ACCURACY_BY_TARGET.replace("__PRED__", "mt_pred")
+    + ") WHERE target = 10"
+)
+
+
+def _svm_targets_sql(iterations: int = 10, step: float = 1.0, reg: float = 0.01) -> str:
+    """One-against-rest SVMs for every class id, trained together; CTEs ``svm_w<iterations>`` and ``mc_margins``."""
+    parts = [
+        """,
+targets AS (SELECT class_id AS target FROM topic_classes),
+svm_train AS (
+  SELECT t.target, l.post_id, CASE WHEN l.class_id = t.target THEN 1.0 ELSE -1.0 END AS y
+  FROM labelled l JOIN targets t ON true WHERE NOT l.is_test
+),
+svm_n AS (SELECT count(*) AS n FROM labelled WHERE NOT is_test),
+svm_rows AS (SELECT target, post_id, y, feature, value FROM wx JOIN svm_train USING (post_id)),
+svm_w0 AS (SELECT CAST(NULL AS BIGINT) AS target, CAST(NULL AS BIGINT) AS feature, CAST(NULL AS DOUBLE) AS w WHERE false)"""
+    ]
+    for t in range(1, iterations + 1):
+        eta = step / (t**0.5)
+        parts.append(
+            f""",
+svm_m{t} AS (
+  SELECT r.target, r.post_id, any_value(r.y) AS y, sum(r.value * coalesce(w.w, 0.0)) AS margin
+  FROM svm_rows r LEFT JOIN svm_w{t - 1} w ON w.target = r.target AND w.feature = r.feature
+  GROUP BY r.target, r.post_id
+),
+svm_g{t} AS (
+  SELECT r.target, r.feature, sum(r.y * r.value) AS g
+  FROM svm_rows r JOIN svm_m{t} m ON m.target = r.target AND m.post_id = r.post_id
+  WHERE m.y * m.margin < 1 GROUP BY ALL
+),
+svm_w{t} AS (
+  SELECT target, feature, sum(part) AS w FROM (
+    SELECT target, feature, w * (1.0 - {eta!r} * {reg!r}) AS part FROM svm_w{t - 1}
+    UNION ALL SELECT target, feature, g * ({eta!r} / (SELECT n FROM svm_n)) AS part FROM svm_g{t}
+  ) GROUP BY ALL
+)"""
+        )
+    parts.append(
+        f""",
+mc_test AS (SELECT post_id, class_id FROM labelled WHERE is_test),
+mc_margins AS (
+  SELECT t.post_id, t.class_id, c.target, coalesce(sum(x.value * w.w), 0.0) AS margin
+  FROM mc_test t JOIN targets c ON true
+  LEFT JOIN wx x ON x.post_id = t.post_id
+  LEFT JOIN svm_w{iterations} w ON w.target = c.target AND w.feature = x.feature
+  GROUP BY t.post_id, t.class_id, c.target
+)"""
+    )
+    return "".join(parts)
+
+
+_SVM_ALL = _FEATURES + _svm_targets_sql()
+
+SVM_ACCURACY_ALL_TOPICS_SQL = (
+    _SVM_ALL
+    + """,
+svm_pred AS (
+  SELECT target, post_id, CASE WHEN class_id = target THEN 1.0 ELSE 0.0 END AS label,
+         CASE WHEN margin > 0 THEN 1.0 ELSE 0.0 END AS prediction FROM mc_margins
+)"""
+    + _ACCURACY_BY_TARGET.replace("__PRED__", "svm_pred")
+)
+
+ONE_VS_REST_SQL = _SVM_ALL + "\nSELECT CAST(target AS BIGINT) AS class_id, feature, w AS weight FROM svm_w10 WHERE w <> 0"
+
+_MULTICLASS = (
+    _SVM_ALL
+    + """,
+mc_best AS (
+  SELECT post_id, class_id, target AS predicted_class_id, margin FROM mc_margins
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY margin DESC, target) = 1
+),
+mc_labels AS (
+  SELECT b.post_id, t.topic, b.class_id, CAST(b.predicted_class_id AS BIGINT) AS predicted_class_id,
+         p.topic AS predicted_topic, b.margin
+  FROM mc_best b JOIN topic_classes t ON t.class_id = b.class_id JOIN topic_classes p ON p.class_id = b.predicted_class_id
+)"""
+)
+
+MULTICLASS_LABELS_SQL = _MULTICLASS + "\nSELECT * FROM mc_labels"
+CONFUSION_MATRIX_SQL = _MULTICLASS + "\nSELECT topic, predicted_topic, count(*) AS n FROM mc_labels GROUP BY ALL"
+
+_LABEL_NEW = (
+    "WITH "
+    + L.parsed_lines_cte()
+    + ","
+    + L.parsed_lines_cte("fresh_lines", "fresh_")
+    + ","
+    + W.text_ctes(
+        "SELECT 'p' || post_id AS post_id, content FROM parsed UNION ALL SELECT 'f' || post_id, content FROM fresh_parsed"
+    )
+    + """,
+ln_train AS (SELECT 'p' || p.post_id AS post_id, t.class_id FROM parsed p JOIN topic_classes t ON p.topic = t.topic),
+ln_tf AS (SELECT post_id, __BUCKET_TERM__ AS feature, CAST(count(*) AS DOUBLE) AS tf FROM keywords GROUP BY ALL),
+ln_idf AS (
+  SELECT feature, ln(((SELECT count(*) FROM ln_train) + 1.0) / (count(*) + 1.0)) AS idf
+  FROM ln_tf JOIN ln_train USING (post_id) GROUP BY feature
+),
+ln_x AS (SELECT post_id, feature, tf * coalesce(i.idf, 0.0) AS value FROM ln_tf LEFT JOIN ln_idf i USING (feature)),
+ln_counts AS (SELECT class_id AS c, count(*) AS n_c FROM ln_train GROUP BY ALL),
+ln_sums AS (
+  SELECT class_id AS c, feature, sum(value) AS s FROM ln_x JOIN ln_train USING (post_id) GROUP BY ALL HAVING sum(value) > 0
+),
+ln_classes AS (
+  SELECT c, ln((n_c + 1.0) / ((SELECT sum(n_c) FROM ln_counts) + (SELECT count(*) FROM ln_counts))) AS prior,
+         coalesce((SELECT sum(s) FROM ln_sums x WHERE x.c = k.c), 0) + 1048576.0 AS denom
+  FROM ln_counts k
+),
+ln_new AS (SELECT 'f' || post_id AS key, post_id, message_id FROM fresh_parsed),
+ln_scores AS (
+  SELECT n.key, k.c, k.prior + coalesce(sum(x.value * coalesce(ln((m.s + 1.0) / k.denom), ln(1.0 / k.denom))), 0) AS score
+  FROM ln_new n JOIN ln_classes k ON true
+  LEFT JOIN ln_x x ON x.post_id = n.key
+  LEFT JOIN ln_sums m ON m.c = k.c AND m.feature = x.feature
+  GROUP BY n.key, k.c, k.prior
+),
+ln_pred AS (SELECT key, c FROM ln_scores QUALIFY row_number() OVER (PARTITION BY key ORDER BY score DESC, c) = 1),
+ln_labels AS (
+  SELECT n.post_id, n.message_id, CAST(p.c AS BIGINT) AS predicted_class_id, t.topic AS predicted_topic
+  FROM ln_new n JOIN ln_pred p ON p.key = n.key JOIN topic_classes t ON t.class_id = p.c
+)""".replace("__BUCKET_TERM__", _BUCKET_SQL.format(t="term"))
+)
+
+LABEL_NEW_POSTS_SQL = _LABEL_NEW + "\nSELECT * FROM ln_labels"
+NEW_POST_TOPIC_COUNTS_SQL = (
+    _LABEL_NEW
+    + """,
+c AS (SELECT predicted_topic AS topic, count(*) AS n FROM ln_labels GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, topic) - 1 AS INTEGER) AS rank, topic, n, n / sum(n) OVER () AS share FROM c"""
+)
+
 # ---------------------------------------------------------------- corpus
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postlytics.operators import text
 from postlytics.operators.common import bounded_broadcast, ranked_top_per_group
 from postlytics.operators.parse import parse_post_lines
+from postlytics.plans.ingest import CHECKED_LINES_CTE
 from postlytics.plans.lines import parsed_lines_cte
 from postlytics.sources import sinks
 from postlytics.session import new_run_dir
@@ -147,6 +148,21 @@ FROM cand GROUP BY term"""
 
 POST_SENTIMENT_SQL = _LINE_TEXT + "\nSELECT post_id, score, score > 0 AS is_positive, n_words, n_polar FROM sentiment"
 
+TOPIC_KEYWORD_PROFILE_SQL = (
+    "WITH "
+    + CHECKED_LINES_CTE
+    + ","
+    + text_ctes("SELECT message_id AS post_id, content FROM latest")
+    + """,
+profile AS (
+  SELECT l.topic, k.term, sum(k.weight) AS total_weight, count(*) AS n_posts
+  FROM keywords k JOIN latest l ON l.message_id = k.post_id GROUP BY ALL
+)
+SELECT topic, CAST(rank AS INTEGER) AS rank, term, total_weight, n_posts
+FROM (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY round(total_weight, 9) DESC, term) - 1 AS rank FROM profile)
+WHERE rank < 10"""
+)
+
 
 def parsed_posts(spark: SparkSession, tables: str, name: str = "post_lines") -> DataFrame:
     """Every line parsed, with its unique post id (partitioned by message id)."""

@@ -61,6 +61,21 @@ MODEL_JOBS = [
     ("fit_linear_svm", classify.fit_linear_svm, classify.FIT_LINEAR_SVM_SQL),
     ("predict_linear_svm", classify.predict_linear_svm, classify.PREDICT_LINEAR_SVM_SQL),
     ("svm_word_topic_accuracy", classify.svm_word_topic_accuracy, classify.SVM_ACCURACY_SQL),
+    ("nb_accuracy_all_topics", classify.nb_accuracy_all_topics, classify.NB_ACCURACY_ALL_TOPICS_SQL),
+    ("nb_accuracy_train_idf", classify.nb_accuracy_train_idf, classify.NB_ACCURACY_TRAIN_IDF_SQL),
+    ("svm_accuracy_all_topics", classify.svm_accuracy_all_topics, classify.SVM_ACCURACY_ALL_TOPICS_SQL),
+    ("one_vs_rest_svm_training", classify.one_vs_rest_svm_training, classify.ONE_VS_REST_SQL),
+    ("multiclass_topic_labels", classify.multiclass_topic_labels, classify.MULTICLASS_LABELS_SQL),
+    ("multiclass_confusion_matrix", classify.multiclass_confusion_matrix, classify.CONFUSION_MATRIX_SQL),
+    ("label_new_posts", classify.label_new_posts, classify.LABEL_NEW_POSTS_SQL),
+    ("new_post_topic_counts", classify.new_post_topic_counts, classify.NEW_POST_TOPIC_COUNTS_SQL),
+]
+
+POSTS_TEXT_JOBS = [
+    ("topic_keyword_profile", words.topic_keyword_profile, words.TOPIC_KEYWORD_PROFILE_SQL),
+    ("topic_sentiment_summary", sentiment.topic_sentiment_summary, sentiment.TOPIC_SENTIMENT_SQL),
+    ("sentiment_by_hour", sentiment.sentiment_by_hour, sentiment.SENTIMENT_BY_HOUR_SQL),
+    ("top_negative_posts", sentiment.top_negative_posts, sentiment.TOP_NEGATIVE_POSTS_SQL),
 ]
 
 
@@ -71,12 +86,12 @@ def _check(spark, job, sql, folder):
     assert rows_of(df) == expected
 
 
-@pytest.mark.parametrize("name,job,sql", LINE_JOBS + TEXT_JOBS + MODEL_JOBS, ids=lambda x: x if isinstance(x, str) else "")
+@pytest.mark.parametrize("name,job,sql", LINE_JOBS + TEXT_JOBS + POSTS_TEXT_JOBS + MODEL_JOBS, ids=lambda x: x if isinstance(x, str) else "")
 def test_matches_reference_sql_small(spark, name, job, sql):
     _check(spark, job, sql, tables("sf0.001"))
 
 
-@pytest.mark.parametrize("name,job,sql", LINE_JOBS + TEXT_JOBS, ids=lambda x: x if isinstance(x, str) else "")
+@pytest.mark.parametrize("name,job,sql", LINE_JOBS + TEXT_JOBS + POSTS_TEXT_JOBS, ids=lambda x: x if isinstance(x, str) else "")
 def test_matches_reference_sql_on_odd_rows(spark, name, job, sql):
     _check(spark, job, sql, tables("odd"))
 
