@@ -113,3 +113,20 @@ def read_lexicon(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("term")
         .agg(F.sum("polarity").cast("int").alias("polarity"))
     )
+
+
+def read_stop_words_text(spark: SparkSession, path: str) -> DataFrame:
+    """A stop list kept as a text file, one word per line: distinct exact terms ``(term)``."""
+    return spark.read.text(path).select(F.col("value").alias("term")).where(F.col("term") != "").distinct()
+
+
+def read_idf_text(spark: SparkSession, path: str) -> DataFrame:
+    """Keyword weights kept as text, one ``term weight`` pair per line separated by a space.
+
+    Lines that do not parse are skipped; a term listed twice keeps its largest weight.
+    """
+    parts = F.split(F.col("value"), " ", 2)
+    pairs = spark.read.text(path).select(F.get(parts, 0).alias("term"), F.get(parts, 1).try_cast("double").alias("idf"))
+    return pairs.where(F.col("term").isNotNull() & (F.col("term") != "") & F.col("idf").isNotNull()).groupBy("term").agg(
+        F.max("idf").alias("idf")
+    )

@@ -149,3 +149,27 @@ def test_parsing_keeps_every_line(spark):
     assert parsed.count() == lines_df.count()
     ids = lines.parse_post_lines_job(spark, folder)
     assert ids.select("post_id").distinct().count() == lines_df.count()
+
+
+def test_ml_pipelines_report_held_out_accuracy(spark):
+    from postlytics.plans import mlroute
+
+    rows = {r["model"]: r for r in mlroute.ml_topic_accuracy(spark, tables(SMALL)).collect()}
+    n_test = classify.svm_word_topic_accuracy(spark, tables(SMALL)).first()["n_test"]
+    assert set(rows) == {"naive_bayes", "linear_svc"}
+    for r in rows.values():
+        assert r["n_test"] == n_test
+        assert 0.0 <= r["accuracy"] <= 1.0
+    assert rows["linear_svc"]["accuracy"] >= rows["linear_svc"]["majority_accuracy"]
+
+
+def test_text_file_readers(spark, tmp_path):
+    from postlytics.sources.tables import read_idf_text, read_stop_words_text
+
+    # Made-up lookup files.
+    (tmp_path / "stop.txt").write_text("的\nthe\nthe\nThe\n\n", encoding="utf-8")
+    (tmp_path / "idf.txt").write_text("小米 2.5\n手机 1.0\n小米 3.0\nbroken\n", encoding="utf-8")
+    stop = sorted(r["term"] for r in read_stop_words_text(spark, str(tmp_path / "stop.txt")).collect())
+    assert stop == ["The", "the", "的"]
+    idf = {r["term"]: r["idf"] for r in read_idf_text(spark, str(tmp_path / "idf.txt")).collect()}
+    assert idf == {"小米": 3.0, "手机": 1.0}
