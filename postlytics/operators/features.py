@@ -48,16 +48,17 @@ def hashed_tf(rows: DataFrame, keys: list[str], num_features: int = NUM_FEATURES
     )
 
 
-def fit_idf(tf: DataFrame, n_docs: int) -> DataFrame:
+def fit_idf(tf: DataFrame, n_docs: int, weight: str | None = None) -> DataFrame:
     """Smoothed IDF per bucket: ``(feature, df, idf)`` with idf = ln((N + 1) / (df + 1)).
 
-    One aggregate over the feature rows (each row is one post and bucket),
-    with map-side partial counts.
+    One aggregate over the feature rows (each row is one post and bucket, or
+    ``weight`` posts when given), with map-side partial counts.
     """
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
     return (
         tf.where(F.col("feature").isNotNull())
         .groupBy("feature")
-        .agg(F.count(F.lit(1)).alias("df"))
+        .agg(F.sum(w).cast("bigint").alias("df"))
         .withColumn("idf", F.log((F.lit(n_docs) + 1.0) / (F.col("df") + 1.0)))
     )
 

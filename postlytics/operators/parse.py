@@ -8,9 +8,11 @@ lines sharing a message id are numbered 1, 2, ... by ascending
 ``(value, source_file)``. It first collapses exact copies with a partial
 aggregate (a group of copies, however large, becomes one row before any
 shuffle), numbers the collapsed rows with a running sum per message id and
-expands the copies again. The result is hash-partitioned by ``message_id``;
-later per-post steps (segmentation, keyword ranking) group by
-``(message_id, post_id)`` and reuse that partitioning without another shuffle.
+expands the copies again. ``parse_distinct_lines`` stops before the
+expansion: text jobs segment each distinct line once and expand its copies
+only in their output. Both results are hash-partitioned by ``message_id``;
+later per-line steps (segmentation, keyword ranking) group by keys that start
+with ``message_id`` and reuse that partitioning without another shuffle.
 """
 
 from __future__ import annotations
@@ -69,12 +71,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return lines.select("value", "source_file", *fields)
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """``(value, source_file, message_id, post_id)`` for every line, copies kept.
+def collapse_lines(lines: DataFrame) -> DataFrame:
+    """One row per distinct line: ``(value, source_file, message_id, first, n_copies)``.
 
-    Skew: a hot group of exact copies collapses in the map-side partial
-    aggregate; the numbering window then sees one row per distinct
-    ``(value, source_file)`` of a message id.
+    Copies of a line get the post ids ``message_id#first`` ... ``#first + n_copies - 1``.
+    Exact copies collapse in a map-side partial aggregate, so a hot group of
+    copies, however large, is one row before the shuffle by message id; the
+    numbering window then sees one row per distinct line of a message id.
     """
     groups = (
         lines.groupBy("value", "source_file")
@@ -86,15 +89,47 @@ def number_lines(lines: DataFrame) -> DataFrame:
         .orderBy("value", "source_file")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    numbered = groups.withColumn("last_n", F.sum("n_copies").over(w))
-    occurrences = F.sequence(F.col("last_n") - F.col("n_copies") + 1, F.col("last_n"))
-    return numbered.select(
-        "value", "source_file", "message_id", F.explode(occurrences).alias("occurrence")
-    ).select(
+    return groups.withColumn("first", F.sum("n_copies").over(w) - F.col("n_copies") + 1)
+
+
+def post_id_of(message_id: str = "message_id", occurrence: str = "occurrence") -> F.Column:
+    """``message_id#occurrence``."""
+    return F.concat(F.col(message_id), F.lit("#"), F.col(occurrence).cast("string"))
+
+
+def expand_copies(df: DataFrame) -> DataFrame:
+    """Replace ``first, n_copies`` by one row per copy with its ``post_id``.
+
+    Used after the per-line work, so copies of a line share all the work done
+    before and only the output rows multiply.
+    """
+    occurrences = F.sequence(F.col("first"), F.col("first") + F.col("n_copies") - 1)
+    rest = [c for c in df.columns if c not in ("first", "n_copies")]
+    return df.select(*rest, F.explode(occurrences).alias("occurrence")).select(
+        *rest, post_id_of().alias("post_id")
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``(value, source_file, message_id, post_id)`` for every line, copies kept."""
+    return expand_copies(collapse_lines(lines)).select("value", "source_file", "message_id", "post_id")
+
+
+def parse_distinct_lines(lines: DataFrame) -> DataFrame:
+    """Distinct lines parsed once, with ``line_id`` (the post id of the first copy), ``first`` and ``n_copies``.
+
+    The per-line text jobs run on this table and expand copies at the end.
+    """
+    collapsed = collapse_lines(lines)
+    fields = [c.alias(name) for name, c in parsed_fields("value").items() if name != "message_id"]
+    return collapsed.select(
+        "message_id",
+        post_id_of("message_id", "first").alias("line_id"),
+        "first",
+        "n_copies",
         "value",
         "source_file",
-        "message_id",
-        F.concat(F.col("message_id"), F.lit("#"), F.col("occurrence").cast("string")).alias("post_id"),
+        *fields,
     )
 
 

@@ -136,19 +136,23 @@ def collect_tokens(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def term_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+def term_counts(rows: DataFrame, keys: list[str], weight: str | None = None) -> DataFrame:
     """``(term, n, df)``: occurrences and posts containing each term.
 
     Two aggregates: per post and term (no shuffle on partitioned posts), then
     per term (one shuffle with map-side partial sums; a hot term costs one
-    partial row per map task).
+    partial row per map task). With ``weight`` (a key column such as a copy
+    count) each row stands for that many posts.
     """
     per_post = (
         rows.where(F.col("term").isNotNull())
         .groupBy(*keys, "term")
         .agg(F.count(F.lit(1)).alias("k"))
     )
-    return per_post.groupBy("term").agg(F.sum("k").alias("n"), F.count(F.lit(1)).alias("df"))
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    return per_post.groupBy("term").agg(
+        F.sum(F.col("k") * w).cast("bigint").alias("n"), F.sum(w).cast("bigint").alias("df")
+    )
 
 
 def keyword_idf_with_default(idf: DataFrame) -> tuple[DataFrame, float | None]:
@@ -197,9 +201,13 @@ def extract_keywords(
     return top.select(*keys, "rank", "term", "weight")
 
 
-def top_terms_by_posts(keywords: DataFrame, k: int = 20) -> DataFrame:
-    """The k terms that are keywords of the most posts: ``(rank, term, n)``."""
-    counts = keywords.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+def top_terms_by_posts(keywords: DataFrame, k: int = 20, weight: str | None = None) -> DataFrame:
+    """The k terms that are keywords of the most posts: ``(rank, term, n)``.
+
+    With ``weight`` each keyword row stands for that many posts.
+    """
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    counts = keywords.groupBy("term").agg(F.sum(w).cast("bigint").alias("n"))
     return ranked_top(counts, k, [F.col("n").desc(), F.col("term").asc()]).select("rank", "term", "n")
 
 

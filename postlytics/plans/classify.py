@@ -26,6 +26,7 @@ from postlytics.operators import features as FT
 from postlytics.operators import models as M
 from postlytics.operators import text
 from postlytics.operators.common import bounded_broadcast, ranked_all, share
+from postlytics.operators.parse import expand_copies
 from postlytics.operators.validate import with_topic_class
 from postlytics.plans import lines as L
 from postlytics.plans import words as W
@@ -34,7 +35,6 @@ from postlytics.sources import sinks
 from postlytics.sources.tables import read_post_lines, read_topics
 
 KEYS = ["message_id", "post_id", "class_id", "is_test"]
-POST_KEYS = ["message_id", "post_id"]
 DEFAULT_TARGET = 10
 
 # ---------------------------------------------------------------- reference SQL
@@ -372,10 +372,13 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, topic) - 1 AS INTEGER) AS rank,
 # ---------------------------------------------------------------- corpus
 
 
-def labelled_posts(spark: SparkSession, tables: str, name: str = "post_lines", seed: int = 0) -> DataFrame:
-    """Parsed posts with ``class_id`` (null for unlisted topics) and ``is_test``."""
-    posts = W.parsed_posts(spark, tables, name)
-    return with_topic_class(posts, read_topics(spark, tables)).withColumn("is_test", FT.is_test("post_id", seed))
+# Keys of a distinct line in the feature tables: copies counted, class attached.
+LINE_FEATURE_KEYS = ["message_id", "line_id", "first", "n_copies", "class_id"]
+
+
+def labelled_lines(spark: SparkSession, tables: str, name: str = "post_lines") -> DataFrame:
+    """Distinct lines (copies counted) with ``class_id``, null for unlisted topics."""
+    return with_topic_class(W.distinct_lines(spark, tables, name), read_topics(spark, tables))
 
 
 def keyword_terms(spark: SparkSession, tables: str, posts: DataFrame, keys: list[str]) -> DataFrame:
@@ -391,16 +394,32 @@ def word_terms(spark: SparkSession, tables: str, posts: DataFrame, keys: list[st
     return W.stop_filtered_rows(spark, tables, posts, keys).select(*keys, "term")
 
 
-def term_frequencies(spark: SparkSession, tables: str, kind: str, posts: DataFrame, keys: list[str]) -> DataFrame:
-    """Hashed term counts for ``kind`` = 'keywords' or 'words', checkpointed."""
+def per_post_features(line_tf: DataFrame, seed: int = 0) -> DataFrame:
+    """Expand per-line hashed counts to ``KEYS + (feature, tf)``, one set per copy, and checkpoint.
+
+    Copies of a line shared the segmentation and hashing; here each copy gets
+    its post id and split side. The rows are spread by post id before the
+    checkpoint, so a line with many copies never lands in one task, and
+    every later per-post step (scoring, margins) reuses that partitioning.
+    """
+    expanded = expand_copies(line_tf).withColumn("is_test", FT.is_test("post_id", seed))
+    return expanded.select(*KEYS, "feature", "tf").repartition("post_id").checkpoint(eager=True)
+
+
+def term_frequencies(spark: SparkSession, tables: str, kind: str, lines: DataFrame, seed: int = 0) -> DataFrame:
+    """Hashed term counts per post for ``kind`` = 'keywords' or 'words', checkpointed.
+
+    ``lines`` are labelled distinct lines (:func:`labelled_lines`); each is
+    segmented once.
+    """
     shared_dir(spark)
     if kind == "keywords":
-        terms = keyword_terms(spark, tables, posts, keys)
+        terms = keyword_terms(spark, tables, lines, LINE_FEATURE_KEYS)
     elif kind == "words":
-        terms = word_terms(spark, tables, posts, keys)
+        terms = word_terms(spark, tables, lines, LINE_FEATURE_KEYS)
     else:
         raise ValueError("kind must be 'keywords' or 'words'")
-    return FT.hashed_tf(terms, keys).checkpoint(eager=True)
+    return per_post_features(FT.hashed_tf(terms, LINE_FEATURE_KEYS), seed)
 
 
 def corpus_features(
@@ -412,8 +431,7 @@ def corpus_features(
     training posts only (test posts are then weighted with it, unseen buckets
     at ln(N + 1)).
     """
-    posts = labelled_posts(spark, tables)
-    tf = term_frequencies(spark, tables, kind, posts, KEYS)
+    tf = term_frequencies(spark, tables, kind, labelled_lines(spark, tables))
     if idf_scope == "all":
         fit_on = tf
     elif idf_scope == "train":
@@ -439,31 +457,34 @@ def _post_labels(x: DataFrame, label: F.Column) -> DataFrame:
 # ---------------------------------------------------------------- features and split
 
 
+def _line_word_tf(spark: SparkSession, tables: str) -> DataFrame:
+    """Hashed word counts per distinct line (``LINE_KEYS + (feature, tf)``), checkpointed."""
+    shared_dir(spark)
+    lines = W.distinct_lines(spark, tables)
+    return FT.hashed_tf(word_terms(spark, tables, lines, W.LINE_KEYS), W.LINE_KEYS).checkpoint(eager=True)
+
+
 def hashed_term_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     """``(post_id, feature, tf)``: stop-filtered words counted per hash bucket."""
-    posts = W.parsed_posts(spark, tables)
-    tf = FT.hashed_tf(word_terms(spark, tables, posts, POST_KEYS), POST_KEYS)
-    return tf.where(F.col("feature").isNotNull()).select("post_id", "feature", "tf")
+    lines = W.distinct_lines(spark, tables)
+    tf = FT.hashed_tf(word_terms(spark, tables, lines, W.LINE_KEYS), W.LINE_KEYS)
+    return expand_copies(tf.where(F.col("feature").isNotNull())).select("post_id", "feature", "tf")
 
 
 def fit_idf(spark: SparkSession, tables: str) -> DataFrame:
-    """``(feature, df, idf)`` of hash buckets over all posts."""
-    lines = read_post_lines(spark, tables)
-    n_docs = lines.count()
-    posts = W.parsed_posts(spark, tables)
-    tf = FT.hashed_tf(word_terms(spark, tables, posts, POST_KEYS), POST_KEYS)
-    return FT.fit_idf(tf, n_docs)
+    """``(feature, df, idf)`` of hash buckets over all posts (every line is a post)."""
+    n_docs = read_post_lines(spark, tables).count()
+    lines = W.distinct_lines(spark, tables)
+    tf = FT.hashed_tf(word_terms(spark, tables, lines, W.LINE_KEYS), W.LINE_KEYS)
+    return FT.fit_idf(tf, n_docs, weight="n_copies")
 
 
 def tfidf_features(spark: SparkSession, tables: str) -> DataFrame:
     """``(post_id, feature, value)``: bucket counts weighted by the fitted IDF."""
-    shared_dir(spark)
     n_docs = read_post_lines(spark, tables).count()
-    posts = W.parsed_posts(spark, tables)
-    tf = FT.hashed_tf(word_terms(spark, tables, posts, POST_KEYS), POST_KEYS).checkpoint(eager=True)
-    idf = FT.fit_idf(tf, n_docs)
-    x = FT.tfidf(tf, idf, FT.unseen_bucket_idf(n_docs))
-    return x.where(F.col("feature").isNotNull()).select("post_id", "feature", "value")
+    tf = _line_word_tf(spark, tables)
+    x = FT.tfidf(tf, FT.fit_idf(tf, n_docs, weight="n_copies"), FT.unseen_bucket_idf(n_docs))
+    return expand_copies(x.where(F.col("feature").isNotNull())).select("post_id", "feature", "value")
 
 
 def train_test_split(spark: SparkSession, tables: str, seed: int = 0) -> DataFrame:
@@ -539,21 +560,20 @@ def nb_keyword_topic_accuracy(
     and the features all read it.
     """
     shared_dir(spark)
-    posts = labelled_posts(spark, tables)
-    terms = keyword_terms(spark, tables, posts, KEYS).checkpoint(eager=True)
-    tf = FT.hashed_tf(terms, KEYS).checkpoint(eager=True)
+    terms = keyword_terms(spark, tables, labelled_lines(spark, tables), LINE_FEATURE_KEYS).checkpoint(eager=True)
+    tf = per_post_features(FT.hashed_tf(terms, LINE_FEATURE_KEYS))
     n_docs = tf.select(*KEYS).distinct().count()
     x = FT.tfidf(tf, FT.fit_idf(tf, n_docs), FT.unseen_bucket_idf(n_docs))
     model, predicted = _nb_binary(x, [target])
     folder = out or new_run_dir(spark, "nb_keyword_topic_accuracy")
     keywords = terms.where(F.col("term").isNotNull())
-    per_term = keywords.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    per_term = keywords.groupBy("term").agg(F.sum("n_copies").alias("n"))
     sinks.write_table(model, os.path.join(folder, "model"))
     sinks.write_table(
         per_term.agg(F.count(F.lit(1)).alias("n_terms"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_keywords")),
         os.path.join(folder, "vocabulary_size"),
     )
-    sinks.write_table(text.top_terms_by_posts(keywords, 20), os.path.join(folder, "top_terms"))
+    sinks.write_table(text.top_terms_by_posts(keywords, 20, weight="n_copies"), os.path.join(folder, "top_terms"))
     return _accuracy_rows(predicted, x, [target])
 
 
@@ -702,8 +722,8 @@ def topic_model(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame,
 
     Unseen buckets weigh 0 when new posts are scored with the returned IDF.
     """
-    posts = labelled_posts(spark, tables).where(F.col("class_id").isNotNull())
-    tf = term_frequencies(spark, tables, "keywords", posts, KEYS)
+    lines = labelled_lines(spark, tables).where(F.col("class_id").isNotNull())
+    tf = term_frequencies(spark, tables, "keywords", lines)
     n_docs = tf.select(*KEYS).distinct().count()
     idf = FT.fit_idf(tf, n_docs)
     x = FT.tfidf(tf, idf, 0.0)
@@ -742,9 +762,10 @@ def label_new_posts(spark: SparkSession, tables: str, out: str | None = None) ->
     sinks.write_table(idf, os.path.join(folder, "idf"))
     model = spark.read.parquet(os.path.join(folder, "model"))
     idf = spark.read.parquet(os.path.join(folder, "idf"))
-    fresh = W.parsed_posts(spark, tables, "fresh_lines")
-    labelled = score_new_posts(spark, tables, fresh, model, idf, POST_KEYS)
-    sinks.write_table(labelled.select("post_id", "message_id", "predicted_class_id", "predicted_topic"), os.path.join(folder, "predictions"))
+    fresh = W.distinct_lines(spark, tables, "fresh_lines")
+    per_line = score_new_posts(spark, tables, fresh, model, idf, W.LINE_KEYS)
+    labelled = expand_copies(per_line).select("post_id", "message_id", "predicted_class_id", "predicted_topic")
+    sinks.write_table(labelled, os.path.join(folder, "predictions"))
     return spark.read.parquet(os.path.join(folder, "predictions"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postlytics.operators import text
 from postlytics.operators.common import bounded_broadcast, ranked_top_per_group
-from postlytics.operators.parse import parse_post_lines
+from postlytics.operators.parse import expand_copies, parse_distinct_lines, parse_post_lines
 from postlytics.plans.ingest import CHECKED_LINES_CTE
 from postlytics.plans.lines import parsed_lines_cte
 from postlytics.sources import sinks
@@ -28,6 +28,8 @@ from postlytics.sources.tables import (
 )
 
 POST_KEYS = ["message_id", "post_id"]
+# Keys of a distinct line: its first post id and the number of copies it stands for.
+LINE_KEYS = ["message_id", "line_id", "first", "n_copies"]
 
 # ---------------------------------------------------------------- reference SQL
 #
@@ -169,6 +171,11 @@ def parsed_posts(spark: SparkSession, tables: str, name: str = "post_lines") ->
     return parse_post_lines(read_post_lines(spark, tables, name))
 
 
+def distinct_lines(spark: SparkSession, tables: str, name: str = "post_lines") -> DataFrame:
+    """Distinct lines parsed once, keyed by :data:`LINE_KEYS` (copies counted, not repeated)."""
+    return parse_distinct_lines(read_post_lines(spark, tables, name))
+
+
 def token_rows(spark: SparkSession, tables: str, posts: DataFrame, keys: list[str]) -> DataFrame:
     """Long-form segmentation of ``posts.content`` against the dictionary."""
     return text.segment_rows(posts, read_dictionary(spark, tables), keys)
@@ -195,49 +202,57 @@ def keyword_rows(
     )
 
 
+def _per_post_lists(rows: DataFrame) -> DataFrame:
+    """``(post_id, tokens)`` for every post, from per-line token rows."""
+    lists = text.collect_tokens(rows, LINE_KEYS)
+    return expand_copies(lists).select("post_id", "tokens")
+
+
 # ---------------------------------------------------------------- per-post lists
 
 
 def segment_posts(spark: SparkSession, tables: str) -> DataFrame:
-    """Every post's content cut into words: ``(post_id, tokens)``."""
-    posts = parsed_posts(spark, tables)
-    return text.collect_tokens(token_rows(spark, tables, posts, POST_KEYS), POST_KEYS).select("post_id", "tokens")
+    """Every post's content cut into words: ``(post_id, tokens)``.
+
+    Each distinct line is segmented once; its copies share the token list.
+    """
+    lines = distinct_lines(spark, tables)
+    return _per_post_lists(token_rows(spark, tables, lines, LINE_KEYS))
 
 
 def stop_filtered_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Every post's words without stop words: ``(post_id, tokens)``."""
-    posts = parsed_posts(spark, tables)
-    rows = stop_filtered_rows(spark, tables, posts, POST_KEYS)
-    return text.collect_tokens(rows, POST_KEYS).select("post_id", "tokens")
+    lines = distinct_lines(spark, tables)
+    return _per_post_lists(stop_filtered_rows(spark, tables, lines, LINE_KEYS))
 
 
 def keyword_candidate_tokens(spark: SparkSession, tables: str, min_len: int = 2) -> DataFrame:
     """Every post's words of at least ``min_len`` characters that are not stop words."""
-    posts = parsed_posts(spark, tables)
-    rows = candidate_rows(spark, tables, posts, POST_KEYS, min_len)
-    return text.collect_tokens(rows, POST_KEYS).select("post_id", "tokens")
+    lines = distinct_lines(spark, tables)
+    return _per_post_lists(candidate_rows(spark, tables, lines, LINE_KEYS, min_len))
 
 
 def extract_keywords(spark: SparkSession, tables: str, top_k: int = 10) -> DataFrame:
     """Up to ``top_k`` keywords per post, ranked by TF times external IDF."""
-    posts = parsed_posts(spark, tables)
-    return keyword_rows(spark, tables, posts, POST_KEYS, top_k).select("post_id", "rank", "term", "weight")
+    lines = distinct_lines(spark, tables)
+    keywords = keyword_rows(spark, tables, lines, LINE_KEYS, top_k)
+    return expand_copies(keywords).select("post_id", "rank", "term", "weight")
 
 
 # ---------------------------------------------------------------- term statistics
 
 
 def term_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """``(term, n, df)`` over the stop-filtered words of all posts."""
-    posts = parsed_posts(spark, tables)
-    return text.term_counts(stop_filtered_rows(spark, tables, posts, POST_KEYS), POST_KEYS)
+    """``(term, n, df)`` over the stop-filtered words of all posts (copies count as posts)."""
+    lines = distinct_lines(spark, tables)
+    return text.term_counts(stop_filtered_rows(spark, tables, lines, LINE_KEYS), LINE_KEYS, weight="n_copies")
 
 
 def vocabulary_size(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct keyword terms and (post, term) keyword rows over all posts."""
-    posts = parsed_posts(spark, tables)
-    keywords = keyword_rows(spark, tables, posts, POST_KEYS)
-    per_term = keywords.groupBy("term").agg(F.count(F.lit(1)).alias("k"))
+    lines = distinct_lines(spark, tables)
+    keywords = keyword_rows(spark, tables, lines, LINE_KEYS)
+    per_term = keywords.groupBy("term").agg(F.sum("n_copies").alias("k"))
     return per_term.agg(
         F.count(F.lit(1)).alias("n_terms"), F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("n_keywords")
     )
@@ -245,8 +260,8 @@ def vocabulary_size(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_terms(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """The k terms that are keywords of the most posts (stop-word candidates)."""
-    posts = parsed_posts(spark, tables)
-    return text.top_terms_by_posts(keyword_rows(spark, tables, posts, POST_KEYS), k)
+    lines = distinct_lines(spark, tables)
+    return text.top_terms_by_posts(keyword_rows(spark, tables, lines, LINE_KEYS), k, weight="n_copies")
 
 
 def build_vocabulary(spark: SparkSession, tables: str, min_df: int = 1) -> DataFrame:
@@ -263,14 +278,14 @@ def label_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_terms_per_topic(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """The k most frequent keyword candidates of each listed topic's posts."""
-    posts = parsed_posts(spark, tables)
+    lines = distinct_lines(spark, tables)
     topics = bounded_broadcast(read_topics(spark, tables).select("topic"))
-    listed = posts.join(topics, "topic", "left_semi")
-    rows = candidate_rows(spark, tables, listed, POST_KEYS + ["topic"])
+    listed = lines.join(topics, "topic", "left_semi")
+    rows = candidate_rows(spark, tables, listed, LINE_KEYS + ["topic"])
     counts = (
         rows.where(F.col("term").isNotNull())
         .groupBy("topic", "term")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n_copies").cast("bigint").alias("n"))
     )
     top = ranked_top_per_group(counts, ["topic"], k, [F.col("n").desc(), F.col("term").asc()])
     return top.select("topic", "rank", "term", "n")
@@ -280,11 +295,9 @@ def build_keyword_idf(spark: SparkSession, tables: str, out: str | None = None)
     """Keyword weights fitted on the corpus: ``(term, df, idf)`` with idf = ln(N / df); written as a table."""
     lines = read_post_lines(spark, tables)
     n_docs = lines.count()
-    posts = parse_post_lines(lines)
-    rows = candidate_rows(spark, tables, posts, POST_KEYS)
-    weights = (
-        text.term_counts(rows, POST_KEYS)
-        .select("term", "df", F.log(F.lit(float(n_docs)) / F.col("df")).alias("idf"))
+    rows = candidate_rows(spark, tables, parse_distinct_lines(lines), LINE_KEYS)
+    weights = text.term_counts(rows, LINE_KEYS, weight="n_copies").select(
+        "term", "df", F.log(F.lit(float(n_docs)) / F.col("df")).alias("idf")
     )
     target = out or new_run_dir(spark, "keyword_idf")
     sinks.write_table(weights, target)
