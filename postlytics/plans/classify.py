@@ -37,7 +37,7 @@ from postlytics.sources.tables import read_post_lines, read_topics
 KEYS = ["message_id", "post_id", "class_id", "is_test"]
 DEFAULT_TARGET = 10
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 #
 # DuckDB statements over the same tables, built on the text CTEs of
 # ``postlytics.plans.words``: features, split, both classifiers and their

@@ -33,7 +33,7 @@ from postlytics.sources import sinks
 from postlytics.sources.tables import read_post_lines, read_topics
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 # Parsed lines with class, reasons, crawl hour and counter sum (DuckDB).
 CHECKED_LINES_CTE = (

@@ -18,7 +18,7 @@ from postlytics.plans.ingest import posts as ingested
 from postlytics.sources.tables import read_topics
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the same tables: what each report returns.
 
 _POSTS = "WITH " + CHECKED_LINES_CTE + ",\nposts AS (SELECT *, CAST(forward_count AS HUGEINT) + comment_count + favorite_count AS score FROM latest)\n"

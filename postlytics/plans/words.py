@@ -31,7 +31,7 @@ POST_KEYS = ["message_id", "post_id"]
 # Keys of a distinct line: its first post id and the number of copies it stands for.
 LINE_KEYS = ["message_id", "line_id", "first", "n_copies"]
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 #
 # DuckDB statements over the same tables. ``text_ctes(source)`` segments the
 # ``content`` of the relation ``source`` (columns ``post_id, content``) and

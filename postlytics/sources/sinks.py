@@ -1,8 +1,8 @@
 """Sinks: text files of raw lines and Parquet tables (optionally partitioned).
 
 Writers never delete anything they did not create: callers pass a path, and
-the only replacement is Spark's own partition overwrite where a job's
-contract asks for it.
+the only replacement is Spark's own partition overwrite, used where a job
+replaces one partition by design (reprocessing a date, retrying a micro-batch).
 """
 
 from __future__ import annotations

@@ -404,7 +404,7 @@ def run_label_new_posts(
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 #
 # DuckDB statements for the final results of the event-time jobs, with the
 # lateness rule evaluated per crawl hour over the whole line table.

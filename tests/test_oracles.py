@@ -87,12 +87,12 @@ def _check(spark, job, sql, folder):
 
 
 @pytest.mark.parametrize("name,job,sql", LINE_JOBS + TEXT_JOBS + POSTS_TEXT_JOBS + MODEL_JOBS, ids=lambda x: x if isinstance(x, str) else "")
-def test_matches_reference_sql_small(spark, name, job, sql):
+def test_matches_duckdb_statement_small(spark, name, job, sql):
     _check(spark, job, sql, tables("sf0.001"))
 
 
 @pytest.mark.parametrize("name,job,sql", LINE_JOBS + TEXT_JOBS + POSTS_TEXT_JOBS, ids=lambda x: x if isinstance(x, str) else "")
-def test_matches_reference_sql_on_odd_rows(spark, name, job, sql):
+def test_matches_duckdb_statement_on_odd_rows(spark, name, job, sql):
     _check(spark, job, sql, tables("odd"))
 
 
