@@ -232,9 +232,13 @@ def fit_linear_svm(
     expanded = expanded.withColumn("y", y)
     weights = spark.createDataFrame([], "target bigint, feature bigint, w double")
     per_post = Window.partitionBy(*keys, "target")
+    # Non-zero weights only ever exist for buckets seen in training, so this
+    # count bounds the weight table of every step (one job, not one per step).
+    n_weights = rows.select("feature").distinct().count() * len(targets)
+    small = n_weights <= WEIGHTS_BROADCAST_ROWS
     for t in range(1, iterations + 1):
         eta = step / math.sqrt(t)
-        w = bounded_broadcast(weights, WEIGHTS_BROADCAST_ROWS)
+        w = F.broadcast(weights) if small else weights
         scored = expanded.join(w, ["target", "feature"], "left").withColumn(
             "margin", F.sum(F.col("value") * F.coalesce(F.col("w"), F.lit(0.0))).over(per_post)
         )

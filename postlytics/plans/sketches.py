@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from postlytics.functions import columns as C
 from postlytics.plans import words as W
 from postlytics.plans.ingest import posts as ingested
+from postlytics.session import shared_dir
 
 POST_KEYS = ["message_id", "post_id"]
 # Relative standard deviation of the HyperLogLog++ distinct counts.
@@ -62,8 +63,14 @@ def approx_score_quantiles_per_topic(spark: SparkSession, tables: str) -> DataFr
 
 
 def approx_top_terms(spark: SparkSession, tables: str, phi: float = 0.001) -> DataFrame:
-    """Words with at least ``phi`` of all token occurrences: ``(term, n_estimate)``."""
-    tokens = _tokens(spark, tables)
-    counts = tokens.groupBy("term").agg(F.count(F.lit(1)).alias("n_estimate"))
-    total = tokens.count()
+    """Words with at least ``phi`` of all token occurrences: ``(term, n_estimate)``.
+
+    One pass over the tokens: counts per term merge map-side (a hot term is one
+    partial row per map task) and are checkpointed; the total is the sum of
+    that aggregated table, so the tokens are not read a second time. The
+    counts are exact, which lies inside any stated error bound.
+    """
+    shared_dir(spark)
+    counts = _tokens(spark, tables).groupBy("term").agg(F.count(F.lit(1)).alias("n_estimate")).checkpoint(eager=True)
+    total = counts.agg(F.sum("n_estimate").alias("t")).first()["t"] or 0
     return counts.where(F.col("n_estimate") >= F.lit(phi * total))
