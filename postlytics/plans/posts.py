@@ -15,6 +15,7 @@ from postlytics.functions import columns as C
 from postlytics.operators.common import bounded_broadcast, ranked_top, ranked_top_per_group, share
 from postlytics.plans.ingest import CHECKED_LINES_CTE
 from postlytics.plans.ingest import posts as ingested
+from postlytics.session import shared_dir
 from postlytics.sources.tables import read_topics
 
 
@@ -102,9 +103,13 @@ def topic_hour_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 def daily_topic_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Posts per day and topic over the full date range (zeros included), with day-over-day change."""
-    posts = ingested(spark, tables)
-    counts = posts.groupBy("post_date", "topic").agg(F.count(F.lit(1)).alias("n"))
-    span = posts.agg(F.min("post_date").alias("lo"), F.max("post_date").alias("hi")).first()
+    shared_dir(spark)
+    # The daily counts are at most days x topics rows: checkpoint them and read the
+    # date span from that table instead of ingesting the lines a second time.
+    counts = (
+        ingested(spark, tables).groupBy("post_date", "topic").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    )
+    span = counts.agg(F.min("post_date").alias("lo"), F.max("post_date").alias("hi")).first()
     topics = read_topics(spark, tables).select("topic")
     if span["lo"] is None:
         grid = topics.select(F.lit(None).cast("date").alias("post_date"), "topic").where(F.lit(False))
@@ -183,9 +188,11 @@ def user_activity_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_users_by_posts(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The k accounts with the most posts (ties by user id), with topic spread and engagement."""
-    posts = _with_score(ingested(spark, tables))
-    profiles = _user_profiles(posts)
-    total = posts.count()
+    shared_dir(spark)
+    # One profile row per user, checkpointed: the total post count is summed
+    # from it, so the lines are ingested once.
+    profiles = _user_profiles(_with_score(ingested(spark, tables))).checkpoint(eager=True)
+    total = profiles.agg(F.sum("n_posts").alias("t")).first()["t"] or 0
     top = ranked_top(profiles, k, [F.col("n_posts").desc(), F.col("user_id").asc()])
     return top.select(
         "rank",
