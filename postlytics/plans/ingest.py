@@ -31,6 +31,7 @@ from postlytics.operators.validate import (
 from postlytics.session import new_run_dir, shared_dir
 from postlytics.sources import sinks
 from postlytics.sources.tables import read_post_lines, read_topics
+from postlytics.streaming.engagement import engagement_state, seconds
 
 
 # ---------------------------------------------------------------- DuckDB statements
@@ -201,22 +202,28 @@ def crawl_latency_profile(spark: SparkSession, tables: str) -> DataFrame:
 def recrawl_engagement_growth(spark: SparkSession, tables: str) -> DataFrame:
     """For posts with valid lines in two or more crawl hours: engagement at first and last crawl.
 
-    One shuffle by message id: the first and last lines are both ranked in the
-    same partition (two windows over one partitioning) and paired by a
-    grouped aggregate, not a join.
+    One grouped aggregate per message id, with map-side partial aggregation:
+    the first line is the smallest ``(crawl hour, counter sum, line)`` struct,
+    the last the smallest ``(-crawl hour, -counter sum, line)`` struct, and the
+    crawl hours are counted distinct. A post crawled very often costs one
+    partial row per map task, not one hot window.
     """
     valid = valid_post_lines(spark, tables)
-    early = Window.partitionBy("message_id").orderBy(
-        F.col("crawled_at").asc_nulls_last(), F.col("counter_sum").asc(), F.col("value")
-    )
-    late = Window.partitionBy("message_id").orderBy(
-        F.col("crawled_at").desc_nulls_last(), F.col("counter_sum").desc(), F.col("value")
-    )
-    ranked = valid.withColumn("_first", F.row_number().over(early)).withColumn("_last", F.row_number().over(late))
-    picked = ranked.groupBy("message_id").agg(
+    picked = valid.groupBy("message_id").agg(
         F.countDistinct("crawled_at").alias("n_crawls"),
-        F.max(F.when(F.col("_first") == 1, F.struct("crawled_at", "counter_sum", "topic"))).alias("f"),
-        F.max(F.when(F.col("_last") == 1, F.struct("crawled_at", "counter_sum", "topic"))).alias("l"),
+        F.min(
+            F.struct(seconds("crawled_at").alias("k1"), F.col("counter_sum").alias("k2"), F.col("value").alias("k3"), "crawled_at", "counter_sum")
+        ).alias("f"),
+        F.min(
+            F.struct(
+                (-seconds("crawled_at")).alias("k1"),
+                (-F.col("counter_sum")).alias("k2"),
+                F.col("value").alias("k3"),
+                "crawled_at",
+                "counter_sum",
+                "topic",
+            )
+        ).alias("l"),
     )
     return picked.where(F.col("n_crawls") >= 2).select(
         "message_id",
@@ -256,8 +263,6 @@ def upsert_latest_engagement(spark: SparkSession, tables: str) -> DataFrame:
     batch; merging is associative and idempotent, so the state after all
     batches equals this single grouped pass over all valid lines.
     """
-    from postlytics.streaming.engagement import engagement_state
-
     return engagement_state(valid_post_lines(spark, tables))
 
 
