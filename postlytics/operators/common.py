@@ -52,10 +52,12 @@ def ranked_top_per_group(
     """
     k = max(int(k), 0)
     w = Window.partitionBy(*group).orderBy(*order)
+    # The filter must be on the row number itself for Spark to plan the group limit.
     return (
-        df.withColumn(rank_col, F.row_number().over(w) - 1)
-        .where(F.col(rank_col) < k)
-        .withColumn(rank_col, F.col(rank_col).cast("int"))
+        df.withColumn("_row", F.row_number().over(w))
+        .where(F.col("_row") <= k)
+        .withColumn(rank_col, (F.col("_row") - 1).cast("int"))
+        .drop("_row")
     )
 
 

@@ -41,3 +41,10 @@ def test_topic_counts_read_only_the_line_text(spark):
     df = lines.topic_counts(spark, tables("sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:string>" in text
+
+
+def test_top_per_group_limits_rows_before_the_shuffle(spark):
+    from postlytics.plans import posts
+
+    text = plan_text(posts.top_posts_per_topic(spark, tables("sf0.001")))
+    assert "WindowGroupLimit [topic" in text
