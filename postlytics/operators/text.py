@@ -155,10 +155,26 @@ def term_counts(rows: DataFrame, keys: list[str], weight: str | None = None) ->
     )
 
 
+def exact_median(df: DataFrame, column: str) -> float | None:
+    """Exact median of ``column`` (mean of the middle two for an even count), None when empty.
+
+    The values are numbered in sorted order by a distributed range sort, and
+    only the one or two middle rows reach the driver, so no single task ever
+    holds every value.
+    """
+    values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
+    n = values.count()
+    if n == 0:
+        return None
+    middle = [(n - 1) // 2, n // 2]
+    numbered = global_row_index(values, [F.col("v").asc()], "i")
+    picked = numbered.where(F.col("i").isin(*middle)).agg(F.avg("v").alias("m")).first()
+    return picked["m"]
+
+
 def keyword_idf_with_default(idf: DataFrame) -> tuple[DataFrame, float | None]:
     """The per-term idf table and the median of its values (the weight of unlisted terms)."""
-    median_row = idf.agg(F.median("idf").alias("m")).first()
-    return idf, (None if median_row is None else median_row["m"])
+    return idf, exact_median(idf, "idf")
 
 
 def extract_keywords(

@@ -173,3 +173,14 @@ def test_text_file_readers(spark, tmp_path):
     assert stop == ["The", "the", "的"]
     idf = {r["term"]: r["idf"] for r in read_idf_text(spark, str(tmp_path / "idf.txt")).collect()}
     assert idf == {"小米": 3.0, "手机": 1.0}
+
+
+def test_exact_median_matches_python(spark):
+    import statistics
+
+    from postlytics.operators.text import exact_median
+
+    for values in ([3.0], [1.0, 2.0], [5.0, 1.0, 4.0, 2.0, 3.0], [2.0, 2.0, 9.0, 1.0], []):
+        df = spark.createDataFrame([(v,) for v in values] + [(None,)], "idf double").repartition(3)
+        expected = statistics.median(values) if values else None
+        assert exact_median(df, "idf") == expected
