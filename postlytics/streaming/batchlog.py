@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     """All stored rows with their ``batch_id``; an empty frame when nothing was written yet."""
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         if schema is None:
             raise
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
