@@ -197,14 +197,28 @@ def peaks(docs: DataFrame, weights: np.ndarray, columns: list[str]) -> DataFrame
     return rows.mapInArrow(run, f"{kinds}, peak double")
 
 
-def train(labelled: DataFrame) -> Model:
-    """Fit the model on ``text, toxic`` (0 or 1) rows; at most ``TRAINED_DOCUMENTS``, drawn by hash, are used.
+def train(docs: DataFrame, labels: DataFrame) -> Model:
+    """Fit the model on the texts of ``docs`` whose ``doc_id`` is in ``labels`` with ``toxic`` 0 or 1.
 
-    Every distinct window of a document counts once for its label. Without documents
-    of both labels the model scores every text alike.
+    At most ``TRAINED_DOCUMENTS`` labels, drawn by hash, are used, so only their texts
+    are moved. Every distinct window of a document counts once for its label. Without
+    documents of both labels the model scores every text alike.
     """
-    sample = labelled.where("toxic IN (0, 1)").select(F.coalesce(F.col("text"), F.lit("")).alias("text"), F.col("toxic").cast("int"))
-    sample = sample.orderBy(F.xxhash64("text"), "toxic").limit(TRAINED_DOCUMENTS).checkpoint()
+    drawn = (
+        labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+        .select("doc_id", F.col("toxic").cast("int"))
+        .orderBy(F.xxhash64("doc_id"), "toxic")
+        .limit(TRAINED_DOCUMENTS)
+    )
+    sample = (
+        docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
+        .join(F.broadcast(drawn), "doc_id")
+        .orderBy(F.xxhash64("text"), "doc_id")
+        .limit(TRAINED_DOCUMENTS)
+        .repartition("doc_id")
+        .select("text", "toxic")
+        .checkpoint()
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -265,7 +279,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     labels = read_table(spark, sf_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    scored = toxicity(docs, train(docs.join(labels, "doc_id")))
+    scored = toxicity(docs, train(docs, labels))
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
