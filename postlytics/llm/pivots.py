@@ -15,6 +15,8 @@ from postlytics.sources.tables import read_table
 
 #: Nearest pivots that describe a vector, and how many of them two near vectors share at least.
 NEAREST, SHARED = 8, 3
+#: Largest cosine between two pivots.
+APART = 0.7
 #: Vectors compared in one piece; a longer pivot list is split into pairs of parts.
 LIST_ROWS = 4096
 
@@ -47,9 +49,18 @@ def unit_vectors(rows: DataFrame, vector: str, id_: str) -> DataFrame:
 
 
 def choose_pivots(units: DataFrame, count: int) -> np.ndarray:
-    """``count`` vectors drawn by hash, the reference points of the index."""
+    """Up to ``count`` vectors drawn by hash, the reference points of the index.
+
+    One that lies near another is left out: many pivots within a dense cluster would
+    order each of its members differently, and near vectors would share none.
+    """
     drawn = units.orderBy(F.xxhash64("unit"), "unit").limit(count).toArrow()["unit"].to_pylist()
-    return np.array([np.frombuffer(u) for u in drawn])
+    points = np.array([np.frombuffer(u) for u in drawn])
+    kept: list[int] = []
+    for i, point in enumerate(points):
+        if not kept or (points[kept] @ point).max() < APART:
+            kept.append(i)
+    return points[kept]
 
 
 def pivot_lists(units: DataFrame, pivots: np.ndarray) -> DataFrame:

@@ -188,10 +188,11 @@ def quality_scores(docs: DataFrame) -> DataFrame:
     constant alone and are kept. Other columns are ignored.
     """
     voted = written(votes(docs), "quality-votes")
+    voted = voted.where("pattern > 0")  # texts without words say nothing about the labellers
     table = voted.groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).orderBy("pattern").toArrow()
     patterns, counts = table["pattern"].to_numpy(), table["n"].to_numpy()
     good = dict(zip(patterns.tolist(), posteriors(patterns, counts).tolist())) if len(patterns) else {}
-    drawn = voted.where("pattern > 0").orderBy(F.xxhash64(F.lit("fit"), "_row")).limit(FITTED_DOCUMENTS)
+    drawn = voted.orderBy(F.xxhash64(F.lit("fit"), "_row")).limit(FITTED_DOCUMENTS)
     sample = bucket_shares(with_row(docs).join(F.broadcast(drawn.select("_row")), "_row", "left_semi"))
     sample = sample.join(F.broadcast(drawn), "_row").orderBy("_row").toArrow()
     shares = np.frombuffer(b"".join(sample["shares"].to_pylist()), np.float32).reshape(-1, BUCKETS)
