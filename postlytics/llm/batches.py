@@ -42,7 +42,8 @@ def with_row(docs: DataFrame) -> DataFrame:
 
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs``, a table read from files, without the rows whose ``_row`` is in ``dropped``."""
-    return with_row(docs).join(bounded_broadcast(dropped.select("_row")), "_row", "left_anti").drop("_row")
+    rows = written(dropped.select("_row"), "dropped-rows")
+    return with_row(docs).join(bounded_broadcast(rows), "_row", "left_anti").drop("_row")
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +55,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text[ends[0] : ends[-1]], ends - ends[0]
 
 
-def slices(ends: np.ndarray, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def slices(ends: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``most`` bytes each; a longer row gets a range of its own."""
     at, n = 0, len(ends) - 1
     while at < n:

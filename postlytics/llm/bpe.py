@@ -19,7 +19,7 @@ from postlytics.llm.batches import with_row
 from postlytics.sources.tables import read_table
 
 #: Chunks and pieces a task remembers; beyond that it starts over.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Longest piece merged by scanning its ranks; longer ones use a heap.
 SHORT = 200
 #: Rank of a pair that does not merge.
@@ -135,24 +135,28 @@ class WordBpe(dict):
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def encode_texts(docs: DataFrame, spec: str) -> DataFrame:
+def encode_texts(docs: DataFrame, spec: str, back: bool = False) -> DataFrame:
     """``_row, doc_id, ids`` of every row; ``ids`` holds little-endian unsigned 32-bit integers.
 
-    ``spec`` is the JSON text of the vocabulary file. Null and empty texts have no
+    ``spec`` is the JSON text of the vocabulary file. ``back`` adds the ``text`` that
+    the ids decode to, which spares a second pass of :func:`decode_ids`. Null and empty texts have no
     ids. Repeated rows all stay, and other columns are ignored.
     """
     sent = docs.sparkSession.sparkContext.broadcast(spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordBpe(sent.value).encode
+        bpe = WordBpe(sent.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                ids = [encode(t.as_py() or "") for t in part.column("text")]
-                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(ids, pa.binary())], ["_row", "doc_id", "ids"])
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                ids = [bpe.encode(t.as_py() or "") for t in part.column("text")]
+                columns = {"_row": part.column("_row"), "doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.binary())}
+                if back:
+                    columns["text"] = pa.array(map(bpe.decode, ids), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = with_row(docs).select("_row", F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "_row long, doc_id long, ids binary")
+    return rows.mapInArrow(run, "_row long, doc_id long, ids binary" + ", text string" * back)
 
 
 def decode_ids(rows: DataFrame, spec: str) -> DataFrame:
@@ -178,7 +182,7 @@ def word_vocabulary(folder: str | None = None) -> str:
 
 def token_digests(docs: DataFrame, spec: str) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every row, after a round trip through its ids."""
-    return decode_ids(encode_texts(docs, spec), spec).select(
+    return encode_texts(docs, spec, back=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

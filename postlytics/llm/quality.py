@@ -195,6 +195,8 @@ def quality_scores(docs: DataFrame) -> DataFrame:
     drawn = voted.orderBy(F.xxhash64(F.lit("fit"), "_row")).limit(FITTED_DOCUMENTS)
     sample = bucket_shares(with_row(docs).join(F.broadcast(drawn.select("_row")), "_row", "left_semi"))
     sample = sample.join(F.broadcast(drawn), "_row").orderBy("_row").toArrow()
+    if not sample.num_rows:
+        return with_row(docs).select("_row", F.col("doc_id").cast("long"), F.lit(1.0).alias("score"), F.lit(True).alias("kept"))
     shares = np.frombuffer(b"".join(sample["shares"].to_pylist()), np.float32).reshape(-1, BUCKETS)
     weights = fit_scorer(shares, np.array([good[p] for p in sample["pattern"].to_pylist()]))
 

@@ -53,6 +53,8 @@ def test_encoded_rows_keep_null_and_repeated_texts(spark, tmp_path):
     found = bpe.token_digests(table(spark, tmp_path, rows, "doc_id long, text string, ids string"), bpe.word_vocabulary())
     empty = hashlib.sha256(b"").hexdigest()
     assert sorted((r["n_tokens"], r["ids_sha256"] == empty) for r in found.collect()) == [(0, True)] * 3 + [(2, False)]
+    ids = bpe.encode_texts(spark.createDataFrame(rows, "doc_id long, text string, ids string"), bpe.word_vocabulary())
+    assert sorted(r["text"] for r in bpe.decode_ids(ids, bpe.word_vocabulary()).collect()) == ["", "", "", "a</w> word</w>"]
 
 
 def test_toxicity_tells_held_out_documents_apart(spark):
