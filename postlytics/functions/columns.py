@@ -113,3 +113,14 @@ def md5_prefix_hash(c: Column | str) -> Column:
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The full hour at or before a timestamp_ntz, whatever the session's time zone."""
+    return F.timestamp_add("HOUR", F.hour(ts), F.to_date(ts).cast("timestamp_ntz"))
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a timestamp_ntz, whatever the session's time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return (ts - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("interval second").cast("bigint")

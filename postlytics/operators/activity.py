@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlytics.functions import columns as C
+
 from postlytics.operators.common import share
 
 
@@ -60,7 +62,7 @@ def daily_hourly_counts(parsed: DataFrame) -> DataFrame:
 
 def crawl_latency(valid: DataFrame) -> DataFrame:
     """Whole hours from the post hour to the crawl hour: ``(lag_hours, n, cum_share)``."""
-    lag = F.timestamp_diff("HOUR", F.date_trunc("hour", "posted_at"), "crawled_at")
+    lag = ((C.epoch_seconds("crawled_at") - C.epoch_seconds(C.hour_start("posted_at"))) / 3600).cast("bigint")
     counts = valid.groupBy(lag.alias("lag_hours")).agg(F.count(F.lit(1)).alias("n"))
     running = Window.orderBy("lag_hours").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (

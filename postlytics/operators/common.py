@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlytics.session import new_run_dir
+
 # Largest lookup table (rows) we ship to every executor; above it, joins shuffle.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -75,11 +77,17 @@ def global_row_index(df: DataFrame, order: list[Column], name: str = "row_index"
     is its place inside its partition plus the number of rows in all earlier
     partitions. Only one count per partition (bounded by the partition count)
     is combined, through a broadcast of that tiny table.
+
+    The range bounds are drawn from a sample, so the partitioned rows are written
+    once and both the places and the counts are read from that copy.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     local = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33)
     )
+    path = new_run_dir(df.sparkSession, "row-index")
+    local.write.parquet(path)
+    local = df.sparkSession.read.schema(local.schema).parquet(path)
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

@@ -49,6 +49,11 @@ def dictionary_lengths(dictionary: DataFrame) -> list[int]:
     return sorted(int(r["n"]) for r in rows)
 
 
+#: Characters of a chunk of a long run, and the pattern that cuts it.
+CHUNK = 64
+CHUNK_PATTERN = f"(?s).{{1,{CHUNK}}}"
+
+
 def segment_rows(posts: DataFrame, dictionary: DataFrame, keys: list[str], content: str = "content") -> DataFrame:
     """Long-form segmentation: ``keys + (ri, pos, len, term)``, one row per token.
 
@@ -60,32 +65,40 @@ def segment_rows(posts: DataFrame, dictionary: DataFrame, keys: list[str], conte
     runs = posts.select(
         *keys, F.posexplode_outer(F.regexp_extract_all(F.col(content), F.lit(RUN_PATTERN), 0)).alias("ri", "run")
     )
-    n = F.length("run")
+    # A long run is cut into chunks, each followed by the start of the next one, so that
+    # looking up a place in it takes the same time wherever it is.
+    is_han = F.coalesce(F.col("run").rlike(_HAN_START), F.lit(False))
+    runs = runs.withColumn("han", is_han).withColumn(
+        "chunks", F.when(F.col("han"), F.regexp_extract_all("run", F.lit(CHUNK_PATTERN), 0)).otherwise(F.array("run"))
+    )
+    following = F.slice("chunks", F.lit(2), F.size("chunks"))
+    pieces = runs.select(
+        *keys, "ri", "han", F.posexplode(F.arrays_zip(F.col("chunks").alias("own"), following.alias("after"))).alias("ci", "c")
+    ).select(*keys, "ri", "han", "ci", F.col("c.own").alias("own"), F.col("c.after").alias("after"))
+    ahead = F.concat("own", F.coalesce(F.substring("after", 1, max_len), F.lit("")))
+    pieces = pieces.select(*keys, "ri", "han", "ci", F.length("own").alias("n"), ahead.alias("run"))
     widths = F.array(*[F.lit(x) for x in [1] + lengths])
     han_candidates = F.flatten(
         F.transform(
-            F.sequence(F.lit(0), n - 1),
+            F.sequence(F.lit(0), F.col("n") - 1),
             lambda p: F.filter(
                 F.transform(
                     widths,
                     lambda w: F.struct(
-                        p.alias("pos"), w.alias("len"), F.substring(F.col("run"), p + 1, w).alias("term")
+                        (F.col("ci") * CHUNK + p).alias("pos"), w.alias("len"), F.substring(F.col("run"), p + 1, w).alias("term")
                     ),
                 ),
-                lambda c: c["pos"] + c["len"] <= n,
+                lambda c: F.length(c["term"]) == c["len"],
             ),
         )
     )
-    whole_run = F.array(F.struct(F.lit(0).alias("pos"), n.alias("len"), F.col("run").alias("term")))
-    candidates = F.when(F.col("run").isNull() | (n == 0), F.lit(None)).when(
-        F.col("run").rlike(_HAN_START), han_candidates
-    ).otherwise(whole_run)
-    exploded = runs.select(
-        *keys,
-        "ri",
-        F.col("run").rlike(_HAN_START).alias("han"),
-        F.explode_outer(candidates).alias("c"),
-    ).select(*keys, "ri", "han", "c.pos", "c.len", "c.term")
+    whole_run = F.array(F.struct(F.lit(0).alias("pos"), F.col("n").alias("len"), F.col("run").alias("term")))
+    candidates = F.when(F.col("run").isNull() | (F.col("n") == 0), F.lit(None)).when(F.col("han"), han_candidates).otherwise(
+        whole_run
+    )
+    exploded = pieces.select(*keys, "ri", "han", F.explode_outer(candidates).alias("c")).select(
+        *keys, "ri", "han", "c.pos", "c.len", "c.term"
+    )
 
     terms = bounded_broadcast(
         dictionary.where(F.length("term") >= 2).select("term").distinct().withColumn("in_dict", F.lit(True))

@@ -9,6 +9,7 @@ depends only on the line contents and crawl hours.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,6 +132,14 @@ FROM latest JOIN hist USING (message_id)"""
 )
 
 
+#: Schema of the stored posts table, so that a table without rows can be read too.
+POSTS_SCHEMA = (
+    "message_id string, posted_at timestamp_ntz, hour int, content string, client string, forward_count bigint, "
+    "comment_count bigint, favorite_count bigint, user_id string, topic string, class_id bigint, "
+    "crawled_at timestamp_ntz, post_date date"
+)
+
+
 def valid_post_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Valid lines (copies and re-crawls kept) with class, crawl hour, post date and counter sum."""
     parsed = parse_lines(read_post_lines(spark, tables))
@@ -142,19 +151,29 @@ def posts(spark: SparkSession, tables: str) -> DataFrame:
     return latest_posts(valid_post_lines(spark, tables))
 
 
-def quarantine_rejected_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Every line that fails validation, with all its reasons joined by ','."""
+def quarantine_rejected_lines(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Write every line that fails validation to a quarantine table, with all its reasons joined by ','.
+
+    ``out`` is the folder of the new table, by default a fresh one under the
+    session's shared folder. Returns the table as written.
+    """
     parsed = parse_lines(read_post_lines(spark, tables))
-    return rejected_lines(parsed, read_topics(spark, tables))
+    rejected = rejected_lines(parsed, read_topics(spark, tables))
+    target = out or new_run_dir(spark, "quarantine")
+    sinks.write_table(rejected, target)
+    return sinks.read_table(spark, target, rejected.schema)
 
 
 def write_ingest(spark: SparkSession, tables: str, out: str) -> tuple[str, str]:
     """Write the quarantine table and the posts table (partitioned by post_date) under ``out``.
 
     Both outputs derive from one parse of the lines; the parsed, validated
-    lines are checkpointed so the two writes do not parse twice.
+    lines are checkpointed so the two writes do not parse twice. Each run writes
+    tables of its own in a new folder under ``out`` and returns their paths, so a
+    repeated run gives the same table again and never removes an older one.
     """
     shared_dir(spark)
+    out = os.path.join(out, f"run-{uuid.uuid4().hex[:12]}")
     parsed = parse_lines(read_post_lines(spark, tables))
     checked = with_reasons(parsed, read_topics(spark, tables)).checkpoint(eager=True)
     quarantine_path = os.path.join(out, "quarantine")
@@ -166,7 +185,7 @@ def write_ingest(spark: SparkSession, tables: str, out: str) -> tuple[str, str]:
 
 def read_posts_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a posts table written by :func:`write_ingest`, columns in table order."""
-    return spark.read.parquet(path).select(*POST_COLUMNS)
+    return spark.read.schema(POSTS_SCHEMA).parquet(path).select(*POST_COLUMNS)
 
 
 def ingest_posts(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -243,16 +262,15 @@ def reprocess_post_date(
 
     With no ``posts_path`` a posts table is first written to a fresh folder
     under the shared folder. Lines of every crawl date are read, because
-    posts of date d can be crawled days later; only the rows of date d are
-    recomputed and only partition ``post_date=d`` is overwritten.
+    posts of date d can be crawled days later. Each post's line is picked before
+    the date is looked at, since its lines can name several dates. Only partition
+    ``post_date=d`` is overwritten, also when no valid post is left for it.
     """
     if posts_path is None:
         posts_path, _ = write_ingest(spark, tables, new_run_dir(spark, "reprocess_post_date"))
     day = F.lit(post_date).cast("date")
-    valid = valid_post_lines(spark, tables).where(F.col("post_date") == day)
-    shared_dir(spark)
-    rebuilt = latest_posts(valid).checkpoint(eager=True)
-    sinks.overwrite_partitions(rebuilt, posts_path, ["post_date"])
+    rebuilt = posts(spark, tables).where(F.col("post_date") == day)
+    sinks.overwrite_partition(rebuilt, posts_path, "post_date", post_date)
     return read_posts_table(spark, posts_path)
 
 
@@ -266,11 +284,6 @@ def upsert_latest_engagement(spark: SparkSession, tables: str) -> DataFrame:
     return engagement_state(valid_post_lines(spark, tables))
 
 
-def first_valid_sightings(spark: SparkSession, tables: str) -> DataFrame:
-    """Each message id's first valid line (earliest crawl, smallest counters, smallest line)."""
-    return first_crawls(valid_post_lines(spark, tables))
-
-
 __all__ = [
     "crawl_latency_profile",
     "ingest_posts",

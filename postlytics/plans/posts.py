@@ -221,3 +221,45 @@ __all__ = [
     "topic_hour_matrix",
     "user_activity_summary",
 ]
+
+
+def user_topic_affinity(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of each account's posts on each of its topics, against the topic's share of all posts.
+
+    Returns ``user_id, topic, n, n_posts, share, topic_share, lift``. A lift far above 1
+    with a share near 1 marks an account that promotes one topic. Posts are counted by
+    account and topic first; all totals come from those counts.
+    """
+    shared_dir(spark)
+    counts = ingested(spark, tables).groupBy("user_id", "topic").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    per_topic = counts.groupBy("topic").agg(F.sum("n").alias("topic_n"))
+    shares = per_topic.select("topic", share("topic_n", F.sum("topic_n").over(Window.partitionBy())).alias("topic_share"))
+    per_user = counts.withColumn("n_posts", F.sum("n").over(Window.partitionBy("user_id")))
+    return (
+        per_user.join(bounded_broadcast(shares), "topic")
+        .withColumn("share", share("n", "n_posts"))
+        .select("user_id", "topic", "n", "n_posts", "share", "topic_share", share("share", "topic_share").alias("lift"))
+    )
+
+
+def client_share_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of each day's posts that each client sent, and its change from the day before.
+
+    Returns ``post_date, client, n, share, change`` for every date with posts and every
+    client seen on any date; ``change`` is null if the day before has no posts. Only daily
+    counts are combined, and the dates are few.
+    """
+    shared_dir(spark)
+    counts = ingested(spark, tables).groupBy("post_date", "client").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    days = counts.groupBy("post_date").agg(F.sum("n").alias("day_n")).orderBy("post_date").collect()  # a row for each date
+    if not days:
+        return counts.select("post_date", "client", "n", F.lit(0.0).alias("share"), F.lit(0.0).alias("change"))
+    dates = F.array(*[F.struct(F.lit(d["post_date"]).alias("post_date"), F.lit(d["day_n"]).alias("day_n")) for d in days])
+    daily = (
+        counts.select("client").distinct().select("client", F.inline(dates))
+        .join(counts, ["post_date", "client"], "left")
+        .select("post_date", "client", F.coalesce("n", F.lit(0)).alias("n"), share(F.coalesce("n", F.lit(0)), "day_n").alias("share"))
+    )
+    by_day = Window.partitionBy("client").orderBy("post_date")
+    follows = F.lag("post_date").over(by_day) == F.date_sub("post_date", 1)
+    return daily.withColumn("change", F.when(follows, F.col("share") - F.lag("share").over(by_day)))

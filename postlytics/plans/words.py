@@ -271,7 +271,7 @@ def build_vocabulary(spark: SparkSession, tables: str, min_df: int = 1) -> DataF
 
 def label_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     """Vocabulary words the polarity lexicon lists: ``(term, polarity, n)``."""
-    vocab = build_vocabulary(spark, tables)
+    vocab = term_counts(spark, tables)
     lexicon = bounded_broadcast(read_lexicon(spark, tables))
     return vocab.join(lexicon, "term").select("term", "polarity", "n")
 

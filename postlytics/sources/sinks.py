@@ -35,6 +35,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def overwrite_partition(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Replace the partition ``column=value`` of ``path`` by ``df``, also when ``df`` has no rows."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read back a Parquet table written by this package."""
     reader = spark.read.schema(schema) if schema is not None else spark.read

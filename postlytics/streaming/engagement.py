@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.functions.columns import epoch_seconds
+
 ENGAGEMENT_COLUMNS = [
     "message_id",
     "forward_count",
@@ -26,8 +28,7 @@ ENGAGEMENT_COLUMNS = [
 
 def seconds(ts: Column | str) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a timestamp_ntz (an ordering key)."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    return epoch_seconds(ts)
 
 
 def latest_line_key() -> Column:

@@ -35,6 +35,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.functions import columns as C
 from postlytics.operators import sentiment as S
 from postlytics.operators.common import ranked_top_per_group
 from postlytics.operators.parse import number_lines, parse_lines
@@ -254,7 +255,7 @@ def _window_job(spark: SparkSession, source: str, tables: str, out: str, job: st
 
 
 def _window_start() -> Column:
-    return F.date_trunc("hour", "posted_at").cast("timestamp_ntz").alias("window_start")
+    return C.hour_start("posted_at").alias("window_start")
 
 
 def run_hourly_topic_windows(
