@@ -149,7 +149,7 @@ def fit_windows(rows: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple
     good = size > 1e-4 * size.max()
     root = (axes[:, good] / np.sqrt(size[good])).astype(np.float32)
     x = np.column_stack([np.concatenate([kernel(rows[i : i + 4096]) for i in range(0, len(rows), 4096)]) @ root, np.ones(len(rows), np.float32)])
-    x, count = x.astype(np.float64), np.r_[toxic, clean].astype(np.float64)
+    x = x.astype(np.float64)
     solution = np.zeros(x.shape[1])
     ridge = np.r_[np.full(x.shape[1] - 1, 1.0), 1e-6]
     for _ in range(20):  # Newton steps: least squares over the rows inside the margin
