@@ -104,14 +104,6 @@ def latest_posts(valid: DataFrame) -> DataFrame:
     )
 
 
-def first_crawls(valid: DataFrame) -> DataFrame:
-    """One row per message id: the earliest crawl hour, then the smallest counter sum, then the smallest line."""
-    w = Window.partitionBy("message_id").orderBy(
-        F.col("crawled_at").asc_nulls_last(), F.col("counter_sum").asc(), F.col("value")
-    )
-    return valid.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
-
-
 def _exact_sum():
     """Counter sum without overflow (valid counters are non-negative 64-bit values)."""
     return (

@@ -21,7 +21,6 @@ from postlytics.operators.parse import parse_lines
 from postlytics.plans.lines import parsed_lines_cte
 from postlytics.operators.validate import (
     POST_COLUMNS,
-    first_crawls,
     latest_posts,
     rejected_lines,
     rejected_of,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from postlytics.operators import features as FT
 from postlytics.operators import models as M
-from postlytics.operators import text
 from postlytics.operators.parse import parse_lines
 from postlytics.plans import ingest, lines, sentiment, words
 
