@@ -13,9 +13,10 @@ Scoring is one routine for both: for every target (class) ``t``
 
 where ``w`` lists only buckets the model stores. Naive Bayes uses
 ``bias = prior``, ``base = theta of an unseen bucket`` and ``w = theta - base``;
-the SVM has ``bias = base = 0``. Feature rows are expanded once per target
-(the target list is a model parameter, bounded by the class count), joined to
-the size-checked broadcast weights and summed per post, in the stage that
+the SVM has ``bias = base = 0``. For scoring, the weights of all targets stand
+in one row for each bucket, so that table never has more rows than there are
+buckets and is always broadcast. A feature row is read once for all targets
+(their number is a model parameter) and summed per post, in the stage that
 already holds the post.
 """
 
@@ -31,9 +32,6 @@ from postlytics.operators.common import bounded_broadcast
 from postlytics.operators.features import NUM_FEATURES
 from postlytics.session import shared_dir
 
-# Largest weight table we broadcast (rows); one row per target and bucket at most.
-WEIGHTS_BROADCAST_ROWS = 4 * NUM_FEATURES
-
 
 @dataclass(frozen=True)
 class TargetParams:
@@ -44,32 +42,34 @@ class TargetParams:
     base: float
 
 
+def bucket_weights(weights: DataFrame, targets: list[int]) -> DataFrame:
+    """``(feature, w)`` with the weights of all ``targets``, in that order, as one array for each bucket."""
+    columns = [F.coalesce(F.sum(F.when(F.col("target") == t, F.col("w"))), F.lit(0.0)) for t in targets]
+    return weights.groupBy("feature").agg(F.array(*columns).alias("w"))
+
+
 def linear_scores(
     rows: DataFrame, keys: list[str], weights: DataFrame, params: list[TargetParams]
 ) -> DataFrame:
     """``keys + (target, score)`` for every post in ``rows`` and every target in ``params``.
 
     ``rows``: ``keys + (feature, value)``, null features marking posts without
-    features. ``weights``: ``(target, feature, w)``.
+    features. ``weights``: ``(target, feature, w)``. Without targets there are no rows.
     """
-    targets = F.array(*[F.lit(p.target).cast("bigint") for p in params])
-    bias = F.create_map(*[x for p in params for x in (F.lit(p.target).cast("bigint"), F.lit(float(p.bias)))])
-    base = F.create_map(*[x for p in params for x in (F.lit(p.target).cast("bigint"), F.lit(float(p.base)))])
-    expanded = rows.select(*keys, "feature", "value", F.explode(targets).alias("target"))
-    w = bounded_broadcast(weights.select("target", "feature", "w"), WEIGHTS_BROADCAST_ROWS)
-    joined = expanded.join(w, ["target", "feature"], "left")
+    if not params:
+        return rows.select(*keys, F.lit(0).cast("bigint").alias("target"), F.lit(0.0).alias("score")).where(F.lit(False))
+    w = bounded_broadcast(bucket_weights(weights, [p.target for p in params]), NUM_FEATURES)
     x = F.coalesce(F.col("value"), F.lit(0.0))
-    summed = joined.groupBy(*keys, "target").agg(
-        F.sum(x * F.coalesce(F.col("w"), F.lit(0.0))).alias("dot"),
-        F.sum(x).alias("mass"),
-    )
-    return summed.select(
-        *keys,
-        "target",
-        (F.element_at(bias, F.col("target")) + F.element_at(base, F.col("target")) * F.col("mass") + F.col("dot")).alias(
-            "score"
-        ),
-    )
+    dots = [F.sum(x * F.coalesce(F.get("w", F.lit(i)), F.lit(0.0))).alias(f"_dot{i}") for i in range(len(params))]
+    summed = rows.select(*keys, "feature", "value").join(w, "feature", "left").groupBy(*keys).agg(F.sum(x).alias("_mass"), *dots)
+    scores = [
+        F.struct(
+            F.lit(p.target).cast("bigint").alias("target"),
+            (F.lit(float(p.bias)) + F.lit(float(p.base)) * F.col("_mass") + F.col(f"_dot{i}")).alias("score"),
+        )
+        for i, p in enumerate(params)
+    ]
+    return summed.select(*keys, F.inline(F.array(*scores)))
 
 
 def argmax_target(scores: DataFrame, keys: list[str]) -> DataFrame:
@@ -94,16 +94,18 @@ def fit_naive_bayes(
 
     ``train_rows``: ``by + (label, feature, value)`` of training posts (null
     features ignored). ``train_posts``: one row per training post and model
-    with its ``label`` (posts without features count in the priors). ``by``
-    names extra model keys, so many models (for example one per target
-    topic) fit in the same two aggregates.
+    with its ``label`` (posts without features count in the priors); with a
+    column ``n`` a row stands for that many posts, and ``n = 0`` names a label
+    that takes part without any. ``by`` names extra model keys, so many models
+    (for example one per target topic) fit in the same two aggregates.
 
     prior[c] = ln((n[c] + l) / (N + C l)); theta[c, j] = ln((S[c, j] + l) / (T[c] + V l)),
-    C = labels present. Rows with ``feature = -1`` hold theta of unseen buckets.
+    C = labels in ``train_posts``. Rows with ``feature = -1`` hold theta of unseen buckets.
     """
     by = list(by or [])
     lam = float(smoothing)
-    counts = train_posts.groupBy(*by, "label").agg(F.count(F.lit(1)).alias("n_c"))
+    n = F.col("n") if "n" in train_posts.columns else F.lit(1)
+    counts = train_posts.groupBy(*by, "label").agg(F.sum(n).alias("n_c"))
     sums = (
         train_rows.where(F.col("feature").isNotNull())
         .groupBy(*by, "label", "feature")
@@ -218,44 +220,34 @@ def fit_linear_svm(
         eta = step / sqrt(t)
         w <- (1 - eta reg) w + (eta / N) * sum of y x over rows with y (w . x) < 1
 
-    with the full training set as the batch. All targets train in the same
-    pass. Per step: the margins are a window sum per post (no shuffle), the
-    gradient an aggregate by (target, feature) with map-side partial sums, and
-    the new weights are checkpointed so the lineage stays one step long.
+    with the full training set as the batch. All targets train in the same pass
+    over the feature rows, each with a column of its own. Per step: the margins are
+    window sums per post (no shuffle), and one aggregate by bucket, with map-side
+    partial sums, gives the new weights: at most one row for each bucket, so they
+    are always broadcast. They are checkpointed, so the lineage stays one step long.
     """
     shared_dir(spark)
     rows = train_rows.where(F.col("feature").isNotNull()).select(*keys, "class_id", "feature", "value")
     rows = rows.checkpoint(eager=True)
-    target_array = F.array(*[F.lit(int(t)).cast("bigint") for t in targets])
-    expanded = rows.select(*keys, "class_id", "feature", "value", F.explode(target_array).alias("target"))
-    y = F.when(F.col("class_id") == F.col("target"), F.lit(1.0)).otherwise(F.lit(-1.0))
-    expanded = expanded.withColumn("y", y)
-    weights = spark.createDataFrame([], "target bigint, feature bigint, w double")
-    per_post = Window.partitionBy(*keys, "target")
-    # Non-zero weights only ever exist for buckets seen in training, so this
-    # count bounds the weight table of every step (one job, not one per step).
-    n_weights = rows.select("feature").distinct().count() * len(targets)
-    small = n_weights <= WEIGHTS_BROADCAST_ROWS
+    per_post = Window.partitionBy(*keys)
+    y = [F.when(F.col("class_id") == int(t), F.lit(1.0)).otherwise(F.lit(-1.0)) for t in targets]
+    names = [f"w{i}" for i in range(len(targets))]
+    weights = rows.select("feature").distinct().select("feature", *[F.lit(0.0).alias(w) for w in names])
     for t in range(1, iterations + 1):
         eta = step / math.sqrt(t)
-        w = F.broadcast(weights) if small else weights
-        scored = expanded.join(w, ["target", "feature"], "left").withColumn(
-            "margin", F.sum(F.col("value") * F.coalesce(F.col("w"), F.lit(0.0))).over(per_post)
-        )
-        grad = (
-            scored.where(F.col("y") * F.col("margin") < 1.0)
-            .groupBy("target", "feature")
-            .agg(F.sum(F.col("y") * F.col("value")).alias("g"))
-        )
-        shrunk = weights.select("target", "feature", (F.col("w") * (1.0 - eta * reg)).alias("part"))
-        pushed = grad.select("target", "feature", (F.col("g") * (eta / n_train)).alias("part"))
-        weights = (
-            shrunk.unionByName(pushed)
-            .groupBy("target", "feature")
-            .agg(F.sum("part").alias("w"))
-            .checkpoint(eager=True)
-        )
-    return weights.where(F.col("w") != 0.0).select("target", "feature", F.col("w").alias("weight"))
+        margins = [F.sum(F.col("value") * F.col(w)).over(per_post).alias(f"m_{w}") for w in names]
+        scored = rows.join(F.broadcast(weights), "feature").select("class_id", "feature", "value", *names, *margins)
+        # Every row of a bucket carries the same old weight, so any of them will do.
+        updated = [
+            (
+                F.max(w) * (1.0 - eta * reg)
+                + F.sum(F.when(y_t * F.col(f"m_{w}") < 1.0, y_t * F.col("value")).otherwise(0.0)) * (eta / n_train)
+            ).alias(w)
+            for w, y_t in zip(names, y)
+        ]
+        weights = scored.groupBy("feature").agg(*updated).checkpoint(eager=True)
+    listed = [F.struct(F.lit(int(t)).cast("bigint").alias("target"), F.col(w).alias("weight")) for t, w in zip(targets, names)]
+    return weights.select("feature", F.inline(F.array(*listed))).where("weight <> 0").select("target", "feature", "weight")
 
 
 def svm_margins(weights: DataFrame, rows: DataFrame, keys: list[str], targets: list[int]) -> DataFrame:

@@ -185,24 +185,20 @@ def exact_median(df: DataFrame, column: str) -> float | None:
     return picked["m"]
 
 
-def keyword_idf_with_default(idf: DataFrame) -> tuple[DataFrame, float | None]:
-    """The per-term idf table and the median of its values (the weight of unlisted terms)."""
-    return idf, exact_median(idf, "idf")
-
-
 def extract_keywords(
-    rows: DataFrame, idf: DataFrame, keys: list[str], top_k: int = 10, keep_empty: bool = False
+    rows: DataFrame, idf: DataFrame, keys: list[str], top_k: int = 10, keep_empty: bool = False, default: float | None = None
 ) -> DataFrame:
     """Up to ``top_k`` keywords per post: ``keys + (rank, term, weight)``.
 
     ``rows`` are keyword candidates (stop words and short tokens already
     nulled). weight = count in post / candidates in post * idf; a term missing
-    from ``idf`` gets its median. Order: weight rounded to 9 places descending,
+    from ``idf`` gets ``default``, or else its median. Order: weight rounded to 9 places descending,
     then term. Posts without candidates give no rows, unless ``keep_empty``:
     then each post also keeps one row with a null term, so that later per-post
     steps still see it (consumers drop null terms).
     """
-    idf, median = keyword_idf_with_default(idf)
+    if default is None:
+        default = exact_median(idf, "idf")
     lookup = bounded_broadcast(idf.select("term", "idf"))
     counted = rows.groupBy(*keys, "term").agg(F.count("term").alias("k"))
     if not keep_empty:
@@ -217,7 +213,7 @@ def extract_keywords(
                 F.col("term").isNotNull(),
                 F.col("k").cast("double")
                 / F.col("n_candidates")
-                * F.coalesce(F.col("idf"), F.lit(median).cast("double")),
+                * F.coalesce(F.col("idf"), F.lit(default).cast("double")),
             ),
         )
     )

@@ -337,7 +337,7 @@ ln_idf AS (
   FROM ln_tf JOIN ln_train USING (post_id) GROUP BY feature
 ),
 ln_x AS (SELECT post_id, feature, tf * coalesce(i.idf, 0.0) AS value FROM ln_tf LEFT JOIN ln_idf i USING (feature)),
-ln_counts AS (SELECT class_id AS c, count(*) AS n_c FROM ln_train GROUP BY ALL),
+ln_counts AS (SELECT t.class_id AS c, count(l.post_id) AS n_c FROM topic_classes t LEFT JOIN ln_train l USING (class_id) GROUP BY ALL),
 ln_sums AS (
   SELECT class_id AS c, feature, sum(value) AS s FROM ln_x JOIN ln_train USING (post_id) GROUP BY ALL HAVING sum(value) > 0
 ),
@@ -369,6 +369,34 @@ c AS (SELECT predicted_topic AS topic, count(*) AS n FROM ln_labels GROUP BY ALL
 SELECT CAST(row_number() OVER (ORDER BY n DESC, topic) - 1 AS INTEGER) AS rank, topic, n, n / sum(n) OVER () AS share FROM c"""
 )
 
+NB_MULTICLASS_ACCURACY_SQL = (
+    _FEATURES
+    + """,
+tr AS (SELECT post_id, class_id FROM labelled WHERE NOT is_test),
+te AS (SELECT post_id, class_id FROM labelled WHERE is_test),
+tr_idf AS (
+  SELECT feature, ln(((SELECT count(*) FROM tr) + 1.0) / (count(*) + 1.0)) AS idf FROM ktf JOIN tr USING (post_id) GROUP BY feature
+),
+tr_x AS (SELECT post_id, feature, tf * idf AS value FROM ktf JOIN tr_idf USING (feature)),
+sums AS (SELECT class_id AS c, feature, sum(value) AS s FROM tr_x JOIN tr USING (post_id) GROUP BY ALL),
+classes AS (
+  SELECT t.class_id AS c, ln((count(tr.post_id) + 1.0) / ((SELECT count(*) FROM tr) + (SELECT count(*) FROM topic_classes))) AS prior,
+         coalesce((SELECT sum(s) FROM sums x WHERE x.c = t.class_id), 0) + 1048576.0 AS denom
+  FROM topic_classes t LEFT JOIN tr ON tr.class_id = t.class_id GROUP BY t.class_id
+),
+scores AS (
+  SELECT te.post_id, te.class_id, k.c, k.prior + coalesce(sum(x.value * ln((coalesce(m.s, 0) + 1.0) / k.denom)), 0) AS score
+  FROM te JOIN classes k ON true LEFT JOIN tr_x x ON x.post_id = te.post_id
+  LEFT JOIN sums m ON m.c = k.c AND m.feature = x.feature GROUP BY te.post_id, te.class_id, k.c, k.prior
+),
+best AS (SELECT class_id, c FROM scores QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY score DESC, c) = 1),
+pairs AS (SELECT class_id, c, count(*) AS n FROM best GROUP BY ALL)
+SELECT t.topic, p.topic AS predicted_topic, n, CAST(sum(n) OVER () AS BIGINT) AS n_test,
+       CAST(coalesce(sum(n) FILTER (WHERE pairs.class_id = c) OVER (), 0) AS BIGINT) AS n_correct,
+       coalesce(sum(n) FILTER (WHERE pairs.class_id = c) OVER (), 0) / sum(n) OVER () AS accuracy
+FROM pairs JOIN topic_classes t ON t.class_id = pairs.class_id JOIN topic_classes p ON p.class_id = c"""
+)
+
 # ---------------------------------------------------------------- corpus
 
 
@@ -496,30 +524,35 @@ def train_test_split(spark: SparkSession, tables: str, seed: int = 0) -> DataFra
 # ---------------------------------------------------------------- Naive Bayes
 
 
-def _nb_binary(x: DataFrame, targets: list[int]) -> tuple[DataFrame, DataFrame]:
+def _nb_binary(x: DataFrame, targets: list[int], folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Fit one binary keyword Naive Bayes per target and predict the test posts.
 
-    Returns the model table ``(target, label, feature, theta, prior)`` and the
-    predictions ``KEYS + (target, label, prediction)``.
+    Returns the model table ``(target, label, feature, theta, prior)``, written to
+    ``folder`` (default: a fresh one) and read back, and the predictions
+    ``KEYS + (target, label, prediction)``. The feature rows are summed once per
+    class; the sums of "this class" and "the others" come from those.
     """
     labelled = x.where(F.col("class_id").isNotNull())
+    train = labelled.where(~F.col("is_test"))
     target_array = F.array(*[F.lit(int(t)).cast("bigint") for t in targets])
     label = (F.col("class_id") == F.col("target")).cast("double")
-    train = labelled.where(~F.col("is_test")).withColumn("target", F.explode(target_array)).withColumn("label", label)
-    train_posts = (
-        labelled.where(~F.col("is_test"))
-        .groupBy(*KEYS)
-        .agg(F.lit(1).alias("_one"))
-        .withColumn("target", F.explode(target_array))
-        .withColumn("label", label)
-    )
-    model = M.fit_naive_bayes(
-        train.select("target", "label", "feature", "value"), train_posts.select("target", "label"), by=["target"]
+
+    def per_target(by_class: DataFrame) -> DataFrame:
+        return by_class.withColumn("target", F.explode(target_array)).withColumn("label", label)
+
+    sums = train.where(F.col("feature").isNotNull()).groupBy("class_id", "feature").agg(F.sum("value").alias("value"))
+    counts = train.groupBy(*KEYS).agg(F.lit(1).alias("_one")).groupBy("class_id").agg(F.count(F.lit(1)).alias("n"))
+    fitted = M.fit_naive_bayes(
+        per_target(sums).select("target", "label", "feature", "value"),
+        per_target(counts).select("target", "label", "n"),
+        by=["target"],
     )
+    folder = folder or new_run_dir(x.sparkSession, "naive-bayes")
+    sinks.write_table(fitted, folder)
+    model = sinks.read_table(x.sparkSession, folder, fitted.schema)
     test = labelled.where(F.col("is_test"))
     predicted = M.predict_naive_bayes(model, test.select(*KEYS, "feature", "value"), KEYS, by=["target"])
-    predicted = predicted.withColumn("label", label)
-    return model, predicted
+    return model, predicted.withColumn("label", label)
 
 
 def _split_counts(x: DataFrame) -> DataFrame:
@@ -564,11 +597,10 @@ def nb_keyword_topic_accuracy(
     tf = per_post_features(FT.hashed_tf(terms, LINE_FEATURE_KEYS))
     n_docs = tf.select(*KEYS).distinct().count()
     x = FT.tfidf(tf, FT.fit_idf(tf, n_docs), FT.unseen_bucket_idf(n_docs))
-    model, predicted = _nb_binary(x, [target])
     folder = out or new_run_dir(spark, "nb_keyword_topic_accuracy")
+    _, predicted = _nb_binary(x, [target], os.path.join(folder, "model"))
     keywords = terms.where(F.col("term").isNotNull())
     per_term = keywords.groupBy("term").agg(F.sum("n_copies").alias("n"))
-    sinks.write_table(model, os.path.join(folder, "model"))
     sinks.write_table(
         per_term.agg(F.count(F.lit(1)).alias("n_terms"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_keywords")),
         os.path.join(folder, "vocabulary_size"),
@@ -717,22 +749,81 @@ def multiclass_confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- labelling new posts
 
 
-def topic_model(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, float]:
-    """Twelve-class keyword Naive Bayes on every labelled post: (model, IDF, unseen-bucket idf).
+def topic_model(tf: DataFrame, topics: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keyword Naive Bayes over all classes of ``topics``, also those without a post: (model, IDF).
 
-    Unseen buckets weigh 0 when new posts are scored with the returned IDF.
+    ``tf`` holds the hashed keyword counts of the labelled training posts. Buckets
+    that they lack weigh 0 when other posts are scored with the IDF.
     """
-    lines = labelled_lines(spark, tables).where(F.col("class_id").isNotNull())
-    tf = term_frequencies(spark, tables, "keywords", lines)
-    n_docs = tf.select(*KEYS).distinct().count()
+    posts = tf.select("post_id", "class_id").distinct()
+    n_docs = posts.count()
     idf = FT.fit_idf(tf, n_docs)
-    x = FT.tfidf(tf, idf, 0.0)
-    train_posts = x.groupBy(*KEYS).agg(F.lit(1).alias("_one")).withColumn("label", F.col("class_id").cast("double"))
+    label = F.col("class_id").cast("double").alias("label")
+    every_class = topics.select(label, F.lit(0).alias("n"))
     model = M.fit_naive_bayes(
-        x.withColumn("label", F.col("class_id").cast("double")).select("label", "feature", "value"),
-        train_posts.select("label"),
+        FT.tfidf(tf, idf, 0.0).select(label, "feature", "value"),
+        posts.select(label, F.lit(1).alias("n")).unionByName(every_class),
     )
-    return model, idf, 0.0
+    return model, idf
+
+
+def write_topic_model(spark: SparkSession, tf: DataFrame, topics: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`topic_model`, computed once into the tables ``model`` and ``idf`` under ``folder`` and read back."""
+    found = []
+    for name, table in zip(("model", "idf"), topic_model(tf, topics)):
+        sinks.write_table(table, os.path.join(folder, name))
+        found.append(sinks.read_table(spark, os.path.join(folder, name), table.schema))
+    return found[0], found[1]
+
+
+def nb_multiclass_accuracy(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out check of the model that labels new posts: its confusion matrix and accuracy.
+
+    The model and its IDF are fitted on the training side of the split only. Returns
+    ``topic, predicted_topic, n`` for each pair among the test posts, with the totals
+    ``n_test, n_correct, accuracy`` in every row.
+    """
+    topics = read_topics(spark, tables)
+    tf = term_frequencies(spark, tables, "keywords", labelled_lines(spark, tables).where(F.col("class_id").isNotNull()))
+    folder = new_run_dir(spark, "nb-multiclass")
+    model, idf = write_topic_model(spark, tf.where(~F.col("is_test")), topics, folder)
+    test = FT.tfidf(tf.where("is_test"), idf, 0.0)
+    pairs = M.predict_naive_bayes(model, test, KEYS).groupBy("class_id", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    names = bounded_broadcast(topics)
+    everything = Window.partitionBy()  # one row for each pair of classes
+    return (
+        pairs.join(names, "class_id")
+        .join(names.select(F.col("class_id").cast("double").alias("prediction"), F.col("topic").alias("predicted_topic")), "prediction")
+        .withColumn("n_test", F.sum("n").over(everything))
+        .withColumn("n_correct", F.sum(F.when(F.col("class_id") == F.col("prediction"), F.col("n")).otherwise(0)).over(everything))
+        .select("topic", "predicted_topic", "n", "n_test", "n_correct", share("n_correct", "n_test").alias("accuracy"))
+    )
+
+
+def label_new_posts_svm(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Label every new post with the topic whose linear SVM gives the largest margin.
+
+    One SVM for each topic is trained on all labelled posts. Writes the ``weights`` and
+    the ``predictions`` as tables under ``out`` (default: a fresh folder) and returns the
+    predictions: ``post_id, message_id, predicted_class_id, predicted_topic, margin``.
+    """
+    folder = out or new_run_dir(spark, "label_new_posts_svm")
+    x, idf = corpus_features(spark, tables, "words")
+    train = x.where(F.col("class_id").isNotNull())
+    targets = _class_ids(spark, tables)
+    fitted = M.fit_linear_svm(spark, train, KEYS, targets, max(train.select("post_id").distinct().count(), 1))
+    weights_path, labels_path = os.path.join(folder, "weights"), os.path.join(folder, "predictions")
+    sinks.write_table(fitted.withColumnRenamed("target", "class_id"), weights_path)
+    weights = spark.read.parquet(weights_path).withColumnRenamed("class_id", "target")
+    fresh = W.distinct_lines(spark, tables, "fresh_lines")
+    tf = FT.hashed_tf(word_terms(spark, tables, fresh, W.LINE_KEYS), W.LINE_KEYS)
+    # A bucket that the corpus lacks has no weight either.
+    margins = M.svm_margins(weights, FT.tfidf(tf, idf, 0.0), W.LINE_KEYS, targets).withColumnRenamed("margin", "score")
+    best = M.argmax_target(margins, W.LINE_KEYS).withColumnsRenamed({"prediction": "predicted_class_id", "best_score": "margin"})
+    labelled = _with_topic_name(spark, tables, best, "predicted_class_id").withColumnRenamed("topic", "predicted_topic")
+    labelled = expand_copies(labelled).select("post_id", "message_id", "predicted_class_id", "predicted_topic", "margin")
+    sinks.write_table(labelled, labels_path)
+    return sinks.read_table(spark, labels_path, labelled.schema)
 
 
 def score_new_posts(
@@ -757,11 +848,9 @@ def label_new_posts(spark: SparkSession, tables: str, out: str | None = None) ->
     (default: a fresh folder under the shared folder).
     """
     folder = out or new_run_dir(spark, "label_new_posts")
-    model, idf, _ = topic_model(spark, tables)
-    sinks.write_table(model, os.path.join(folder, "model"))
-    sinks.write_table(idf, os.path.join(folder, "idf"))
-    model = spark.read.parquet(os.path.join(folder, "model"))
-    idf = spark.read.parquet(os.path.join(folder, "idf"))
+    lines = labelled_lines(spark, tables).where(F.col("class_id").isNotNull())
+    tf = term_frequencies(spark, tables, "keywords", lines)
+    model, idf = write_topic_model(spark, tf, read_topics(spark, tables), folder)
     fresh = W.distinct_lines(spark, tables, "fresh_lines")
     per_line = score_new_posts(spark, tables, fresh, model, idf, W.LINE_KEYS)
     labelled = expand_copies(per_line).select("post_id", "message_id", "predicted_class_id", "predicted_topic")

@@ -31,7 +31,7 @@ from postlytics.operators.validate import (
 from postlytics.session import new_run_dir, shared_dir
 from postlytics.sources import sinks
 from postlytics.sources.tables import read_post_lines, read_topics
-from postlytics.streaming.engagement import engagement_state, seconds
+from postlytics.streaming.engagement import apply_crawl_hours, hourly_engagement, read_engagement, seconds
 
 
 # ---------------------------------------------------------------- DuckDB statements
@@ -273,25 +273,20 @@ def reprocess_post_date(
     return read_posts_table(spark, posts_path)
 
 
-def upsert_latest_engagement(spark: SparkSession, tables: str) -> DataFrame:
-    """Per-post engagement state after merging every crawl hour in order.
+def upsert_latest_engagement(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Merge the crawl hours, oldest first, into a stored table with each post's latest counters.
 
-    The stream form (``postlytics.streaming``) applies one crawl hour per
-    batch; merging is associative and idempotent, so the state after all
-    batches equals this single grouped pass over all valid lines.
+    ``out`` is the table's folder, by default a fresh one; with a folder that has a table,
+    only crawl hours after its last one are applied. The lines are reduced to one row for each
+    post and crawl hour once, stored by crawl date, and merged date by date.
     """
-    return engagement_state(valid_post_lines(spark, tables))
-
-
-__all__ = [
-    "crawl_latency_profile",
-    "ingest_posts",
-    "posts",
-    "quarantine_rejected_lines",
-    "recrawl_engagement_growth",
-    "rejected_lines_summary",
-    "reprocess_post_date",
-    "upsert_latest_engagement",
-    "valid_post_lines",
-    "rejected_lines",
-]
+    folder = out or new_run_dir(spark, "engagement")
+    hourly = hourly_engagement(valid_post_lines(spark, tables)).withColumn("crawl_date", F.to_date("last_crawled_at"))
+    staged = new_run_dir(spark, "engagement-by-date")
+    sinks.write_table(hourly, staged, partition_by=["crawl_date"])
+    hourly = sinks.read_table(spark, staged, hourly.schema)
+    dates = hourly.select("crawl_date").distinct().orderBy(F.col("crawl_date").asc_nulls_first()).collect()
+    for row in dates:
+        same_date = F.col("crawl_date").eqNullSafe(F.lit(row["crawl_date"]).cast("date"))
+        apply_crawl_hours(spark, folder, hourly.where(same_date).drop("crawl_date"))
+    return read_engagement(spark, folder)

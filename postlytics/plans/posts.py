@@ -87,6 +87,50 @@ CLIENT_USAGE_SQL = (
 SELECT topic, client, n, n / sum(n) OVER (PARTITION BY topic) AS share FROM c"""
 )
 
+USER_TOPIC_AFFINITY_SQL = (
+    _POSTS
+    + """, c AS (SELECT user_id, topic, count(*) AS n FROM posts GROUP BY ALL),
+s AS (
+  SELECT user_id, topic, n, CAST(sum(n) OVER (PARTITION BY user_id) AS BIGINT) AS n_posts,
+         sum(n) OVER (PARTITION BY topic) / sum(n) OVER () AS topic_share
+  FROM c)
+SELECT user_id, topic, n, n_posts, n / n_posts AS share, topic_share, n / n_posts / topic_share AS lift FROM s"""
+)
+
+CLIENT_SHARE_TREND_SQL = (
+    _POSTS
+    + """, days AS (SELECT post_date, count(*) AS posts FROM posts GROUP BY ALL),
+c AS (SELECT post_date, client, count(*) AS n FROM posts GROUP BY ALL),
+grid AS (
+  SELECT d.post_date, k.client, coalesce(c.n, 0) AS n, coalesce(c.n, 0) / d.posts AS share
+  FROM days d CROSS JOIN (SELECT DISTINCT client FROM posts) k
+  LEFT JOIN c ON c.post_date = d.post_date AND c.client = k.client)
+SELECT g.post_date, g.client, g.n, g.share, g.share - b.share AS change
+FROM grid g LEFT JOIN grid b ON b.client = g.client AND b.post_date = g.post_date - 1"""
+)
+
+_MARKED = """, marked AS (SELECT *, unnest(list_distinct(regexp_extract_all(content, '{pattern}', 1))) AS mark FROM posts)"""
+
+HASHTAG_REPORT_SQL = (
+    _POSTS
+    + _MARKED.replace("{pattern}", "#([^#]+)#")
+    + """, t AS (SELECT mark, topic, count(*) AS n FROM marked GROUP BY ALL),
+main AS (SELECT mark, topic FROM t QUALIFY row_number() OVER (PARTITION BY mark ORDER BY n DESC, topic) = 1)
+SELECT mark AS hashtag, count(*) AS n_posts, count(DISTINCT user_id) AS n_users, CAST(sum(score) AS BIGINT) AS total_score,
+       any_value(main.topic) AS main_topic
+FROM marked JOIN main USING (mark) GROUP BY mark"""
+)
+
+REPOST_SOURCES_SQL = (
+    _POSTS
+    + _MARKED.replace(
+        "{pattern}", r"//@([^:/@\s\x0B\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+):"
+    )
+    + """
+SELECT mark AS name, count(*) AS n_posts, count(DISTINCT user_id) AS n_users, CAST(sum(score) AS BIGINT) AS total_score
+FROM marked GROUP BY mark"""
+)
+
 
 def _with_score(df: DataFrame) -> DataFrame:
     return df.withColumn("score", C.counter_sum("forward_count", "comment_count", "favorite_count"))
@@ -211,18 +255,6 @@ def client_usage_by_topic(spark: SparkSession, tables: str) -> DataFrame:
     return counts.select("topic", "client", "n", share(F.col("n"), total).alias("share"))
 
 
-__all__ = [
-    "bounded_broadcast",
-    "client_usage_by_topic",
-    "daily_topic_trend",
-    "top_posts_per_topic",
-    "top_users_by_posts",
-    "topic_engagement_summary",
-    "topic_hour_matrix",
-    "user_activity_summary",
-]
-
-
 def user_topic_affinity(spark: SparkSession, tables: str) -> DataFrame:
     """Share of each account's posts on each of its topics, against the topic's share of all posts.
 
@@ -263,3 +295,41 @@ def client_share_trend(spark: SparkSession, tables: str) -> DataFrame:
     by_day = Window.partitionBy("client").orderBy("post_date")
     follows = F.lag("post_date").over(by_day) == F.date_sub("post_date", 1)
     return daily.withColumn("change", F.when(follows, F.col("share") - F.lag("share").over(by_day)))
+
+
+def _marks(spark: SparkSession, tables: str, pattern: str, name: str) -> DataFrame:
+    """``name, user_id, topic, n, score``: posts whose text holds a mark, each mark once for each post."""
+    found = F.array_distinct(F.regexp_extract_all("content", F.lit(pattern), 1))
+    posts = _with_score(ingested(spark, tables)).select("user_id", "topic", "score", F.explode(found).alias(name))
+    return posts.groupBy(name, "user_id", "topic").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("score"))
+
+
+def _mark_totals(marks: DataFrame, name: str) -> DataFrame:
+    """Posts, distinct users and engagement of each mark; a hot mark's users are combined before it is."""
+    per_user = marks.groupBy(name, "user_id").agg(F.sum("n").alias("n"), F.sum("score").alias("score"))
+    return per_user.groupBy(name).agg(
+        F.sum("n").alias("n_posts"), F.count("user_id").alias("n_users"), F.sum("score").alias("total_score")
+    )
+
+
+def hashtag_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Posts, users and engagement of each ``#hashtag#``, and the topic most of its posts are on.
+
+    Returns ``hashtag, n_posts, n_users, total_score, main_topic``. Text is read from left to
+    right and a ``#`` belongs to one hashtag at most.
+    """
+    shared_dir(spark)
+    marks = _marks(spark, tables, "#([^#]+)#", "hashtag").checkpoint()
+    per_topic = marks.groupBy("hashtag", "topic").agg(F.sum("n").alias("n"))
+    main = per_topic.groupBy("hashtag").agg(F.min(F.struct(-F.col("n"), "topic")).alias("main"))
+    return _mark_totals(marks, "hashtag").join(main, "hashtag").select(
+        "hashtag", "n_posts", "n_users", "total_score", F.col("main.topic").alias("main_topic")
+    )
+
+
+def repost_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """Whose posts are passed on: posts, users and engagement for each name in a ``//@name:`` mark.
+
+    Returns ``name, n_posts, n_users, total_score``. Every name of a repost chain counts.
+    """
+    return _mark_totals(_marks(spark, tables, r"//@([^:/@\p{IsWhite_Space}]+):", "name"), "name")

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.operators import text
-from postlytics.operators.common import bounded_broadcast, ranked_top_per_group
+from postlytics.operators.common import bounded_broadcast, ranked_top_per_group, share
 from postlytics.operators.parse import expand_copies, parse_distinct_lines, parse_post_lines
 from postlytics.plans.ingest import CHECKED_LINES_CTE
 from postlytics.plans.lines import parsed_lines_cte
 from postlytics.sources import sinks
-from postlytics.session import new_run_dir
+from postlytics.session import new_run_dir, shared_dir
 from postlytics.sources.tables import (
     read_dictionary,
     read_keyword_idf,
@@ -165,6 +165,39 @@ FROM (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY round(total_weigh
 WHERE rank < 10"""
 )
 
+CORPUS_KEYWORDS_SQL = (
+    _LINE_TEXT
+    + """,
+own_idf AS (SELECT term, ln((SELECT count(*) FROM parsed) / count(DISTINCT post_id)) AS idf FROM cand GROUP BY term),
+weighted AS (
+  SELECT post_id, term, CAST(k AS DOUBLE) / sum(k) OVER (PARTITION BY post_id) * idf AS weight FROM kc JOIN own_idf USING (term)
+)
+SELECT post_id, CAST(rank AS INTEGER) AS rank, term, weight
+FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY round(weight, 9) DESC, term) - 1 AS rank FROM weighted)
+WHERE rank < 10"""
+)
+
+KEYWORD_TREND_SQL = (
+    "WITH "
+    + CHECKED_LINES_CTE
+    + ","
+    + text_ctes("SELECT message_id AS post_id, content FROM latest")
+    + """,
+days AS (SELECT post_date, topic, count(*) AS posts FROM latest GROUP BY ALL),
+having_term AS (SELECT post_date, topic, term, count(*) AS n FROM keywords k JOIN latest l ON l.message_id = k.post_id GROUP BY ALL),
+rises AS (
+  SELECT h.post_date, h.topic, h.term, h.n AS n_posts, h.n / d.posts AS share, coalesce(g.n, 0) / e.posts AS previous_share
+  FROM having_term h JOIN days d USING (post_date, topic)
+  JOIN days e ON e.topic = h.topic AND e.post_date = h.post_date - 1
+  LEFT JOIN having_term g ON g.topic = h.topic AND g.term = h.term AND g.post_date = h.post_date - 1
+)
+SELECT post_date, topic, CAST(rank AS INTEGER) AS rank, term, n_posts, share, previous_share, share - previous_share AS rise
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY post_date, topic ORDER BY round(share - previous_share, 9) DESC, term) - 1 AS rank
+  FROM rises WHERE round(share - previous_share, 9) > 0
+) WHERE rank < 10"""
+)
+
 
 def parsed_posts(spark: SparkSession, tables: str, name: str = "post_lines") -> DataFrame:
     """Every line parsed, with its unique post id (partitioned by message id)."""
@@ -316,3 +349,57 @@ def topic_keyword_profile(spark: SparkSession, tables: str, k: int = 10) -> Data
     )
     order = [F.round("total_weight", 9).desc(), F.col("term").asc()]
     return ranked_top_per_group(totals, ["topic"], k, order).select("topic", "rank", "term", "total_weight", "n_posts")
+
+
+def corpus_keywords(spark: SparkSession, tables: str, top_k: int = 10) -> DataFrame:
+    """Up to ``top_k`` keywords per post with weights fitted on the posts themselves.
+
+    As :func:`extract_keywords` with the table of :func:`build_keyword_idf`, for use where
+    no external weights are at hand. The candidates are checkpointed, so that the weights
+    and the ranking share one segmentation.
+    """
+    shared_dir(spark)
+    lines = read_post_lines(spark, tables)
+    rows = candidate_rows(spark, tables, parse_distinct_lines(lines), LINE_KEYS).select(*LINE_KEYS, "term").checkpoint()
+    n_docs = F.lit(float(lines.count()))
+    idf = text.term_counts(rows, LINE_KEYS, weight="n_copies").select("term", F.log(n_docs / F.col("df")).alias("idf"))
+    keywords = text.extract_keywords(rows, idf, LINE_KEYS, top_k, default=0.0)
+    return expand_copies(keywords).select("post_id", "rank", "term", "weight")
+
+
+def keyword_trend_by_day(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ``k`` keywords of each topic and day whose share of posts rises most against the day before.
+
+    Returns ``post_date, topic, rank, term, n_posts, share, previous_share, rise``. A day
+    whose topic has no posts on the day before has no rows. Posts are counted by day, topic
+    and term once; both days' shares come from those counts.
+    """
+    from postlytics.plans.ingest import posts as ingested
+
+    shared_dir(spark)
+    keys = ["message_id", "topic", "post_date"]
+    rows = candidate_rows(spark, tables, ingested(spark, tables), keys)
+    keywords = text.extract_keywords(rows, read_keyword_idf(spark, tables), keys, 10, keep_empty=True)
+    # Each post has one row of rank 0, also one without keywords.
+    counts = (
+        keywords.groupBy("post_date", "topic", "term")
+        .agg(F.count(F.lit(1)).alias("n_posts"), F.count_if(F.col("rank") == 0).alias("firsts"))
+        .checkpoint()
+    )
+    days = counts.groupBy("post_date", "topic").agg(F.sum("firsts").alias("posts"))
+    shares = (
+        counts.where(F.col("term").isNotNull())
+        .join(bounded_broadcast(days), ["post_date", "topic"])
+        .select("post_date", "topic", "term", "n_posts", share("n_posts", "posts").alias("share"))
+    )
+    next_day = F.date_add("post_date", 1).alias("post_date")
+    before = shares.select(next_day, "topic", "term", F.col("share").alias("previous_share"))
+    rises = (
+        shares.join(bounded_broadcast(days.select(next_day, "topic")), ["post_date", "topic"], "left_semi")
+        .join(before, ["post_date", "topic", "term"], "left")
+        .withColumn("previous_share", F.coalesce("previous_share", F.lit(0.0)))
+        .withColumn("rise", F.col("share") - F.col("previous_share"))
+        .where(F.round("rise", 9) > 0)
+    )
+    top = ranked_top_per_group(rises, ["post_date", "topic"], k, [F.round("rise", 9).desc(), F.col("term").asc()])
+    return top.select("post_date", "topic", "rank", "term", "n_posts", "share", "previous_share", "rise")

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+#: What Spark reports for a folder that is missing or that only empty batches were written to.
+NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -44,8 +46,8 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     """All stored rows with their ``batch_id``; an empty frame when nothing was written yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() not in NOTHING_STORED:
             raise
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
 

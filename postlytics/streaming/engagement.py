@@ -1,29 +1,26 @@
-"""Per-post engagement state: the latest crawl's counters and the crawl history.
-
-The state of a post is a merge of its valid lines. Every part of the merge
-is a min, a max or a set union, so merging is associative, commutative and
-idempotent: applying crawl hours one by one, in any grouping, or applying a
-batch twice gives the same state as one grouped pass over all lines. The
-same aggregate therefore serves the batch job and the streaming job (where
-Spark keeps it in the state store between micro-batches).
+"""Per-post engagement: a stored table with the latest crawl's counters and the crawl history.
+
+Crawl files come hour by hour. Each batch of hours is merged into the table by
+message id, and the last hour applied is recorded with the table's new version,
+so a restart resumes after it and a batch that comes twice changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import os
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.functions.columns import epoch_seconds
+from postlytics.streaming.batchlog import read_batches, write_batch
 
-ENGAGEMENT_COLUMNS = [
-    "message_id",
-    "forward_count",
-    "comment_count",
-    "favorite_count",
-    "first_crawled_at",
-    "last_crawled_at",
-    "n_crawls",
-]
+COUNTERS = ["forward_count", "comment_count", "favorite_count"]
+ENGAGEMENT_SCHEMA = (
+    "message_id string, forward_count bigint, comment_count bigint, favorite_count bigint, "
+    "first_crawled_at timestamp_ntz, last_crawled_at timestamp_ntz, n_crawls int"
+)
 
 
 def seconds(ts: Column | str) -> Column:
@@ -31,46 +28,61 @@ def seconds(ts: Column | str) -> Column:
     return epoch_seconds(ts)
 
 
-def latest_line_key() -> Column:
-    """Smallest for the line a posts table keeps: latest crawl, largest counter sum, smallest line."""
-    return F.struct(
-        (-seconds("crawled_at")).alias("k_crawl"),
-        (-F.col("counter_sum")).alias("k_sum"),
-        F.col("value").alias("k_value"),
-        F.col("forward_count"),
-        F.col("comment_count"),
-        F.col("favorite_count"),
+def hourly_engagement(valid: DataFrame) -> DataFrame:
+    """One row, in the form of the table, for each post and crawl hour of valid lines.
+
+    Of several lines of one hour the one with the largest counter sum counts, then the smallest line.
+    """
+    best = F.min(F.struct(-F.col("counter_sum"), F.col("value"), *COUNTERS)).alias("best")
+    return valid.groupBy("message_id", "crawled_at").agg(best).select(
+        "message_id",
+        *[F.col(f"best.{c}").alias(c) for c in COUNTERS],
+        F.col("crawled_at").alias("first_crawled_at"),
+        F.col("crawled_at").alias("last_crawled_at"),
+        F.col("crawled_at").isNotNull().cast("int").alias("n_crawls"),
     )
 
 
-def engagement_aggregates() -> list[Column]:
-    """Mergeable aggregates of one post's valid lines."""
-    return [
-        F.min(latest_line_key()).alias("_latest"),
-        F.min("crawled_at").alias("first_crawled_at"),
-        F.max("crawled_at").alias("last_crawled_at"),
-        F.collect_set("crawled_at").alias("_crawls"),
-    ]
+def merge_engagement(rows: DataFrame) -> DataFrame:
+    """One row per message id from rows of different crawl hours; the newest crawl's counters stay."""
+    newest = F.max(F.struct("last_crawled_at", *COUNTERS)).alias("newest")
+    merged = rows.groupBy("message_id").agg(
+        newest, F.min("first_crawled_at").alias("first_crawled_at"), F.sum("n_crawls").cast("int").alias("n_crawls")
+    )
+    return merged.select(
+        "message_id", *[f"newest.{c}" for c in COUNTERS], "first_crawled_at", "newest.last_crawled_at", "n_crawls"
+    )
 
 
-def engagement_columns(agg: DataFrame) -> DataFrame:
-    """Final columns from the aggregate state."""
-    return agg.select(
-        "message_id",
-        F.col("_latest.forward_count").alias("forward_count"),
-        F.col("_latest.comment_count").alias("comment_count"),
-        F.col("_latest.favorite_count").alias("favorite_count"),
-        "first_crawled_at",
-        "last_crawled_at",
-        F.size("_crawls").cast("int").alias("n_crawls"),
-    )
+def _last_version(spark: SparkSession, folder: str):
+    """The newest progress row (``batch_id, until, version``), or None before the first batch."""
+    progress = read_batches(spark, os.path.join(folder, "progress"), "until bigint, version string")
+    return progress.orderBy(F.col("batch_id").desc()).first()
+
+
+def read_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table after the last batch applied; without rows before the first."""
+    last = _last_version(spark, folder)
+    if last is None:
+        return spark.createDataFrame([], ENGAGEMENT_SCHEMA)
+    return spark.read.schema(ENGAGEMENT_SCHEMA).parquet(os.path.join(folder, last["version"]))
 
 
-def engagement_state(valid: DataFrame) -> DataFrame:
-    """One row per message id from valid lines (batch form of the merged state).
+def apply_crawl_hours(spark: SparkSession, folder: str, hourly: DataFrame) -> None:
+    """Merge the crawl hours of ``hourly`` that are newer than the last one applied into the table.
 
-    A grouped aggregate with map-side partial aggregation: copies and
-    re-crawls of a post collapse before the shuffle by message id. The crawl
-    hour set per post is bounded by how often a post is re-crawled.
+    ``hourly`` comes from :func:`hourly_engagement` and holds whole crawl hours. The merged
+    table is written as a new version first and recorded then, so a batch that stops half-way
+    leaves the table as it was. Lines without a crawl hour count as the oldest.
     """
-    return engagement_columns(valid.groupBy("message_id").agg(*engagement_aggregates()))
+    last = _last_version(spark, folder)
+    hour = F.coalesce(seconds("last_crawled_at"), F.lit(0))
+    new = hourly if last is None else hourly.where(hour > last["until"])
+    until = new.agg(F.max(hour)).first()[0]
+    if until is None:
+        return
+    version = f"version-{uuid.uuid4().hex[:12]}"
+    merged = merge_engagement(read_engagement(spark, folder).unionByName(new.select(*hourly.columns)))
+    merged.write.parquet(os.path.join(folder, version))
+    done = spark.createDataFrame([(until, version)], "until bigint, version string")
+    write_batch(done, os.path.join(folder, "progress"), 0 if last is None else last["batch_id"] + 1)

@@ -18,8 +18,8 @@ minus two hours, and a line whose window ends at or before it is late.
 Spark's own ``withWatermark`` filters late rows with the watermark of the
 batch before the previous one and drops them without a trace, so the window
 jobs evaluate this rule themselves inside ``foreachBatch``: per crawl hour,
-from a small progress table keyed by batch id. The rule is then exact for
-any number of crawl hours per micro-batch, and the dropped lines can be
+from a small progress table with a row for each crawl hour. The rule is then exact for
+any split of the crawl hours into micro-batches, and the dropped lines can be
 written as a side output. Window state is a set of mergeable partials (line
 counts, maxima, sums) stored per batch id next to the checkpoint.
 
@@ -32,7 +32,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions import columns as C
@@ -202,38 +202,35 @@ def run_dedupe(spark: SparkSession, source: str, tables: str, out: str, files_pe
 # ---------------------------------------------------------------- tracked watermark (side outputs, batch scoring)
 
 
+def _latest_by_crawl_hour(batch: DataFrame) -> DataFrame:
+    """``crawl_seconds, max_seconds``: the largest ``posted_at`` of each crawl hour's lines."""
+    return batch.groupBy(seconds("crawled_at").alias("crawl_seconds")).agg(F.max(seconds("posted_at")).alias("max_seconds"))
+
+
 def _with_watermark(spark: SparkSession, progress: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """Add ``watermark`` (seconds, null before any data): the rule evaluated per crawl hour.
 
     A line's watermark is the largest ``posted_at`` of valid lines crawled in
-    earlier crawl hours, minus the lateness; earlier micro-batches contribute
-    through the progress table. The per-hour maxima of one micro-batch are a
-    table of at most its number of crawl hours, so they are combined on the
-    driver and broadcast back. The result is exact however crawl hours are
-    grouped into micro-batches.
+    earlier crawl hours, minus the lateness. The progress table holds that maximum
+    for each crawl hour, so an hour whose files come in several micro-batches is
+    treated as one, and so are several hours in one micro-batch. The window runs over
+    a row for each crawl hour.
     """
-    stored = read_batches(spark, progress, "max_seconds bigint")
-    prior = stored.where(F.col("batch_id") < batch_id).agg(F.max("max_seconds").alias("m")).first()
-    running = None if prior is None or prior["m"] is None else int(prior["m"])
-    hours = (
-        batch.groupBy(seconds("crawled_at").alias("crawl_seconds"))
-        .agg(F.max(seconds("posted_at")).alias("m"))
-        .orderBy("crawl_seconds")
-        .collect()
+    stored = read_batches(spark, progress, "crawl_seconds bigint, max_seconds bigint").where(F.col("batch_id") < batch_id)
+    hours = stored.select("crawl_seconds", "max_seconds").unionByName(_latest_by_crawl_hour(batch))
+    earlier = Window.orderBy("crawl_seconds").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (
+        hours.groupBy("crawl_seconds")
+        .agg(F.max("max_seconds").alias("m"))
+        .select("crawl_seconds", (F.max("m").over(earlier) - LATENESS_SECONDS).alias("watermark"))
     )
-    marks = []
-    for row in hours:
-        marks.append((row["crawl_seconds"], None if running is None else running - LATENESS_SECONDS))
-        running = row["m"] if running is None else max(running, row["m"])
-    table = spark.createDataFrame(marks, "crawl_seconds bigint, watermark bigint")
-    return batch.join(F.broadcast(table), seconds("crawled_at").eqNullSafe(F.col("crawl_seconds")), "left").drop(
+    return batch.join(F.broadcast(marks), seconds("crawled_at").eqNullSafe(F.col("crawl_seconds")), "left").drop(
         "crawl_seconds"
     )
 
 
 def _record_progress(progress: str, batch_id: int, batch: DataFrame) -> None:
-    seen = batch.agg(F.max(seconds("posted_at")).alias("max_seconds"))
-    write_batch(seen.where(F.col("max_seconds").isNotNull()), progress, batch_id)
+    write_batch(_latest_by_crawl_hour(batch), progress, batch_id)
 
 
 def _is_late() -> Column:
@@ -246,9 +243,11 @@ def _window_job(spark: SparkSession, source: str, tables: str, out: str, job: st
     target = os.path.join(out, job)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # parsed once for the maxima, the windows and the progress
         accepted = _with_watermark(spark, progress, batch, batch_id).where(~_is_late())
         write_batch(partial(accepted), target, batch_id)
         _record_progress(progress, batch_id, batch)
+        batch.unpersist()
 
     _run(_start(_valid_stream(spark, source, tables, files_per_batch), out, job, handle, mode="append"))
     return target
@@ -307,12 +306,14 @@ def run_late_lines(spark: SparkSession, source: str, tables: str, out: str, file
     late_path = os.path.join(out, "late_lines")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         marked = _with_watermark(spark, progress, batch, batch_id)
         late = marked.where(_is_late()).select(
             "value", "source_file", "posted_at", F.timestamp_add("SECOND", F.col("watermark"), _ntz_epoch()).alias("watermark")
         )
         write_batch(late, late_path, batch_id)
         _record_progress(progress, batch_id, batch)
+        batch.unpersist()
 
     _run(_start(_valid_stream(spark, source, tables, files_per_batch), out, "late_lines", handle, mode="append"))
     stored = read_batches(

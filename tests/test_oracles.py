@@ -33,6 +33,10 @@ LINE_JOBS = [
     ("top_users_by_posts", posts.top_users_by_posts, posts.TOP_USERS_SQL),
     ("user_activity_summary", posts.user_activity_summary, posts.USER_ACTIVITY_SQL),
     ("client_usage_by_topic", posts.client_usage_by_topic, posts.CLIENT_USAGE_SQL),
+    ("user_topic_affinity", posts.user_topic_affinity, posts.USER_TOPIC_AFFINITY_SQL),
+    ("client_share_trend", posts.client_share_trend, posts.CLIENT_SHARE_TREND_SQL),
+    ("hashtag_report", posts.hashtag_report, posts.HASHTAG_REPORT_SQL),
+    ("repost_sources", posts.repost_sources, posts.REPOST_SOURCES_SQL),
 ]
 
 TEXT_JOBS = [
@@ -67,11 +71,14 @@ MODEL_JOBS = [
     ("one_vs_rest_svm_training", classify.one_vs_rest_svm_training, classify.ONE_VS_REST_SQL),
     ("multiclass_topic_labels", classify.multiclass_topic_labels, classify.MULTICLASS_LABELS_SQL),
     ("multiclass_confusion_matrix", classify.multiclass_confusion_matrix, classify.CONFUSION_MATRIX_SQL),
+    ("nb_multiclass_accuracy", classify.nb_multiclass_accuracy, classify.NB_MULTICLASS_ACCURACY_SQL),
     ("label_new_posts", classify.label_new_posts, classify.LABEL_NEW_POSTS_SQL),
     ("new_post_topic_counts", classify.new_post_topic_counts, classify.NEW_POST_TOPIC_COUNTS_SQL),
 ]
 
 POSTS_TEXT_JOBS = [
+    ("corpus_keywords", words.corpus_keywords, words.CORPUS_KEYWORDS_SQL),
+    ("keyword_trend_by_day", words.keyword_trend_by_day, words.KEYWORD_TREND_SQL),
     ("topic_keyword_profile", words.topic_keyword_profile, words.TOPIC_KEYWORD_PROFILE_SQL),
     ("topic_sentiment_summary", sentiment.topic_sentiment_summary, sentiment.TOPIC_SENTIMENT_SQL),
     ("sentiment_by_hour", sentiment.sentiment_by_hour, sentiment.SENTIMENT_BY_HOUR_SQL),

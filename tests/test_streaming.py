@@ -68,3 +68,20 @@ def test_window_jobs_do_not_depend_on_batch_grouping(spark, tmp_path):
     late = jobs.run_late_lines(spark, source, folder, str(tmp_path / "late"), files_per_batch=7)
     accepted = one.agg(F.sum("n_lines")).first()[0]
     assert accepted + late.count() == ingest.valid_post_lines(spark, folder).count()
+
+
+def test_a_crawl_hour_in_two_files_is_one_hour(spark, make_tables, tmp_path):
+    """Made-up lines: the second file of an hour is not late because of the first."""
+    crawled = [("10", "09:00:00"), ("15", "14:30:00"), ("15", "10:10:00")]
+    folder = make_tables(spark, topic_classes=[("t1", 0)])
+    source = str(tmp_path / "source")
+    for i, (hour, posted) in enumerate(crawled):
+        value = f'{i:016d};;;;2024-03-05 {posted};;;;"text";;;;app;;;;1;;;;1;;;;1;;;;2000000001;;;;"t1"'
+        target = os.path.join(source, f"file={i}")
+        row = (value, f"crawl/2024-03-05/{hour}/shard-{i:04d}.txt")
+        spark.createDataFrame([row], "value string, source_file string").coalesce(1).write.parquet(target)
+        for name in os.listdir(target):
+            os.utime(os.path.join(target, name), (1_000_000 + 10 * i, 1_000_000 + 10 * i))
+    for files in (1, 3):
+        late = jobs.run_late_lines(spark, source, folder, str(tmp_path / f"late{files}"), files_per_batch=files)
+        assert late.count() == 0

@@ -11,7 +11,8 @@ from postlytics.functions import columns as C
 from postlytics.operators import activity
 from postlytics.operators.common import global_row_index
 from postlytics.operators.text import segment_rows
-from postlytics.plans import ingest, posts
+from postlytics.plans import classify, ingest, posts, words
+from postlytics.streaming import engagement
 
 from .conftest import rows_of, tables
 
@@ -71,8 +72,8 @@ def test_hours_do_not_depend_on_the_session_zone(spark, zone):
 
 def test_words_across_the_chunks_of_a_long_run(spark):
     text = "甲" * 62 + "天地玄黄" * 40
-    words = spark.createDataFrame([("天地",), ("天地玄黄",), ("黄天",)], "term string")
-    found = segment_rows(spark.createDataFrame([(1, text)], "k int, content string"), words, ["k"]).collect()
+    terms = spark.createDataFrame([("天地",), ("天地玄黄",), ("黄天",)], "term string")
+    found = segment_rows(spark.createDataFrame([(1, text)], "k int, content string"), terms, ["k"]).collect()
     want = {(i, w) for w in ("天地", "天地玄黄", "黄天") for i in range(len(text)) if text.startswith(w, i)}
     assert {(r["pos"], r["term"]) for r in found if r["len"] > 1} == want
     assert {(r["pos"], r["term"]) for r in found if r["len"] == 1} == {(i, "甲") for i in range(62)}
@@ -92,3 +93,31 @@ def test_topic_affinity_and_client_trend_add_up(spark):
     assert trend.groupby("post_date").share.sum().to_numpy() == pytest.approx(1)
     assert trend[trend.change.notna()].groupby("post_date").change.sum().to_numpy() == pytest.approx(0, abs=1e-9)
     assert trend[trend.post_date == trend.post_date.min()].change.isna().all()
+
+
+def test_engagement_table_resumes_and_ignores_repeated_hours(spark, tmp_path):
+    def hour(h, *counts):
+        at = dt.datetime(2024, 3, 5, h)
+        rows = [(post, n, 0, 0, at, at, 1) for post, n in counts]
+        return spark.createDataFrame(rows, engagement.ENGAGEMENT_SCHEMA)
+
+    folder = str(tmp_path / "engagement")
+    assert engagement.read_engagement(spark, folder).count() == 0
+    engagement.apply_crawl_hours(spark, folder, hour(1, ("a", 1), ("b", 5)))
+    engagement.apply_crawl_hours(spark, folder, hour(3, ("a", 4)))
+    once = rows_of(engagement.read_engagement(spark, folder))
+    # The last hour again, and an older one that was applied before.
+    engagement.apply_crawl_hours(spark, folder, hour(3, ("a", 4)))
+    engagement.apply_crawl_hours(spark, folder, hour(1, ("a", 1), ("b", 5)))
+    assert rows_of(engagement.read_engagement(spark, folder)) == once
+    assert [(r[0], r[1], r[4].hour, r[5].hour, r[6]) for r in once] == [("a", 4, 1, 3, 2), ("b", 5, 1, 1, 1)]
+
+
+def test_svm_labels_of_new_posts_follow_their_words(spark):
+    """Labels are topics of the dictionary, one for each new line, and copies of a text agree."""
+    labelled = classify.label_new_posts_svm(spark, tables("sf0.001"))
+    fresh = words.parsed_posts(spark, tables("sf0.001"), "fresh_lines")
+    assert labelled.count() == fresh.count()
+    joined = labelled.join(fresh.select("post_id", "content"), "post_id")
+    assert joined.groupBy("content").agg(F.countDistinct("predicted_topic").alias("n")).where("n > 1").isEmpty()
+    assert labelled.where("predicted_topic IS NULL").isEmpty()
