@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.operators import text
+from postlytics.operators import sentiment, text
 from postlytics.operators.common import bounded_broadcast, ranked_top_per_group, share
 from postlytics.operators.parse import expand_copies, parse_distinct_lines, parse_post_lines
 from postlytics.plans.ingest import CHECKED_LINES_CTE
@@ -304,9 +304,7 @@ def build_vocabulary(spark: SparkSession, tables: str, min_df: int = 1) -> DataF
 
 def label_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     """Vocabulary words the polarity lexicon lists: ``(term, polarity, n)``."""
-    vocab = term_counts(spark, tables)
-    lexicon = bounded_broadcast(read_lexicon(spark, tables))
-    return vocab.join(lexicon, "term").select("term", "polarity", "n")
+    return sentiment.label_vocabulary(term_counts(spark, tables), read_lexicon(spark, tables))
 
 
 def top_terms_per_topic(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
