@@ -31,6 +31,7 @@ take a day of crawl hours (24 files) per micro-batch by default.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,14 +45,18 @@ from postlytics.plans import classify
 from postlytics.plans import words as W
 from postlytics.plans.ingest import CHECKED_LINES_CTE
 from postlytics.sources.tables import LINES_SCHEMA, read_lexicon, read_topics
-from postlytics.streaming.batchlog import batch_writer, read_batches, read_latest, write_batch
+from postlytics.streaming.batchlog import BATCH_COLUMN, batch_writer, read_batches, read_latest, write_batch
 from postlytics.streaming.engagement import seconds
 
 # Event-time window length and allowed lateness, in seconds.
 WINDOW_SECONDS = 3600
 LATENESS_SECONDS = 2 * 3600
 
-
+FIRST_SIGHTINGS_SCHEMA = (
+    "message_id string, posted_at timestamp_ntz, user_id string, topic string, forward_count bigint, "
+    "comment_count bigint, favorite_count bigint, first_crawled_at timestamp_ntz"
+)
+PROGRESS_SCHEMA = "crawl_seconds bigint, max_seconds bigint"
 
 def _ntz_epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -171,32 +176,34 @@ def run_topic_counts(spark: SparkSession, source: str, out: str, files_per_batch
 
 
 def run_dedupe(spark: SparkSession, source: str, tables: str, out: str, files_per_batch: int = 24) -> DataFrame:
-    """Each post once, from its first valid line (earliest crawl hour, then smallest line)."""
+    """Each post once, from its first valid line (earliest crawl hour, then smallest line).
+
+    The state store keeps one row per message id with the times of the first and the last
+    micro-batch that held it. They are equal only in the micro-batch of the first sighting,
+    which is when the post is passed on; later copies and re-crawls emit nothing.
+    """
     valid = _valid_stream(spark, source, tables, files_per_batch)
     first = F.struct(
         seconds("crawled_at").alias("k_crawl"),
         F.col("value").alias("k_value"),
-        "crawled_at",
         "posted_at",
         "user_id",
         "topic",
         "forward_count",
         "comment_count",
         "favorite_count",
+        F.col("crawled_at").alias("first_crawled_at"),
+    )
+    # In a stream, current_timestamp() is the time stored for the micro-batch, the same when it is retried.
+    sightings = valid.withColumn("batch_time", F.current_timestamp()).groupBy("message_id").agg(
+        F.min(first).alias("_first"), F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch")
     )
-    state = valid.groupBy("message_id").agg(F.min(first).alias("_first"))
-    _run(_start(state, out, "dedupe", batch_writer(os.path.join(out, "dedupe"))))
-    latest = read_latest(spark, os.path.join(out, "dedupe"), ["message_id"])
-    return latest.select(
-        "message_id",
-        "_first.posted_at",
-        "_first.user_id",
-        "_first.topic",
-        "_first.forward_count",
-        "_first.comment_count",
-        "_first.favorite_count",
-        F.col("_first.crawled_at").alias("first_crawled_at"),
+    new_posts = sightings.where(F.col("first_batch") == F.col("last_batch")).select("message_id", "_first.*").drop(
+        "k_crawl", "k_value"
     )
+    target = os.path.join(out, "dedupe")
+    _run(_start(new_posts, out, "dedupe", batch_writer(target)))
+    return read_batches(spark, target, FIRST_SIGHTINGS_SCHEMA).drop(BATCH_COLUMN)
 
 
 # ---------------------------------------------------------------- tracked watermark (side outputs, batch scoring)
@@ -207,23 +214,26 @@ def _latest_by_crawl_hour(batch: DataFrame) -> DataFrame:
     return batch.groupBy(seconds("crawled_at").alias("crawl_seconds")).agg(F.max(seconds("posted_at")).alias("max_seconds"))
 
 
+def _watermarks(hours: DataFrame) -> DataFrame:
+    """``crawl_seconds, watermark``: what is in force for each crawl hour; the window runs over a row for each."""
+    earlier = Window.orderBy("crawl_seconds").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        hours.groupBy("crawl_seconds")
+        .agg(F.max("max_seconds").alias("m"))
+        .select("crawl_seconds", (F.max("m").over(earlier) - LATENESS_SECONDS).alias("watermark"))
+    )
+
+
 def _with_watermark(spark: SparkSession, progress: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """Add ``watermark`` (seconds, null before any data): the rule evaluated per crawl hour.
 
     A line's watermark is the largest ``posted_at`` of valid lines crawled in
     earlier crawl hours, minus the lateness. The progress table holds that maximum
     for each crawl hour, so an hour whose files come in several micro-batches is
-    treated as one, and so are several hours in one micro-batch. The window runs over
-    a row for each crawl hour.
+    treated as one, and so are several hours in one micro-batch.
     """
-    stored = read_batches(spark, progress, "crawl_seconds bigint, max_seconds bigint").where(F.col("batch_id") < batch_id)
-    hours = stored.select("crawl_seconds", "max_seconds").unionByName(_latest_by_crawl_hour(batch))
-    earlier = Window.orderBy("crawl_seconds").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (
-        hours.groupBy("crawl_seconds")
-        .agg(F.max("max_seconds").alias("m"))
-        .select("crawl_seconds", (F.max("m").over(earlier) - LATENESS_SECONDS).alias("watermark"))
-    )
+    stored = read_batches(spark, progress, PROGRESS_SCHEMA).where(F.col(BATCH_COLUMN) < batch_id)
+    marks = _watermarks(stored.select("crawl_seconds", "max_seconds").unionByName(_latest_by_crawl_hour(batch)))
     return batch.join(F.broadcast(marks), seconds("crawled_at").eqNullSafe(F.col("crawl_seconds")), "left").drop(
         "crawl_seconds"
     )
@@ -237,20 +247,65 @@ def _is_late() -> Column:
     return F.coalesce(window_end_seconds() <= F.col("watermark"), F.lit(False))
 
 
-def _window_job(spark: SparkSession, source: str, tables: str, out: str, job: str, files_per_batch: int, partial) -> str:
-    """Run an event-time job: each micro-batch's accepted lines go through ``partial`` into ``<out>/<job>``."""
+def _closed_until(spark: SparkSession, progress: str, batch_id: int | None = None) -> int | None:
+    """Windows that end by this second are final after ``batch_id`` (default: the last micro-batch).
+
+    It is the watermark of the latest crawl hour, of which more files may still come.
+    """
+    stored = read_batches(spark, progress, PROGRESS_SCHEMA)
+    if batch_id is not None:
+        stored = stored.where(F.col(BATCH_COLUMN) <= batch_id)
+    latest = _watermarks(stored).orderBy(F.col("crawl_seconds").desc_nulls_last()).first()
+    return latest["watermark"] if latest else None
+
+
+def _ends_after(second: int | None) -> Column:
+    """Whether a stored window ends after ``second`` (every window does when it is None)."""
+    if second is None:
+        return F.lit(True)
+    # Compared as a plain column, so that the Parquet scan skips row groups of other hours.
+    return F.col("window_start") > F.timestamp_add("SECOND", F.lit(second - WINDOW_SECONDS), _ntz_epoch())
+
+
+def _window_job(
+    spark: SparkSession,
+    source: str,
+    tables: str,
+    out: str,
+    job: str,
+    files_per_batch: int,
+    partial: Callable[[DataFrame], DataFrame],
+    partial_schema: str,
+    finish: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Run an event-time job and return its windows, final and still open ones.
+
+    Each micro-batch's accepted lines go through ``partial`` into ``<out>/<job>``.
+    Windows that the watermark has then passed are emitted once: ``finish`` turns their
+    partial rows into result rows, stored in ``<out>/<job>_final``. Files must arrive in
+    crawl-hour order; a file of an earlier hour no longer changes windows that are final.
+    """
     progress = os.path.join(out, f"{job}_progress")
-    target = os.path.join(out, job)
+    partials = os.path.join(out, job)
+    final = os.path.join(out, f"{job}_final")
+    closed: dict[int, int | None] = {}  # by micro-batch of this run, so that each reads the progress once
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()  # parsed once for the maxima, the windows and the progress
         accepted = _with_watermark(spark, progress, batch, batch_id).where(~_is_late())
-        write_batch(partial(accepted), target, batch_id)
+        write_batch(partial(accepted), partials, batch_id)
         _record_progress(progress, batch_id, batch)
         batch.unpersist()
+        before = closed.pop(batch_id - 1) if closed else _closed_until(spark, progress, batch_id - 1)
+        closed[batch_id] = now = _closed_until(spark, progress, batch_id)
+        if now != before:
+            stored = read_batches(spark, partials, partial_schema)
+            write_batch(finish(stored.where(_ends_after(before) & ~_ends_after(now))), final, batch_id)
 
     _run(_start(_valid_stream(spark, source, tables, files_per_batch), out, job, handle, mode="append"))
-    return target
+    still_open = finish(read_batches(spark, partials, partial_schema).where(_ends_after(_closed_until(spark, progress))))
+    emitted = read_batches(spark, final, still_open.schema.simpleString()[len("struct<") : -1].replace(":", " "))
+    return emitted.drop(BATCH_COLUMN).unionByName(still_open)
 
 
 def _window_start() -> Column:
@@ -270,12 +325,14 @@ def run_hourly_topic_windows(
     def partial(accepted: DataFrame) -> DataFrame:
         return accepted.groupBy(_window_start(), "topic", "message_id").agg(F.count(F.lit(1)).alias("n"))
 
-    target = _window_job(spark, source, tables, out, "hourly_windows", files_per_batch, partial)
-    stored = read_batches(spark, target, "window_start timestamp_ntz, topic string, message_id string, n bigint")
-    per_post = stored.groupBy("window_start", "topic", "message_id").agg(F.sum("n").alias("n"))
-    return per_post.groupBy(
-        "window_start", F.timestamp_add("HOUR", F.lit(1), "window_start").alias("window_end"), "topic"
-    ).agg(F.sum("n").cast("bigint").alias("n_lines"), F.count(F.lit(1)).alias("n_posts"))
+    def finish(stored: DataFrame) -> DataFrame:
+        per_post = stored.groupBy("window_start", "topic", "message_id").agg(F.sum("n").alias("n"))
+        return per_post.groupBy(
+            "window_start", F.timestamp_add("HOUR", F.lit(1), "window_start").alias("window_end"), "topic"
+        ).agg(F.sum("n").cast("bigint").alias("n_lines"), F.count(F.lit(1)).alias("n_posts"))
+
+    schema = "window_start timestamp_ntz, topic string, message_id string, n bigint"
+    return _window_job(spark, source, tables, out, "hourly_windows", files_per_batch, partial, schema, finish)
 
 
 def run_top_posts_per_hour(
@@ -293,11 +350,15 @@ def run_top_posts_per_hour(
             F.max("counter_sum").cast("bigint").alias("score"), F.max("topic").alias("topic")
         )
 
-    target = _window_job(spark, source, tables, out, "top_posts_per_hour", files_per_batch, partial)
-    stored = read_batches(spark, target, "window_start timestamp_ntz, message_id string, score bigint, topic string")
-    per_post = stored.groupBy("window_start", "message_id").agg(F.max("score").alias("score"), F.max("topic").alias("topic"))
-    top = ranked_top_per_group(per_post, ["window_start"], k, [F.col("score").desc(), F.col("message_id").asc()])
-    return top.select("window_start", "rank", "message_id", "topic", "score")
+    def finish(stored: DataFrame) -> DataFrame:
+        per_post = stored.groupBy("window_start", "message_id").agg(
+            F.max("score").alias("score"), F.max("topic").alias("topic")
+        )
+        top = ranked_top_per_group(per_post, ["window_start"], k, [F.col("score").desc(), F.col("message_id").asc()])
+        return top.select("window_start", "rank", "message_id", "topic", "score")
+
+    schema = "window_start timestamp_ntz, message_id string, score bigint, topic string"
+    return _window_job(spark, source, tables, out, "top_posts_per_hour", files_per_batch, partial, schema, finish)
 
 
 def run_late_lines(spark: SparkSession, source: str, tables: str, out: str, files_per_batch: int = 24) -> DataFrame:
@@ -345,22 +406,22 @@ def run_sentiment_windows(
             F.sum(F.when(F.col("score") > 0, F.col("n_copies")).otherwise(0)).alias("n_positive"),
         )
 
-    target = _window_job(spark, source, tables, out, "sentiment_windows", files_per_batch, partial)
-    stored = read_batches(
-        spark, target, "window_start timestamp_ntz, topic string, n_lines bigint, score_sum bigint, n_positive bigint"
-    )
-    totals = stored.groupBy("window_start", "topic").agg(
-        F.sum("n_lines").cast("bigint").alias("n_lines"),
-        F.sum("score_sum").alias("score_sum"),
-        F.sum("n_positive").alias("n_positive"),
-    )
-    return totals.select(
-        "window_start",
-        "topic",
-        "n_lines",
-        (F.col("score_sum") / F.col("n_lines")).alias("mean_sentiment"),
-        (F.col("n_positive") / F.col("n_lines")).alias("positive_share"),
-    )
+    def finish(stored: DataFrame) -> DataFrame:
+        totals = stored.groupBy("window_start", "topic").agg(
+            F.sum("n_lines").cast("bigint").alias("n_lines"),
+            F.sum("score_sum").alias("score_sum"),
+            F.sum("n_positive").alias("n_positive"),
+        )
+        return totals.select(
+            "window_start",
+            "topic",
+            "n_lines",
+            (F.col("score_sum") / F.col("n_lines")).alias("mean_sentiment"),
+            (F.col("n_positive") / F.col("n_lines")).alias("positive_share"),
+        )
+
+    schema = "window_start timestamp_ntz, topic string, n_lines bigint, score_sum bigint, n_positive bigint"
+    return _window_job(spark, source, tables, out, "sentiment_windows", files_per_batch, partial, schema, finish)
 
 
 # ---------------------------------------------------------------- labelling new posts

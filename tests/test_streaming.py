@@ -10,6 +10,7 @@ from postlytics.functions.columns import crawl_hour
 from postlytics.plans import ingest, lines
 from postlytics.sources.tables import read_post_lines
 from postlytics.streaming import jobs
+from postlytics.streaming.batchlog import read_batches
 
 from .conftest import rows_of, tables
 
@@ -85,3 +86,21 @@ def test_a_crawl_hour_in_two_files_is_one_hour(spark, make_tables, tmp_path):
     for files in (1, 3):
         late = jobs.run_late_lines(spark, source, folder, str(tmp_path / f"late{files}"), files_per_batch=files)
         assert late.count() == 0
+
+
+def test_first_sightings_and_final_windows_are_emitted_once(spark, tmp_path):
+    folder = tables("sf0.001")
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    write_hour_files(spark, read_post_lines(spark, folder), source)
+    posts = jobs.run_dedupe(spark, source, folder, out, files_per_batch=40)
+    stored = read_batches(spark, os.path.join(out, "dedupe"))
+    assert stored.select("batch_id").distinct().count() > 1
+    assert posts.count() == stored.select("message_id").distinct().count()
+    windows = jobs.run_hourly_topic_windows(spark, source, folder, out, files_per_batch=40)
+    final = read_batches(spark, os.path.join(out, "hourly_windows_final"))
+    assert final.select("batch_id").distinct().count() > 1
+    keys = ["window_start", "topic"]
+    assert final.count() == final.select(*keys).distinct().count()
+    # Only the last hours are still open at the end; emitted rows are not revised.
+    assert 0 < windows.count() - final.count() < final.count()
+    assert final.drop("batch_id").exceptAll(windows).count() == 0
