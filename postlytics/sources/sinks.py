@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_text_lines(df: DataFrame, path: str) -> None:
-    """Write a single string column as text files, one line per row, bytes unchanged."""
-    if len(df.columns) != 1:
-        raise ValueError("write_text_lines needs exactly one string column")
-    df.write.mode("errorifexists").text(path)
+def write_text_lines(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a single string column as text files, one line per row, bytes unchanged.
+
+    Columns named in ``partition_by`` become folders and are not part of the lines.
+    """
+    folders = partition_by or []
+    if len(df.columns) != 1 + len(folders):
+        raise ValueError("write_text_lines needs exactly one string column beside the partition columns")
+    df.write.mode("errorifexists").partitionBy(*folders).text(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:

@@ -21,6 +21,7 @@ LINE_JOBS = [
     ("top_posts_report", lines.top_posts_report, lines.TOP_POSTS_SQL),
     ("hourly_distribution_report", lines.hourly_distribution_report, lines.HOURLY_DISTRIBUTION_SQL),
     ("daily_hourly_counts", lines.daily_hourly_counts, lines.DAILY_HOURLY_COUNTS_SQL),
+    ("daily_file_reports", lines.daily_file_reports, lines.DAILY_FILE_REPORTS_SQL),
     ("rejected_lines_summary", ingest.rejected_lines_summary, ingest.REJECTED_SUMMARY_SQL),
     ("crawl_latency_profile", ingest.crawl_latency_profile, ingest.CRAWL_LATENCY_SQL),
     ("recrawl_engagement_growth", ingest.recrawl_engagement_growth, ingest.RECRAWL_GROWTH_SQL),
