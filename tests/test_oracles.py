@@ -52,6 +52,7 @@ TEXT_JOBS = [
     ("label_vocabulary", words.label_vocabulary, words.LABEL_VOCABULARY_SQL),
     ("top_terms_per_topic", words.top_terms_per_topic, words.TOP_TERMS_PER_TOPIC_SQL),
     ("build_keyword_idf", words.build_keyword_idf, words.BUILD_KEYWORD_IDF_SQL),
+    ("learn_word_polarity", sentiment.learn_word_polarity, sentiment.LEARN_WORD_POLARITY_SQL),
     ("post_sentiment_report", sentiment.post_sentiment_report, words.POST_SENTIMENT_SQL),
 ]
 
