@@ -18,50 +18,56 @@ LETTERS, SPAN, DECAY = 4, 6, 0.7
 #: Letters of a window; longer words are read in windows that overlap by half.
 WINDOW = 16
 #: Bounds of the training: labelled documents, distinct windows, landmarks.
-TRAINED_DOCUMENTS, TRAINED_WINDOWS, LANDMARKS = 8000, 40_000, 256
+TRAINED_DOCUMENTS, TRAINED_WINDOWS, LANDMARKS = 8000, 40_000, 512
+#: How much more a window's toxic documents weigh than its clean ones, and the ridge of the fit.
+TOXIC_WEIGHT, RIDGE = 3.0, 0.1
 #: Words a task remembers the score of.
 REMEMBERED = 500_000
 
 #: Places of a subsequence's letters, from its first, and their weight.
 GAPS = [((0, *rest), DECAY ** (rest[-1] + 1)) for rest in combinations(range(1, SPAN), LETTERS - 1)]
 
-#: Code of each character up to U+FFFF: 1-26 for a-z, 27-31 for other letters, 0 for what is skipped.
-CODES = np.array([27 + c % 5 if c > 127 and chr(c).isalpha() else 0 for c in range(1 << 16)], np.uint8)
+#: Code of each character up to U+FFFF: 1-26 for a-z, 27 for the edge of a word, 28-31 for other letters, 0 for what is skipped.
+CODES = np.array([28 + c % 4 if c > 127 and chr(c).isalpha() else 0 for c in range(1 << 16)], np.uint8)
 CODES[97:123] = np.arange(1, 27)
+CODES[10] = 27
+
+#: What a text's score depends on, see :func:`measures`.
+MEASURES = ["peak", "density", "amount"]
 
 
 class Model(NamedTuple):
-    """The decision function in the space of subsequences, and the step from a text's highest value to its score."""
+    """The decision function in the space of subsequences, and the step from a text's :func:`measures` to its score."""
 
     weights: np.ndarray
     constant: float
-    slope: float
+    slopes: np.ndarray
     shift: float
 
 
 def windows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Letter codes of each window, a row of ``WINDOW``, and the word each belongs to.
 
-    Characters other than letters are skipped, so ``i.d-i0ot`` reads ``idiot``. A word
-    without letters has no window.
+    Characters other than letters are skipped, so ``i.d-i0ot`` reads ``idiot``. A mark
+    stands at both edges of a word, which tells its start from the same letters further
+    in. A word without letters has no window.
     """
-    text = "\n".join(words).lower() if all(len(w) == len(w.lower()) for w in words if not w.isascii()) else "\n".join(
-        w.lower() for w in words
-    )
+    text = "".join(f"\n{w.lower()}" for w in words) + "\n"
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    word = np.cumsum(points == 10)
+    word = np.cumsum(points == 10) - 1
     codes = CODES[np.minimum(points, 0xFFFF)]
     solid = codes > 0
     codes, word = codes[solid], word[solid]
-    sizes = np.bincount(word, minlength=len(words))
+    sizes = np.bincount(word, minlength=len(words) + 1)[: len(words)]
     firsts = np.cumsum(sizes) - sizes
+    sizes = np.where(sizes > 1, sizes + 1, 0)  # the mark before the next word also ends this one
     half = WINDOW // 2
     counts = np.where(sizes > 0, np.maximum(1, -(-(sizes - half) // half)), 0)
     owner = np.repeat(np.arange(len(words)), counts)
     start = firsts[owner] + half * (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts))
     at = start[:, None] + np.arange(WINDOW)
     inside = at < (firsts + sizes)[owner][:, None]
-    return np.where(inside, codes[np.minimum(at, max(len(codes) - 1, 0))] if len(codes) else 0, 0).astype(np.uint8), owner
+    return np.where(inside, codes[np.minimum(at, len(codes) - 1)], 0), owner
 
 
 def subsequences(rows: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
@@ -116,11 +122,13 @@ def fit_windows(rows: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple
     """Support vector machine over windows seen in ``toxic`` and ``clean`` documents so many times.
 
     The kernel counts common subsequences, less for wide gaps. Nyström landmarks, half
-    of them typical of toxic documents and half drawn evenly, stand for the kernel's
-    space; a squared hinge loss is minimised there. The result is carried back to a
+    of them seen in toxic documents more often than chance explains and half drawn
+    evenly, stand for the kernel's space; a squared hinge loss is minimised there. The result is carried back to a
     weight for each subsequence, which gives the same decisions without the landmarks.
     """
-    lift = toxic / max(toxic.sum(), 1) - clean / max(clean.sum(), 1)
+    share = toxic.sum() / (toxic.sum() + clean.sum())
+    due = (toxic + clean) * share
+    lift = (toxic - due) / np.sqrt(due * (1 - share) + 1)
     order = np.argsort(-lift, kind="stable")
     half = LANDMARKS // 2
     chosen = np.unique(np.r_[order[:half], order[half :: max(1, len(order) // half)][:half]])
@@ -151,11 +159,11 @@ def fit_windows(rows: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple
     x = np.column_stack([np.concatenate([kernel(rows[i : i + 4096]) for i in range(0, len(rows), 4096)]) @ root, np.ones(len(rows), np.float32)])
     x = x.astype(np.float64)
     solution = np.zeros(x.shape[1])
-    ridge = np.r_[np.full(x.shape[1] - 1, 1.0), 1e-6]
+    ridge = np.r_[np.full(x.shape[1] - 1, RIDGE), 1e-6]
     for _ in range(20):  # Newton steps: least squares over the rows inside the margin
         value = x @ solution
-        up, down = toxic * (value < 1), clean * (value > -1)
-        new = np.linalg.solve((x.T * (up + down)) @ x + np.diag(ridge), x.T @ (up - down).astype(np.float64))
+        up, down = TOXIC_WEIGHT * toxic * (value < 1), clean * (value > -1)
+        new = np.linalg.solve((x.T * (up + down)) @ x + np.diag(ridge), x.T @ (up - down))
         if np.abs(new - solution).max() < 1e-6:
             break
         solution = new
@@ -164,24 +172,33 @@ def fit_windows(rows: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple
     return weights, float(solution[-1])
 
 
-def highest(texts: list[str], weights: np.ndarray, known: dict[str, float]) -> list[float]:
-    """The largest decision value among the words of each text; -10 for a text without letters."""
+def measures(texts: list[str], weights: np.ndarray, constant: float, known: dict[str, float]) -> np.ndarray:
+    """What each text's score depends on, a row of ``MEASURES`` for each text.
+
+    The highest decision value among its words, -3 at least; the sum of the values above
+    0, as a share of its words; and that sum itself. So one word that chance brings into
+    a long text weighs less than many.
+    """
     spoken_by = [spoken(t) for t in texts]
-    new = list(set().union(*spoken_by).difference(known)) if spoken_by else []
+    new = list(set().union(*spoken_by).difference(known))
     for i in range(0, len(new), 50_000):
         part = new[i : i + 50_000]
         rows, owner = windows(part)
         best = np.full(len(part), -10.0)
         np.maximum.at(best, owner, decide(rows, weights))
         known.update(zip(part, best.tolist()))
-    found = [max(map(known.__getitem__, words), default=-10.0) for words in spoken_by]
+    found = np.zeros((len(texts), len(MEASURES)))
+    for row, words in zip(found, spoken_by):
+        value = np.fromiter(map(known.__getitem__, words), np.float64, len(words)) + constant
+        toxic = np.clip(value, 0, 2).sum()
+        row[:] = max(value.max(initial=-3.0), -3.0), np.log1p(100 * toxic / max(len(words), 1)), np.log1p(toxic)
     if len(known) > REMEMBERED:
         known.clear()
     return found
 
 
-def peaks(docs: DataFrame, weights: np.ndarray, columns: list[str]) -> DataFrame:
-    """``columns`` of every row with ``peak``, the highest decision value of its whole text."""
+def measured(docs: DataFrame, weights: np.ndarray, constant: float, columns: list[str]) -> DataFrame:
+    """``columns`` of every row with the ``MEASURES`` of its whole text."""
     sent = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,12 +206,12 @@ def peaks(docs: DataFrame, weights: np.ndarray, columns: list[str]) -> DataFrame
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                found = highest([t or "" for t in part.column("text").to_pylist()], sent.value, known)
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(found, pa.float64())], [*columns, "peak"])
+                found = measures([t or "" for t in part.column("text").to_pylist()], sent.value, constant, known)
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], *map(pa.array, found.T.copy())], [*columns, *MEASURES])
 
     rows = docs.select(F.col("text").cast("string").alias("text"), *columns)
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
-    return rows.mapInArrow(run, f"{kinds}, peak double")
+    kinds = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[1:]]
+    return rows.mapInArrow(run, ", ".join([*kinds, *(f"{m} double" for m in MEASURES)]))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
@@ -237,34 +254,43 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     )
     toxic, clean = counted["toxic"].to_numpy(), counted["clean"].to_numpy()
     if not toxic.sum() or not clean.sum():
-        return Model(np.zeros(32**LETTERS, np.float32), 0.0, 0.0, -2.0 if not toxic.sum() else 2.0)
+        return Model(np.zeros(32**LETTERS, np.float32), 0.0, np.zeros(len(MEASURES)), -2.0 if not toxic.sum() else 2.0)
     rows = np.frombuffer(b"".join(counted["seen"].to_pylist()), np.uint8).reshape(-1, WINDOW)
     weights, constant = fit_windows(rows, toxic, clean)
-    known = peaks(sample, weights, ["toxic"]).toArrow()
-    slope, shift = calibrate(known["peak"].to_numpy() + constant, known["toxic"].to_numpy())
-    return Model(weights, constant, slope, shift)
+    known = measured(sample, weights, constant, ["toxic"]).toArrow()
+    slopes, shift = calibrate(np.column_stack([known[m].to_numpy() for m in MEASURES]), known["toxic"].to_numpy())
+    return Model(weights, constant, slopes, shift)
+
 
+def calibrate(values: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes and shift of the logistic curve from the texts' measures to their scores.
 
-def calibrate(value: np.ndarray, label: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of the logistic curve from a text's highest decision value to its score."""
-    x = np.column_stack([np.maximum(value, -3), np.ones(len(value))])
-    solution = np.zeros(2)
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ solution, -30, 30)))
-        curve = (x.T * (p * (1 - p) + 1e-6)) @ x + np.diag([1e-2, 1e-2])
-        solution += np.linalg.solve(curve, x.T @ (label - p) - 1e-2 * solution)
-    return float(solution[0]), float(solution[1])
+    No slope is negative: a measure that would lower the score as it grows is left out.
+    """
+    used = np.ones(values.shape[1] + 1, bool)
+    while True:
+        x = np.column_stack([values, np.ones(len(values))])[:, used]
+        solution = np.zeros(x.shape[1])
+        for _ in range(25):
+            p = 1 / (1 + np.exp(-np.clip(x @ solution, -30, 30)))
+            curve = (x.T * (p * (1 - p) + 1e-6)) @ x + np.eye(len(solution)) * 1e-2
+            solution += np.linalg.solve(curve, x.T @ (label - p) - 1e-2 * solution)
+        full = np.zeros(len(used))
+        full[used] = solution
+        if full[:-1].min() >= 0:
+            return full[:-1], float(full[-1])
+        used[np.argmin(full[:-1])] = False
 
 
 def toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id, score`` of every row: the probability that its text is toxic, by its most telling word.
+    """``doc_id, score`` of every row: the probability that its text is toxic, by its most telling words.
 
     Null texts and texts without letters get the lowest score. Repeated rows all stay,
     and other columns are ignored.
     """
-    value = F.greatest(F.col("peak") + F.lit(model.constant), F.lit(-3.0))
-    score = 1 / (1 + F.exp(-(value * F.lit(model.slope) + F.lit(model.shift))))
-    return peaks(docs.select("text", F.col("doc_id").cast("long")), model.weights, ["doc_id"]).select("doc_id", score.alias("score"))
+    value = sum((F.col(m) * F.lit(float(slope)) for m, slope in zip(MEASURES, model.slopes)), F.lit(model.shift))
+    rows = measured(docs.select("text", F.col("doc_id").cast("long")), model.weights, model.constant, ["doc_id"])
+    return rows.select("doc_id", (1 / (1 + F.exp(-value))).alias("score"))
 
 
 def held_out(doc_id: Column) -> Column:

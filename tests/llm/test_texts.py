@@ -57,6 +57,18 @@ def test_encoded_rows_keep_null_and_repeated_texts(spark, tmp_path):
     assert sorted(r["text"] for r in bpe.decode_ids(ids, bpe.word_vocabulary()).collect()) == ["", "", "", "a</w> word</w>"]
 
 
+def test_toxicity_tells_held_out_documents_of_all_languages_apart(spark):
+    folder = tables("sf0.1")
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    scored = toxicity.document_toxicity(spark, folder).where("held_out").join(labels, "doc_id")
+    scored = scored.join(docs.select("doc_id", "lang"), "doc_id").toPandas()
+    for english in (True, False):
+        own = scored[(scored.lang == "en") == english]
+        toxic, clean = own[own.toxic == 1].score.to_numpy(), own[own.toxic == 0].score.to_numpy()
+        ahead, level = toxic[:, None] > clean, toxic[:, None] == clean
+        assert np.mean(ahead + level / 2) > 0.95  # area under the curve
+
+
 def test_toxicity_tells_held_out_documents_apart(spark):
     folder = tables("sf0.01")
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
@@ -64,11 +76,12 @@ def test_toxicity_tells_held_out_documents_apart(spark):
     model = toxicity.train(docs, labels.where(~held))
     scored = toxicity.toxicity(docs, model).join(labels.where(held), "doc_id")
     scored = scored.join(docs.select("doc_id", "lang"), "doc_id").toPandas()
-    # In this table only English documents carry insults; the other toxic labels are noise.
+    # This table has too few toxic documents in other languages to learn their insults from.
     toxic, clean = scored[(scored.toxic == 1) & (scored.lang == "en")].score, scored[scored.toxic == 0].score
     assert np.mean([[t > c for c in clean] for t in toxic]) > 0.95
     # Made-up spellings: other characters within an insult do not hide it.
-    plain, broken, fair = toxicity.highest(["you idiot", "you i.d-i*ot", "you student"], model.weights, {})
+    texts = ["you idiot", "you i.d-i*ot", "you student"]
+    plain, broken, fair = toxicity.measures(texts, model.weights, model.constant, {})[:, 0]
     assert plain == pytest.approx(broken) and plain > fair
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (None, "q" * 5000)], "doc_id long, text string")
     assert all(0 <= r["score"] <= 1 for r in toxicity.toxicity(odd, model).collect())
