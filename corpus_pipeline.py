@@ -11,13 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.llm import bpe, exact, mixing, quality, simhash
-from postlytics.llm.batches import without_rows
+from postlytics.llm.batches import numbered, without_rows
 from postlytics.session import new_run_dir
 from postlytics.sources.tables import read_table
 
 
 def reject_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier keeps."""
+    docs = numbered(docs)
     return without_rows(docs, quality.quality_scores(docs).where("NOT kept"))
 
 

@@ -33,17 +33,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_row(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, a number that tells its rows apart.
+    """``docs`` with ``_row``, a number that tells its rows apart; documents that :func:`numbered` wrote keep theirs.
 
-    It depends on how the files are split only, so two scans of one table agree.
+    Numbers given here hold for one scan only: the next one may split the files
+    otherwise, as that depends on the cores registered when it starts.
     """
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+    return docs if "_row" in docs.columns else docs.withColumn("_row", F.monotonically_increasing_id())
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, written to the shared folder, so that every scan reads the same numbers."""
+    return written(with_row(docs), "numbered-documents")
 
 
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs``, a table read from files, without the rows whose ``_row`` is in ``dropped``."""
+    """``docs``, as :func:`numbered` returns them, without the rows whose ``_row`` is in ``dropped``."""
     rows = written(dropped.select("_row"), "dropped-rows")
-    return with_row(docs).join(bounded_broadcast(rows), "_row", "left_anti").drop("_row")
+    return docs.join(bounded_broadcast(rows), "_row", "left_anti").drop("_row")
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

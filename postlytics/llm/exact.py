@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.llm.batches import whole_runs, with_row, without_rows, written
+from postlytics.llm.batches import numbered, whole_runs, with_row, without_rows, written
 from postlytics.operators.common import bounded_broadcast
 from postlytics.sources.tables import read_table
 
@@ -157,7 +157,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, a table read from files, that :func:`exact_duplicates` keeps."""
+    """The rows of ``docs`` that :func:`exact_duplicates` keeps."""
+    docs = numbered(docs)
     return without_rows(docs, exact_duplicates(docs).where("NOT kept"))
 
 

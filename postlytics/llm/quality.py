@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.llm.batches import slices, utf8, with_row, word_starts, written
+from postlytics.llm.batches import slices, utf8, with_row, word_starts
 from postlytics.sources.tables import read_table
 
 #: Buckets of the hashed scorer, and documents it is fitted on at most.
@@ -85,6 +85,13 @@ class Words:
             ]
         )
 
+    def patterns(self) -> np.ndarray:
+        """The votes on each row: a digit for each labeller, 0 silent, 1 good, 2 bad, as a number in base 3."""
+        limits, shares = np.array(list(LABELLERS.values())), self.shares()
+        vote = np.where(shares <= limits[:, 0], 1, np.where(shares >= limits[:, 1], 2, 0))
+        vote[np.diff(self.rows) == 0] = 0  # nothing to go by
+        return vote @ 3 ** np.arange(len(limits))
+
     def features(self) -> np.ndarray:
         """The bucket of each word, hashed from its shape and from whether it repeats the one before."""
         shape = self.first.astype(np.uint64)
@@ -106,23 +113,18 @@ def _odd(place: np.ndarray) -> np.ndarray:
 
 
 def votes(docs: DataFrame) -> DataFrame:
-    """``pattern`` of each row: a digit for each labeller, 0 silent, 1 good, 2 bad, as a number in base 3."""
-    limits = np.array(list(LABELLERS.values()))
+    """``pattern`` of each row, see :meth:`Words.patterns`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text, ends = utf8(batch.column("text"))
             found = []
             for a, b in slices(ends):
-                words = Words(text[ends[a] : ends[b]], ends[a : b + 1] - ends[a])
-                shares = words.shares()
-                vote = np.where(shares <= limits[:, 0], 1, np.where(shares >= limits[:, 1], 2, 0))
-                vote[np.diff(words.rows) == 0] = 0  # nothing to go by
-                found.append(vote @ 3 ** np.arange(len(limits)))
+                found.append(Words(text[ends[a] : ends[b]], ends[a : b + 1] - ends[a]).patterns())
             patterns = np.concatenate(found) if found else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("_row"), pa.array(patterns)], ["_row", "pattern"])
+            yield pa.RecordBatch.from_arrays([pa.array(patterns)], ["pattern"])
 
-    return with_row(docs).select("_row", F.col("text").cast("string")).mapInArrow(run, "_row long, pattern long")
+    return docs.select(F.col("text").cast("string")).mapInArrow(run, "pattern long")
 
 
 def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -163,38 +165,42 @@ def fit_scorer(features: np.ndarray, good: np.ndarray, steps: int = 150) -> np.n
 
 
 def bucket_shares(docs: DataFrame) -> DataFrame:
-    """``_row, shares`` of every row: the share of its words in each bucket of the scorer, as 32-bit floats."""
+    """``_row, pattern, shares`` of every row: its votes, and the share of its words in each bucket as 32-bit floats."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text, ends = utf8(batch.column("text"))
-            found = []
+            patterns, found = [], []
             for i in range(batch.num_rows):
                 words = Words(text[ends[i] : ends[i + 1]], ends[i : i + 2] - ends[i])
                 n = max(len(words.starts), 1)
+                patterns.append(int(words.patterns()[0]))
                 found.append((np.bincount(words.features(), minlength=BUCKETS) / n).astype(np.float32).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("_row"), pa.array(found, pa.binary())], ["_row", "shares"])
+            columns = [batch.column("_row"), pa.array(patterns, pa.int64()), pa.array(found, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["_row", "pattern", "shares"])
 
-    return docs.select("_row", F.col("text").cast("string")).mapInArrow(run, "_row long, shares binary")
+    return docs.select("_row", F.col("text").cast("string")).mapInArrow(run, "_row long, pattern long, shares binary")
 
 
 def quality_scores(docs: DataFrame) -> DataFrame:
-    """``_row, doc_id, score, kept`` of every row of ``docs``, a table read from files; 1 is good.
+    """``_row, doc_id, score, kept`` of every row of ``docs``; 1 is good.
 
     All documents are voted on, and the accuracies of the labellers are estimated
     from the counts of all vote patterns. The scorer is fitted on the posteriors of
-    ``FITTED_DOCUMENTS`` documents drawn by hash, and scores every whole text.
+    ``FITTED_DOCUMENTS`` documents drawn by hash, and scores every whole text. A drawn
+    text is voted on again, so its label never depends on how another scan numbered it.
     Null texts and texts without words have nothing against them: they score by the
     constant alone and are kept. Other columns are ignored.
     """
-    voted = written(votes(docs), "quality-votes")
-    voted = voted.where("pattern > 0")  # texts without words say nothing about the labellers
+    voted = votes(docs).where("pattern > 0")  # texts without words say nothing about the labellers
     table = voted.groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).orderBy("pattern").toArrow()
     patterns, counts = table["pattern"].to_numpy(), table["n"].to_numpy()
     good = dict(zip(patterns.tolist(), posteriors(patterns, counts).tolist())) if len(patterns) else {}
-    drawn = voted.orderBy(F.xxhash64(F.lit("fit"), "_row")).limit(FITTED_DOCUMENTS)
-    sample = bucket_shares(with_row(docs).join(F.broadcast(drawn.select("_row")), "_row", "left_semi"))
-    sample = sample.join(F.broadcast(drawn), "_row").orderBy("_row").toArrow()
+    ticket = F.xxhash64(F.lit("fit"), "_row")
+    enough = FITTED_DOCUMENTS + 6 * FITTED_DOCUMENTS**0.5  # tickets below the bound vary in number
+    bound = min(int(enough / max(counts.sum(), 1) * 2**64), 2**64 - 1) - 2**63
+    drawn = bucket_shares(with_row(docs).where(ticket <= F.lit(bound))).where("pattern > 0")
+    sample = drawn.orderBy(ticket).limit(FITTED_DOCUMENTS).toArrow()
     if not sample.num_rows:
         return with_row(docs).select("_row", F.col("doc_id").cast("long"), F.lit(1.0).alias("score"), F.lit(True).alias("kept"))
     shares = np.frombuffer(b"".join(sample["shares"].to_pylist()), np.float32).reshape(-1, BUCKETS)

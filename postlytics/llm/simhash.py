@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlytics.llm.batches import LOWER, run_starts, whole_runs, with_row, without_rows, written
+from postlytics.llm.batches import LOWER, numbered, run_starts, whole_runs, with_row, without_rows, written
 from postlytics.llm.components import connected_components, join_up
 from postlytics.sources.tables import read_table
 
@@ -206,7 +206,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
 
 
 def without_near_copies(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """The rows of ``docs``, a table read from files, that :func:`near_duplicates` keeps."""
+    """The rows of ``docs`` that :func:`near_duplicates` keeps."""
+    docs = numbered(docs)
     return without_rows(docs, near_duplicates(docs, shingle_words, distance).where("NOT kept"))
 
 

@@ -95,6 +95,24 @@ def test_quality_rejects_junk_and_keeps_the_rest(spark):
     assert found[found.quality == 1].kept.mean() > 0.99
 
 
+def test_quality_does_not_depend_on_how_scans_split_the_files(spark, tmp_path, monkeypatch):
+    folder = tables("sf0.01")
+    read_table(spark, folder, "documents").repartition(6).write.parquet(str(tmp_path / "docs"))
+    docs, labels = spark.read.parquet(str(tmp_path / "docs")), read_table(spark, folder, "labels")
+    posteriors = quality.posteriors
+
+    def resplit(*args):
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        return posteriors(*args)
+
+    monkeypatch.setattr(quality, "posteriors", resplit)
+    try:
+        found = quality.quality_scores(docs).join(labels, "doc_id").toPandas()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert (found.kept == (found.quality == 1)).mean() > 0.97
+
+
 def test_quality_of_odd_texts(spark, tmp_path):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "One plain sentence."), (4, "One plain sentence.")]
     docs = table(spark, tmp_path, rows, "doc_id long, text string")
