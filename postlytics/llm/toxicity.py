@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from postlytics.sources.tables import read_table
 
-#: Letters of a subsequence, the longest stretch it may span, and the weight of each letter spanned.
+#: Most letters of a subsequence, the longest stretch it may span, and the weight of each letter spanned.
 LETTERS, SPAN, DECAY = 4, 6, 0.7
+#: Weight of a subsequence for each letter it is short of the most: short ones are common, but all that short words have.
+SHORT = 0.3
+#: Buckets that subsequences are hashed into, as a power of two.
+BUCKET_BITS = 22
 #: Letters of a window; longer words are read in windows that overlap by half.
 WINDOW = 16
 #: Bounds of the training: labelled documents, distinct windows, landmarks.
@@ -25,12 +29,17 @@ TOXIC_WEIGHT, RIDGE = 3.0, 0.1
 REMEMBERED = 500_000
 
 #: Places of a subsequence's letters, from its first, and their weight.
-GAPS = [((0, *rest), DECAY ** (rest[-1] + 1)) for rest in combinations(range(1, SPAN), LETTERS - 1)]
-
-#: Code of each character up to U+FFFF: 1-26 for a-z, 27 for the edge of a word, 28-31 for other letters, 0 for what is skipped.
-CODES = np.array([28 + c % 4 if c > 127 and chr(c).isalpha() else 0 for c in range(1 << 16)], np.uint8)
-CODES[97:123] = np.arange(1, 27)
-CODES[10] = 27
+GAPS = [
+    ((0, *rest), DECAY ** (rest[-1] + 1) * SHORT ** (LETTERS - n))
+    for n in range(2, LETTERS + 1)
+    for rest in combinations(range(1, SPAN), n - 1)
+]
+#: Odd multipliers that hash the letters of a subsequence by their order.
+MIX = [np.uint32(m) for m in (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F)]
+
+#: Code of each character: its own for a letter of any script, 1 for the edge of a word, 0 for what is skipped.
+CODES = np.array([c % 65521 if chr(c).isalpha() else 0 for c in range(0x33480)], np.uint16)
+CODES[10] = 1
 
 #: What a text's score depends on, see :func:`measures`.
 MEASURES = ["peak", "density", "amount"]
@@ -55,7 +64,7 @@ def windows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     text = "".join(f"\n{w.lower()}" for w in words) + "\n"
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     word = np.cumsum(points == 10) - 1
-    codes = CODES[np.minimum(points, 0xFFFF)]
+    codes = CODES[np.minimum(points, len(CODES) - 1)]
     solid = codes > 0
     codes, word = codes[solid], word[solid]
     sizes = np.bincount(word, minlength=len(words) + 1)[: len(words)]
@@ -71,14 +80,15 @@ def windows(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def subsequences(rows: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
-    """For each way to leave gaps: the subsequence at each place of each window as a number, 0 for none, and its weight."""
-    wide = rows.astype(np.int32)
+    """For each way to leave gaps: the bucket of the subsequence at each place of each window, 0 for none, and its weight."""
+    mixed = [rows * m for m in MIX]
     for places, weight in GAPS:
         n = WINDOW - places[-1]
-        value, real = np.zeros((len(rows), n), np.int32), wide[:, places[-1] : places[-1] + n] > 0
-        for p in places:
-            value = value * 32 + wide[:, p : p + n]
-        yield np.where(real, value, 0), weight
+        value = np.full((len(rows), n), len(places), np.uint32)
+        for letters, p in zip(mixed, places):
+            value += letters[:, p : p + n]
+        value = ((value ^ value >> np.uint32(15)) * MIX[0] >> np.uint32(32 - BUCKET_BITS)).astype(np.int32)
+        yield np.where(rows[:, places[-1] : places[-1] + n] > 0, np.maximum(value, 1), 0), weight
 
 
 def norms(rows: np.ndarray) -> np.ndarray:
@@ -124,7 +134,7 @@ def fit_windows(rows: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple
     The kernel counts common subsequences, less for wide gaps. Nyström landmarks, half
     of them seen in toxic documents more often than chance explains and half drawn
     evenly, stand for the kernel's space; a squared hinge loss is minimised there. The result is carried back to a
-    weight for each subsequence, which gives the same decisions without the landmarks.
+    weight for each bucket of subsequences, which gives the same decisions without the landmarks.
     """
     share = toxic.sum() / (toxic.sum() + clean.sum())
     due = (toxic + clean) * share
@@ -136,7 +146,7 @@ def fit_windows(rows: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple
     values = [(v, w) for v, w in subsequences(marks)]
     known = np.unique(np.concatenate([v.ravel() for v, _ in values]))
     known = known[known > 0]
-    place = np.zeros(32**LETTERS, np.int32)
+    place = np.zeros(2**BUCKET_BITS, np.int32)
     place[known] = np.arange(1, len(known) + 1)
     table = np.zeros((len(known) + 1, len(marks)), np.float32)
     for value, weight in values:
@@ -167,7 +177,7 @@ def fit_windows(rows: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> tuple
         if np.abs(new - solution).max() < 1e-6:
             break
         solution = new
-    weights = np.zeros(32**LETTERS, np.float32)
+    weights = np.zeros(2**BUCKET_BITS, np.float32)
     weights[known] = table[1:] @ (root @ solution[:-1])
     return weights, float(solution[-1])
 
@@ -240,7 +250,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, toxic in zip(batch.column("text"), batch.column("toxic")):
-                rows = np.unique(windows(list(set(spoken(text.as_py()))))[0].view(f"V{WINDOW}").ravel())
+                rows = np.unique(windows(list(set(spoken(text.as_py()))))[0].view(f"V{2 * WINDOW}").ravel())
                 flags = pa.array(np.full(len(rows), toxic.as_py()), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(rows.tolist(), pa.binary()), flags], ["seen", "toxic"])
 
@@ -254,8 +264,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     )
     toxic, clean = counted["toxic"].to_numpy(), counted["clean"].to_numpy()
     if not toxic.sum() or not clean.sum():
-        return Model(np.zeros(32**LETTERS, np.float32), 0.0, np.zeros(len(MEASURES)), -2.0 if not toxic.sum() else 2.0)
-    rows = np.frombuffer(b"".join(counted["seen"].to_pylist()), np.uint8).reshape(-1, WINDOW)
+        return Model(np.zeros(2**BUCKET_BITS, np.float32), 0.0, np.zeros(len(MEASURES)), -2.0 if not toxic.sum() else 2.0)
+    rows = np.frombuffer(b"".join(counted["seen"].to_pylist()), np.uint16).reshape(-1, WINDOW)
     weights, constant = fit_windows(rows, toxic, clean)
     known = measured(sample, weights, constant, ["toxic"]).toArrow()
     slopes, shift = calibrate(np.column_stack([known[m].to_numpy() for m in MEASURES]), known["toxic"].to_numpy())

@@ -87,6 +87,20 @@ def test_toxicity_tells_held_out_documents_apart(spark):
     assert all(0 <= r["score"] <= 1 for r in toxicity.toxicity(odd, model).collect())
 
 
+def test_toxicity_learns_short_words_of_any_script(spark):
+    # Made-up words: two of each alphabet stand for insults.
+    rng = random.Random(7)
+    for letters in ("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщ"):
+        made = list(dict.fromkeys("".join(rng.choices(letters, k=rng.choice([2, 3, 3, 5, 6]))) for _ in range(800)))
+        short = [w for w in made if len(w) < 4]
+        insults, fair = short[:2], [w for w in made if w not in short[:2]]
+        rows = [(i, " ".join([*rng.choices(fair, k=40), *insults[: 2 * (i % 5 == 0)]]), int(i % 5 == 0)) for i in range(1200)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+        model = toxicity.train(docs, docs.where("doc_id < 900").select("doc_id", "toxic"))
+        scored = toxicity.toxicity(docs.where("doc_id >= 900"), model).join(docs, "doc_id").toPandas()
+        assert scored[scored.toxic == 1].score.min() > scored[scored.toxic == 0].score.max()
+
+
 def test_quality_rejects_junk_and_keeps_the_rest(spark):
     folder = tables("sf0.01")
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
