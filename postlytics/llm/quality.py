@@ -93,7 +93,7 @@ class Words:
         return vote @ 3 ** np.arange(len(limits))
 
     def features(self) -> np.ndarray:
-        """The bucket of each word, hashed from its shape and from whether it repeats the one before."""
+        """The bucket of each word, hashed from its shape and from whether it repeats one of the two before."""
         shape = self.first.astype(np.uint64)
         for part, size in (
             (self.last, 8),
@@ -102,6 +102,7 @@ class Words:
             (np.minimum(self.loud, 3), 4),
             (np.minimum(self.signs, 3), 4),
             (self.repeats, 2),
+            (self.loops, 2),
         ):
             shape = shape * np.uint64(size) + part.astype(np.uint64)
         return ((shape * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)).astype(np.int64) % BUCKETS

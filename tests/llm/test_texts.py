@@ -127,6 +127,15 @@ def test_quality_does_not_depend_on_how_scans_split_the_files(spark, tmp_path, m
     assert (found.kept == (found.quality == 1)).mean() > 0.97
 
 
+def test_quality_rejects_two_words_in_turn(spark):
+    # Made-up texts: every tenth repeats two ordinary words in turn.
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghijklmno", k=rng.randrange(2, 10))) for _ in range(500)]
+    rows = [(i, " ".join(rng.choices(words, k=2) * 30 if i % 10 == 0 else rng.choices(words, k=60))) for i in range(1000)]
+    found = quality.quality_scores(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    assert (found.kept == (found.doc_id % 10 != 0)).all()
+
+
 def test_quality_of_odd_texts(spark, tmp_path):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "One plain sentence."), (4, "One plain sentence.")]
     docs = table(spark, tmp_path, rows, "doc_id long, text string")
