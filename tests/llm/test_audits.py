@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
 from collections import Counter, defaultdict
 
-from postlytics.llm import divergence
+from pyspark.sql import functions as F
+
+from postlytics.llm import divergence, rules
 from postlytics.sources.tables import read_table
 
 from ..conftest import tables
@@ -71,3 +75,43 @@ def test_shares_are_exact_beyond_64_bits(spark):
     assert divergence.shares(np.array(counts), np.array([size + terms] * 4)).tolist() == want
     df = spark.createDataFrame([(c, size, terms) for c in counts], "c long, s long, t long")
     assert [r[0] for r in df.select(divergence.share(df.c, df.s, df.t)).collect()] == want
+
+
+def expected_counts(text):
+    """The counts of one text, window by window."""
+    text = text or ""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    windows = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+    repeated = {i + j for i in range(len(words) - 4) if windows[tuple(words[i : i + 5])] > 1 for j in range(5)}
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines), len(lines) - len(set(lines)), len(repeated))
+
+
+def test_counts_of_texts_match_brute_force(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(["a ", "b ", "é\t", "a\n", "\r\n", "#", "\x1f", "\x85 ", "\u3000", " "], k=rng.randrange(80))) for _ in range(400)]
+    texts += [None, "", " \n \n", "x " * 9, "a b c d e " * 2, "a b c d e a b c d", "w " * 300_000, "same\nsame \nsame\n"]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1, "x") for i, t in enumerate(texts)], TEXTS)
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    found = {r["doc_id"]: r for r in rules.quality_verdicts(docs, labels).collect()}
+    for i, text in enumerate(texts):
+        want = expected_counts(text)
+        assert tuple(found[i][c] for c in rules.COUNTS) == want, text
+        assert found[i]["base_failed"] == (want[0] < 10 or 100 * want[5] > 20 * want[0]) == (not found[i]["kept"])
+    assert rules.quality_verdicts(docs.limit(0), labels).count() == 0
+
+
+def test_binomial_proof_is_exact():
+    for good in (1, 58, 59, 200, 1000):
+        for lost in (0, 1, 3, 12, 40):
+            tail = sum(math.comb(good, i) * 0.05**i * 0.95 ** (good - i) for i in range(min(lost, good) + 1))
+            assert rules.proven(min(lost, good), good, 0.05, 0.05) == (tail <= 0.05)
+
+
+def test_rules_catch_held_out_junk_and_spare_good_documents(spark):
+    """Cutoffs learnt from half of the labels judge the other half."""
+    docs, labels = (read_table(spark, tables("sf0.1"), name) for name in ("documents", "labels"))
+    seen = labels.where("crc32(cast(doc_id AS string)) % 2 = 0")
+    found = rules.quality_verdicts(docs, seen).join(labels.join(seen, "doc_id", "left_anti"), "doc_id").where("NOT base_failed")
+    rates = {r["quality"]: r["kept"] for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert rates[1] > 0.99 and rates[0] < 0.1
