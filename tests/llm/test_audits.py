@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 import re
@@ -9,7 +10,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from postlytics.llm import divergence, rules
+from postlytics.llm import divergence, rules, trie
 from postlytics.sources.tables import read_table
 
 from ..conftest import tables
@@ -115,3 +116,37 @@ def test_rules_catch_held_out_junk_and_spare_good_documents(spark):
     found = rules.quality_verdicts(docs, seen).join(labels.join(seen, "doc_id", "left_anti"), "doc_id").where("NOT base_failed")
     rates = {r["quality"]: r["kept"] for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert rates[1] > 0.99 and rates[0] < 0.1
+
+
+def expected_trie(conversations):
+    """Rows of the trie report from ``{conv_id: [(role, text), ...]}``, node by node."""
+    members = defaultdict(list)
+    for c in sorted(conversations):
+        for d in range(len(conversations[c]) + 1):
+            members[tuple(conversations[c][:d])].append(c)
+    rows = set()
+    for node, ids in members.items():
+        below = [m for m in members if m[: len(node)] == node]
+        leaves = [m for m in below if not any(len(n) == len(m) + 1 and n[:-1] == m for n in below)]
+        saved = sum((len(members[m]) - 1) * len(m[-1][1]) for m in below if m)
+        ends = ",".join(str(c) for c in ids if len(conversations[c]) == len(node))
+        children = sum(len(m) == len(node) + 1 for m in below)
+        parent = members[node[:-1]][0] if node else None
+        rows.add((ids[0], len(node), parent, len(ids), children, len(leaves), saved, hashlib.sha256(ends.encode()).hexdigest()))
+    return rows
+
+
+def test_conversation_trie_matches_brute_force(spark):
+    """Made-up chats that share openings, some longer than a piece, read in small shards."""
+    rng = random.Random(6)
+    chats = {c: [(rng.choice("ua"), rng.choice(["hi", "", "so é"])) for _ in range(rng.choice([1, 2, 3, 4, 5, 8, 9, 13]))] for c in range(-5, 90)}
+    chats |= {c: chats[3] for c in range(100, 160)} | {c: chats[3] + [("u", "more")] * (c % 7) for c in range(200, 240)}
+    rows = [(c, place if place else None, role, text or None, 0) for c, chat in chats.items() for place, (role, text) in enumerate(chat)]
+    rng.shuffle(rows)
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, node int").repartition(5)
+    silent = [900, 901]
+    ids = spark.createDataFrame([(c,) for c in [*silent, 3]], "conv_id long")
+    found = [tuple(r) for r in trie.trie_report(turns, ids, size=4, shard=40).collect()]
+    assert len(found) == len(set(found))
+    assert set(found) == expected_trie(chats | {c: [] for c in silent})
+    assert trie.trie_report(turns.limit(0)).count() == 0
