@@ -43,10 +43,8 @@ def hourly_distribution(parsed: DataFrame) -> DataFrame:
 
 
 def hour_label(hour: str = "hour") -> F.Column:
-    """The hour as at least two digits, zero-padded, after a '-' for a negative hour."""
-    h = F.col(hour).cast("bigint")
-    digits = F.format_string("%02d", F.abs(h))
-    return F.when(h < 0, F.concat(F.lit("-"), digits)).otherwise(digits)
+    """The hour as text, zero-padded to at least two characters, a minus sign included."""
+    return F.format_string("%02d", F.col(hour).cast("bigint"))
 
 
 def daily_hourly_counts(parsed: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ with ``message_id`` and reuse that partitioning without another shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,14 +63,14 @@ def parsed_fields(value: str = "value") -> dict:
     }
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per line, without a post id (a narrow projection, no shuffle).
 
-    Columns: value, source_file and the fields of :data:`PARSED_COLUMNS`
-    except ``post_id``.
+    Columns: value, source_file, those named in ``keep`` and the fields of
+    :data:`PARSED_COLUMNS` except ``post_id``.
     """
     fields = [c.alias(name) for name, c in parsed_fields("value").items()]
-    return lines.select("value", "source_file", *fields)
+    return lines.select("value", "source_file", *keep, *fields)
 
 
 def collapse_lines(lines: DataFrame) -> DataFrame:

@@ -35,23 +35,8 @@ _HAN_START = r"^\p{IsHan}"
 TOKEN_FIELDS = ["ri", "pos", "len", "term"]
 
 
-def dictionary_lengths(dictionary: DataFrame) -> list[int]:
-    """Distinct lengths (two or more characters) of the dictionary terms.
-
-    Bounded by the longest term, so collecting it is safe at any scale.
-    """
-    rows = (
-        dictionary.select(F.length("term").alias("n"))
-        .where(F.col("n") >= 2)
-        .distinct()
-        .collect()
-    )
-    return sorted(int(r["n"]) for r in rows)
-
-
-#: Characters of a chunk of a long run, and the pattern that cuts it.
+#: Characters of a chunk of a long run, at least; a chunk also holds the longest term.
 CHUNK = 64
-CHUNK_PATTERN = f"(?s).{{1,{CHUNK}}}"
 
 
 def segment_rows(posts: DataFrame, dictionary: DataFrame, keys: list[str], content: str = "content") -> DataFrame:
@@ -59,69 +44,49 @@ def segment_rows(posts: DataFrame, dictionary: DataFrame, keys: list[str], conte
 
     A post without any token keeps one row with a null term. ``dictionary``
     holds the candidate terms in a ``term`` column (repeats are harmless).
+
+    Each place of a Han run is looked up once, by its first two characters, which
+    name all terms that can start there.
     """
-    lengths = dictionary_lengths(dictionary)
-    max_len = max(lengths, default=1)
+    terms = dictionary.where(F.length("term") >= 2)
+    longest = terms.agg(F.max(F.length("term"))).first()[0] or 1
+    chunk = max(CHUNK, longest)
     runs = posts.select(
         *keys, F.posexplode_outer(F.regexp_extract_all(F.col(content), F.lit(RUN_PATTERN), 0)).alias("ri", "run")
     )
-    # A long run is cut into chunks, each followed by the start of the next one, so that
+    # A long run is cut into chunks, each followed by the next one, so that
     # looking up a place in it takes the same time wherever it is.
     is_han = F.coalesce(F.col("run").rlike(_HAN_START), F.lit(False))
-    runs = runs.withColumn("han", is_han).withColumn(
-        "chunks", F.when(F.col("han"), F.regexp_extract_all("run", F.lit(CHUNK_PATTERN), 0)).otherwise(F.array("run"))
-    )
+    cut = F.regexp_extract_all("run", F.lit(f"(?s).{{1,{chunk}}}"), 0)
+    runs = runs.withColumn("han", is_han).withColumn("chunks", F.when(F.col("han"), cut).otherwise(F.array("run")))
     following = F.slice("chunks", F.lit(2), F.size("chunks"))
     pieces = runs.select(
         *keys, "ri", "han", F.posexplode(F.arrays_zip(F.col("chunks").alias("own"), following.alias("after"))).alias("ci", "c")
-    ).select(*keys, "ri", "han", "ci", F.col("c.own").alias("own"), F.col("c.after").alias("after"))
-    ahead = F.concat("own", F.coalesce(F.substring("after", 1, max_len), F.lit("")))
-    pieces = pieces.select(*keys, "ri", "han", "ci", F.length("own").alias("n"), ahead.alias("run"))
-    widths = F.array(*[F.lit(x) for x in [1] + lengths])
-    han_candidates = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), F.col("n") - 1),
-            lambda p: F.filter(
-                F.transform(
-                    widths,
-                    lambda w: F.struct(
-                        (F.col("ci") * CHUNK + p).alias("pos"), w.alias("len"), F.substring(F.col("run"), p + 1, w).alias("term")
-                    ),
-                ),
-                lambda c: F.length(c["term"]) == c["len"],
-            ),
-        )
-    )
-    whole_run = F.array(F.struct(F.lit(0).alias("pos"), F.col("n").alias("len"), F.col("run").alias("term")))
-    candidates = F.when(F.col("run").isNull() | (F.col("n") == 0), F.lit(None)).when(F.col("han"), han_candidates).otherwise(
-        whole_run
-    )
-    exploded = pieces.select(*keys, "ri", "han", F.explode_outer(candidates).alias("c")).select(
-        *keys, "ri", "han", "c.pos", "c.len", "c.term"
-    )
-
-    terms = bounded_broadcast(
-        dictionary.where(F.length("term") >= 2).select("term").distinct().withColumn("in_dict", F.lit(True))
-    )
-    looked_up = exploded.join(terms, "term", "left")
-    is_word = F.col("han") & (F.col("len") >= 2) & F.col("in_dict").isNotNull()
-    kept = looked_up.where(
-        F.col("term").isNull() | ~F.coalesce(F.col("han"), F.lit(False)) | (F.col("len") == 1) | is_word
-    ).withColumn("is_word", is_word)
-
-    # A single character is covered when a word starting at most max_len-1 places
-    # before it (or at it) reaches past it.
-    cover = (
-        Window.partitionBy(*keys, "ri")
-        .orderBy("pos")
-        .rangeBetween(-(max_len - 1), 0)
+    ).select(*keys, "ri", "han", "ci", F.length("c.own").alias("n"), F.concat("c.own", F.coalesce("c.after", F.lit(""))).alias("run"))
+    places = F.transform(
+        F.sequence(F.lit(0), F.col("n") - 1),
+        lambda p: F.struct((F.col("ci") * chunk + p).alias("pos"), F.substring(F.col("run"), p + 1, F.lit(longest)).alias("ahead")),
     )
-    covered_to = F.max(F.when(F.col("is_word"), F.col("pos") + F.col("len"))).over(cover)
-    single = F.coalesce(F.col("han"), F.lit(False)) & (F.col("len") == 1)
-    with_cover = kept.withColumn("covered_to", F.when(single, covered_to))
-    return with_cover.where(
-        ~single | F.col("covered_to").isNull() | (F.col("covered_to") <= F.col("pos"))
-    ).select(*keys, "ri", "pos", "len", "term")
+    whole_run = F.array(F.struct(F.lit(0).alias("pos"), F.col("run").alias("ahead")))
+    places = pieces.select(*keys, "ri", "han", F.inline(F.when(F.col("han"), places).otherwise(whole_run)))
+
+    head = F.substring("ahead", 1, 2)
+    heads = terms.groupBy(F.substring("term", 1, 2).alias("head")).agg(F.collect_set("term").alias("terms"))
+    found = places.join(bounded_broadcast(heads), F.col("han") & (head == F.col("head")), "left")
+    matches = F.filter(F.coalesce("terms", F.array().cast("array<string>")), lambda t: F.startswith(F.col("ahead"), t))
+    found = found.select(*keys, "ri", "han", "pos", "ahead", matches.alias("matches"))
+
+    # A single character is covered when a word starting before it (or at it) reaches past it.
+    before = Window.partitionBy(*keys, "ri").orderBy("pos").rangeBetween(-(longest - 1), 0)
+    reach = F.max(F.col("pos") + F.array_max(F.transform("matches", F.length))).over(before)
+    found = found.withColumn("covered", F.coalesce(reach > F.col("pos"), F.lit(False)))
+
+    def tokens(of: F.Column) -> F.Column:
+        return F.transform(of, lambda t: F.struct(F.length(t).alias("len"), t.alias("term")))
+
+    single = F.when(~F.col("covered"), F.array(F.substring("ahead", 1, 1))).otherwise(F.array().cast("array<string>"))
+    han = F.concat("matches", single)
+    return found.select(*keys, "ri", "pos", F.inline(tokens(F.when(F.col("han"), han).otherwise(F.array("ahead")))))
 
 
 def drop_stop_words(rows: DataFrame, stop: DataFrame) -> DataFrame:

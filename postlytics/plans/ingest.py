@@ -223,17 +223,26 @@ def recrawl_engagement_growth(spark: SparkSession, tables: str) -> DataFrame:
     One grouped aggregate per message id, with map-side partial aggregation:
     the first line is the smallest ``(crawl hour, counter sum, line)`` struct,
     the last the smallest ``(-crawl hour, -counter sum, line)`` struct, and the
-    crawl hours are counted distinct. A post crawled very often costs one
+    crawl hours are counted distinct. A line without a crawl hour is neither, if
+    there is another. A post crawled very often costs one
     partial row per map task, not one hot window.
     """
     valid = valid_post_lines(spark, tables)
     picked = valid.groupBy("message_id").agg(
         F.countDistinct("crawled_at").alias("n_crawls"),
         F.min(
-            F.struct(seconds("crawled_at").alias("k1"), F.col("counter_sum").alias("k2"), F.col("value").alias("k3"), "crawled_at", "counter_sum")
+            F.struct(
+                F.isnull("crawled_at").alias("k0"),
+                seconds("crawled_at").alias("k1"),
+                F.col("counter_sum").alias("k2"),
+                F.col("value").alias("k3"),
+                "crawled_at",
+                "counter_sum",
+            )
         ).alias("f"),
         F.min(
             F.struct(
+                F.isnull("crawled_at").alias("k0"),
                 (-seconds("crawled_at")).alias("k1"),
                 (-F.col("counter_sum")).alias("k2"),
                 F.col("value").alias("k3"),

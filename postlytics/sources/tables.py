@@ -67,8 +67,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Crawl line files read as text: one row per line, with the file it came from.
 
     ``path`` may be a folder, a glob or a list of files on any Hadoop file system.
+    Only a line feed ends a line, so a carriage return stays part of the text.
     """
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.col("value"), F.input_file_name().alias("source_file")
     )
 

@@ -43,7 +43,7 @@ from postlytics.operators.parse import number_lines, parse_lines
 from postlytics.operators.validate import POST_COLUMNS, valid_of, with_reasons
 from postlytics.plans import classify
 from postlytics.plans import words as W
-from postlytics.plans.ingest import CHECKED_LINES_CTE
+from postlytics.plans.ingest import CHECKED_LINES_CTE, POSTS_SCHEMA
 from postlytics.sources.tables import LINES_SCHEMA, read_lexicon, read_topics
 from postlytics.streaming.batchlog import BATCH_COLUMN, batch_writer, read_batches, read_latest, write_batch
 from postlytics.streaming.engagement import seconds
@@ -68,7 +68,7 @@ def read_line_stream(spark: SparkSession, source: str, files_per_batch: int = 24
         spark.readStream.schema(LINES_SCHEMA)
         .option("maxFilesPerTrigger", int(files_per_batch))
         .parquet(source)
-        .select("value", "source_file")
+        .select("value", "source_file", F.input_file_name().alias("stream_file"))
     )
 
 
@@ -108,6 +108,7 @@ def _valid_stream(spark: SparkSession, source: str, tables: str, files_per_batch
 def _latest_key() -> Column:
     """Smallest for the line the posts table keeps, carrying the post columns."""
     return F.struct(
+        F.isnull("crawled_at").alias("k_missing"),
         (-seconds("crawled_at")).alias("k_crawl"),
         (-F.col("counter_sum")).alias("k_sum"),
         F.col("value").alias("k_value"),
@@ -116,9 +117,9 @@ def _latest_key() -> Column:
 
 
 def _quarantine_rows(batch: DataFrame) -> DataFrame:
-    """Rejected lines of one micro-batch, copies counted (a batch delivered twice changes nothing)."""
+    """Rejected lines of one micro-batch, copies counted for each stream file."""
     rejected = batch.where(F.col("reasons") != "")
-    return rejected.groupBy("value", "source_file", "reasons").agg(F.count(F.lit(1)).alias("n"))
+    return rejected.groupBy("value", "source_file", "reasons", "stream_file").agg(F.count(F.lit(1)).alias("n"))
 
 
 def run_ingest(
@@ -134,7 +135,7 @@ def run_ingest(
     touched.
     """
     lines = read_line_stream(spark, source, files_per_batch)
-    checked = with_reasons(parse_lines(lines), read_topics(spark, tables))
+    checked = with_reasons(parse_lines(lines, ["stream_file"]), read_topics(spark, tables))
     quarantine_q = _start(
         checked, out, "quarantine", batch_writer(os.path.join(out, "quarantine"), _quarantine_rows), mode="append"
     )
@@ -147,12 +148,17 @@ def run_ingest(
 
 def read_ingested_posts(spark: SparkSession, out: str) -> DataFrame:
     """The current posts table of :func:`run_ingest`: one row per message id."""
-    latest = read_latest(spark, os.path.join(out, "posts"), ["message_id"])
+    schema = f"message_id string, _post struct<{POSTS_SCHEMA.removeprefix('message_id string, ')}>"
+    latest = read_latest(spark, os.path.join(out, "posts"), ["message_id"], schema)
     return latest.select("message_id", *[F.col(f"_post.{c}").alias(c) for c in POST_COLUMNS if c != "message_id"])
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    """Every rejected line of :func:`run_ingest` with its reasons, copies kept."""
+    """Every rejected line of :func:`run_ingest` with its reasons, copies kept.
+
+    The copies of a line are those of the stream file that has most of them, so neither
+    the grouping of files into micro-batches nor a file that arrives again changes the table.
+    """
     stored = read_batches(spark, os.path.join(out, "quarantine"), "value string, source_file string, reasons string, n bigint")
     per_line = stored.groupBy("value", "source_file", "reasons").agg(F.max("n").alias("n"))
     return per_line.select("value", "source_file", "reasons", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_copy")).drop(
@@ -184,6 +190,7 @@ def run_dedupe(spark: SparkSession, source: str, tables: str, out: str, files_pe
     """
     valid = _valid_stream(spark, source, tables, files_per_batch)
     first = F.struct(
+        F.isnull("crawled_at").alias("k_missing"),
         seconds("crawled_at").alias("k_crawl"),
         F.col("value").alias("k_value"),
         "posted_at",
@@ -199,7 +206,7 @@ def run_dedupe(spark: SparkSession, source: str, tables: str, out: str, files_pe
         F.min(first).alias("_first"), F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch")
     )
     new_posts = sightings.where(F.col("first_batch") == F.col("last_batch")).select("message_id", "_first.*").drop(
-        "k_crawl", "k_value"
+        "k_missing", "k_crawl", "k_value"
     )
     target = os.path.join(out, "dedupe")
     _run(_start(new_posts, out, "dedupe", batch_writer(target)))
@@ -326,7 +333,7 @@ def run_hourly_topic_windows(
         return accepted.groupBy(_window_start(), "topic", "message_id").agg(F.count(F.lit(1)).alias("n"))
 
     def finish(stored: DataFrame) -> DataFrame:
-        per_post = stored.groupBy("window_start", "topic", "message_id").agg(F.sum("n").alias("n"))
+        per_post = stored.groupBy("window_start", "topic", "message_id").agg(F.max("n").alias("n"))
         return per_post.groupBy(
             "window_start", F.timestamp_add("HOUR", F.lit(1), "window_start").alias("window_end"), "topic"
         ).agg(F.sum("n").cast("bigint").alias("n_lines"), F.count(F.lit(1)).alias("n_posts"))

@@ -88,6 +88,19 @@ def test_a_crawl_hour_in_two_files_is_one_hour(spark, make_tables, tmp_path):
         assert late.count() == 0
 
 
+def test_quarantine_counts_do_not_depend_on_batch_grouping(spark, make_tables, tmp_path):
+    """Made-up bad lines: two copies in one file, of which one arrives again in another file."""
+    folder = make_tables(spark, topic_classes=[("t1", 0)])
+    source = str(tmp_path / "source")
+    for i, copies in enumerate((2, 1)):
+        target = os.path.join(source, f"file={i}")
+        rows = [("bad", "crawl/2024-03-05/10/shard-0000.txt")] * copies
+        spark.createDataFrame(rows, "value string, source_file string").coalesce(1).write.parquet(target)
+    for files in (1, 2):
+        _, quarantine = jobs.run_ingest(spark, source, folder, str(tmp_path / f"out{files}"), files_per_batch=files)
+        assert quarantine.count() == 2
+
+
 def test_first_sightings_and_final_windows_are_emitted_once(spark, tmp_path):
     folder = tables("sf0.001")
     source, out = str(tmp_path / "source"), str(tmp_path / "out")

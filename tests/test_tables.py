@@ -12,6 +12,7 @@ from postlytics.operators import activity
 from postlytics.operators.common import global_row_index
 from postlytics.operators.text import segment_rows
 from postlytics.plans import classify, ingest, posts, words
+from postlytics.sources.tables import read_text_lines
 from postlytics.streaming import engagement
 
 from .conftest import rows_of, tables
@@ -121,3 +122,30 @@ def test_svm_labels_of_new_posts_follow_their_words(spark):
     joined = labelled.join(fresh.select("post_id", "content"), "post_id")
     assert joined.groupBy("content").agg(F.countDistinct("predicted_topic").alias("n")).where("n > 1").isEmpty()
     assert labelled.where("predicted_topic IS NULL").isEmpty()
+
+
+def test_long_terms_are_found_at_every_offset(spark):
+    """A made-up term longer than a chunk, after runs of other characters."""
+    term = "长" * 35 + "词" * 35
+    posts_ = spark.createDataFrame([(n, "甲" * n + term + "乙") for n in range(0, 140, 7)], "id int, content string")
+    dictionary = spark.createDataFrame([(term,), ("词乙",)], "term string")
+    found = segment_rows(posts_, dictionary, ["id"]).where("len > 1").groupBy("id").agg(F.collect_set(F.struct("pos", "len")).alias("w"))
+    assert {r["id"]: {tuple(w) for w in r["w"]} for r in found.collect()} == {n: {(n, 70), (n + 69, 2)} for n in range(0, 140, 7)}
+
+
+def test_hours_below_zero_keep_two_characters(spark):
+    hours = spark.createDataFrame([(-15,), (-5,), (0,), (7,), (123,)], "hour int")
+    assert [r[0] for r in hours.select(activity.hour_label("hour")).collect()] == ["-15", "-5", "00", "07", "123"]
+
+
+def test_only_a_line_feed_ends_a_line_of_text(spark, tmp_path):
+    (tmp_path / "lines.txt").write_bytes("a\rb\r\nc\n".encode())
+    assert sorted(r["value"] for r in read_text_lines(spark, str(tmp_path)).collect()) == ["a\rb\r", "c"]
+
+
+def test_lines_without_a_crawl_hour_are_neither_first_nor_last(spark, make_tables):
+    counted = [("1;;;;0;;;;0", HOUR_5), ("5;;;;0;;;;0", HOUR_6), ("9;;;;0;;;;0", "crawl/unknown.txt")]
+    rows = [(line(A, "2024-03-05 09:00:00", counters=c), source) for c, source in counted]
+    folder = make_tables(spark, post_lines=rows, topic_classes=[("t1", 0)])
+    found = ingest.recrawl_engagement_growth(spark, folder).select("first_score", "last_score", "growth").collect()
+    assert [tuple(r) for r in found] == [(1, 5, 4)]
