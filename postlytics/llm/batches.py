@@ -32,24 +32,48 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called that."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+#: Marks the column that :func:`numbered` adds, and the name that a column of the table's own gives way to.
+NUMBERED, OWN_ROW = {"row_number": True}, "_row of the table"
+
+
 def with_row(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_row``, a number that tells its rows apart; documents that :func:`numbered` wrote keep theirs.
 
     Numbers given here hold for one scan only: the next one may split the files
-    otherwise, as that depends on the cores registered when it starts.
+    otherwise, as that depends on the cores registered when it starts. A column
+    ``_row`` of the table's own is replaced.
     """
-    return docs if "_row" in docs.columns else docs.withColumn("_row", F.monotonically_increasing_id())
+    if any(f.name == "_row" and f.metadata == NUMBERED for f in docs.schema.fields):
+        return docs
+    return docs.withColumn("_row", F.monotonically_increasing_id())
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, written to the shared folder, so that every scan reads the same numbers."""
-    return written(with_row(docs), "numbered-documents")
+    """``docs`` with ``_row``, written to the shared folder, so that every scan reads the same numbers.
+
+    A column ``_row`` of the table's own is set aside; :func:`unnumbered` puts it back.
+    """
+    number = F.monotonically_increasing_id().alias("_row", metadata=NUMBERED)
+    return written(docs.withColumnRenamed("_row", OWN_ROW).select("*", number), "numbered-documents")
+
+
+def unnumbered(docs: DataFrame) -> DataFrame:
+    """Undo :func:`numbered`: the columns of the table as they were."""
+    return docs.drop("_row").withColumnRenamed(OWN_ROW, "_row")
 
 
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs``, as :func:`numbered` returns them, without the rows whose ``_row`` is in ``dropped``."""
     rows = written(dropped.select("_row"), "dropped-rows")
-    return docs.join(bounded_broadcast(rows), "_row", "left_anti").drop("_row")
+    return unnumbered(docs.join(bounded_broadcast(rows), "_row", "left_anti"))
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

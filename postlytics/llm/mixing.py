@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlytics.llm.batches import numbered, with_row, word_counts, written
+from postlytics.llm.batches import free_name, numbered, unnumbered, with_row, word_counts, written
 from postlytics.operators.common import bounded_broadcast
 from postlytics.sources.tables import read_table
 
@@ -140,13 +140,12 @@ def mix(docs: DataFrame, weights: Sequence[float], budget: float = 1.5, most: in
 def mixed(docs: DataFrame, weights: Sequence[float], budget: float = 1.5, most: int = 2) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as :func:`mix` takes it."""
     docs = numbered(docs)
-    copies = mix(docs, weights, budget, most).where("copies <> 1").select("_row", F.col("copies").alias("_copies"))
-    times = F.coalesce(F.col("_copies"), F.lit(1))
-    return (
-        docs.join(bounded_broadcast(copies), "_row", "left")
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times)))
-        .drop("_row", "_copies", "_copy")
+    times, copy = free_name(docs, "times"), free_name(docs, "copy")
+    copies = mix(docs, weights, budget, most).where("copies <> 1").select("_row", F.col("copies").alias(times))
+    repeated = docs.join(bounded_broadcast(copies), "_row", "left").withColumn(
+        copy, F.explode(F.array_repeat(F.lit(0), F.coalesce(times, F.lit(1))))
     )
+    return unnumbered(repeated.drop(times, copy))
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

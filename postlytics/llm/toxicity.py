@@ -21,8 +21,10 @@ SHORT = 0.3
 BUCKET_BITS = 22
 #: Letters of a window; longer words are read in windows that overlap by half.
 WINDOW = 16
-#: Bounds of the training: labelled documents, distinct windows, landmarks.
-TRAINED_DOCUMENTS, TRAINED_WINDOWS, LANDMARKS = 8000, 40_000, 512
+#: Bounds of the training: labelled documents, the most frequent windows, the most telling ones, landmarks.
+TRAINED_DOCUMENTS, TRAINED_WINDOWS, TELLING_WINDOWS, LANDMARKS = 8000, 40_000, 10_000, 512
+#: A window is telling if toxic documents hold it so many standard deviations more often than chance explains.
+TELLING = 2.0
 #: How much more a window's toxic documents weigh than its clean ones, and the ridge of the fit.
 TOXIC_WEIGHT, RIDGE = 3.0, 0.1
 #: Words a task remembers the score of.
@@ -228,7 +230,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit the model on the texts of ``docs`` whose ``doc_id`` is in ``labels`` with ``toxic`` 0 or 1.
 
     At most ``TRAINED_DOCUMENTS`` labels, drawn by hash, are used, so only their texts
-    are moved. Every distinct window of a document counts once for its label. Without
+    are moved. Every distinct window of a document counts once for its label. Frequent
+    windows are trained on, and rare ones that toxic documents alone bring up. Without
     documents of both labels the model scores every text alike.
     """
     drawn = (
@@ -258,10 +261,14 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
         sample.mapInArrow(run, "seen binary, toxic long")
         .groupBy("seen")
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-        .orderBy(F.desc(F.col("toxic") + F.col("clean")), F.xxhash64("seen"))
-        .limit(TRAINED_WINDOWS)
-        .toArrow()
+        .withColumn("n", F.col("toxic") + F.col("clean"))
+        .checkpoint()
     )
+    share = F.lit(counted.agg(F.try_divide(F.sum("toxic"), F.sum("n"))).first()[0] or 0.0)
+    lift = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
+    frequent = counted.orderBy(F.desc("n"), F.xxhash64("seen")).limit(TRAINED_WINDOWS)
+    telling = counted.where(lift >= TELLING).orderBy(lift.desc(), F.xxhash64("seen")).limit(TELLING_WINDOWS)
+    counted = frequent.union(telling).distinct().orderBy(F.desc("n"), F.xxhash64("seen")).toArrow()
     toxic, clean = counted["toxic"].to_numpy(), counted["clean"].to_numpy()
     if not toxic.sum() or not clean.sum():
         return Model(np.zeros(2**BUCKET_BITS, np.float32), 0.0, np.zeros(len(MEASURES)), -2.0 if not toxic.sum() else 2.0)

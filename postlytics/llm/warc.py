@@ -12,6 +12,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.llm.batches import written
+from postlytics.operators.common import bounded_broadcast
 from postlytics.session import new_run_dir
 from postlytics.sources.tables import read_table
 
@@ -19,10 +21,10 @@ from postlytics.sources.tables import read_table
 SAMPLE_PAGES, SAMPLE_BYTES, DICTIONARY_BYTES = 2000, 8192, 65536
 #: First bytes of the skippable frame that holds the dictionary.
 DICTIONARY_FRAME = (0x184D2A5D).to_bytes(4, "little")
-#: An empty skippable frame. All its bytes are ASCII, so that the text writer can put it after each record.
+#: An empty skippable frame. All its bytes are ASCII, so that the text writer can end a file with it.
 EMPTY_FRAME = (0x184D2A50).to_bytes(4, "little") + bytes(4)
-#: Records of one file at most; files are read back whole.
-FILE_RECORDS = 20_000
+#: Compressed bytes from which a file is full; files are read back whole, so only a record of 2 GB is too large.
+FILE_BYTES = 32 << 20
 FIELDS = re.compile(rb"^([A-Za-z-]+): *(.*?)\r$", re.MULTILINE)
 
 
@@ -66,7 +68,7 @@ def build_dictionary(pages: DataFrame) -> bytes:
         return b""
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
     """Write a WARC record for each row of ``pages`` (``page_id, url, html``) into files under ``path``.
 
     Of rows with equal payloads, the one with the largest ``page_id`` (a null one is
@@ -74,40 +76,40 @@ def write_archives(pages: DataFrame, path: str) -> None:
     an empty payload. Rows that share this page id and payload are all written in full.
 
     A file starts with the dictionary in a skippable frame; each record is a frame of
-    its own, so a reader can start at any of them. An empty frame follows each, which
-    readers skip.
+    its own, so a reader can start at any of them. An empty frame, which readers skip,
+    ends the file. A file takes records up to ``file_bytes``, and the one that passes it.
+    Only the digests of payloads are compared and moved, not the pages.
+
+    An empty table gives no records, and other columns are ignored.
     """
     dictionary = build_dictionary(pages)
     html = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html")).withColumn(
         "payload", F.sha2("html", 256)
     )
-    first = rows.groupBy("payload").agg(F.max("page_id").alias("first_id"))
+    repeated = rows.groupBy("payload").agg(F.max("page_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = written(repeated.select("payload", "first_id"), "repeated-payloads")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         press = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=True).compress
         head = DICTIONARY_FRAME + len(dictionary).to_bytes(4, "little") + dictionary
-        written = 0
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                frames = []
-                for page_id, url, html, first_id in zip(*[c.to_pylist() for c in batch.columns]):
-                    if written % FILE_RECORDS == 0:
-                        frames.append(head)
-                        written += 1
-                    frames.append(press(warc_record(page_id, url, html, page_id != first_id, first_id)))
-                    written += 1
-                yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
-
-    frames = rows.join(first, "payload").select("page_id", "url", "html", "first_id").mapInArrow(run, "frame binary")
-    (
-        frames.select(F.col("frame").cast("string"))
-        .write.option("lineSep", EMPTY_FRAME.decode())
-        .option("maxRecordsPerFile", FILE_RECORDS)
-        .text(path)
-    )
+        frames, size = [head], 0
+        for batch in batches:
+            for page_id, url, html, first_id in zip(*batch.columns):
+                page_id, first_id = page_id.as_py(), first_id.as_py()
+                frames.append(press(warc_record(page_id, url.as_py(), html.as_py(), page_id != first_id, first_id)))
+                size += len(frames[-1])
+                if size >= file_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array([b"".join(frames)], pa.binary())], ["file"])
+                    frames, size = [head], 0
+        if size:
+            yield pa.RecordBatch.from_arrays([pa.array([b"".join(frames)], pa.binary())], ["file"])
+
+    first_id = F.coalesce("first_id", "page_id").alias("first_id")
+    rows = rows.join(bounded_broadcast(repeated), "payload", "left").select("page_id", "url", "html", first_id)
+    files = rows.mapInArrow(run, "file binary").select(F.col("file").cast("string"))
+    files.write.option("lineSep", EMPTY_FRAME.decode()).option("maxRecordsPerFile", 1).text(path)
 
 
 def frames_of(data: bytes) -> Iterator[bytes]:

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import xxhash
 
-from postlytics.llm import exact, pivots, simhash
+from postlytics.llm import exact, mixing, pivots, quality, simhash
 from postlytics.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, print string, _at int"
@@ -68,6 +68,20 @@ def test_repeated_rows_leave_one(spark, tmp_path):
     assert sorted(r["doc_id"] for r in simhash.without_near_copies(docs).collect()) == [1, 2]
 
 
+def test_columns_named_as_ours_are_kept(spark, tmp_path):
+    """A table with columns of its own that the operators use names of for themselves."""
+    path = str(tmp_path / "rows")
+    rows = [(1, "same", 7, 1, "a", 5), (2, "same", 7, 2, "b", 5), (3, "other", 7, 3, "c", 5)]
+    spark.createDataFrame(rows, "doc_id long, text string, _row int, times int, source string, copy int").write.parquet(path)
+    docs = spark.read.parquet(path)
+    for unique in (exact.without_exact_copies(docs), simhash.without_near_copies(docs)):
+        assert unique.columns == docs.columns
+        assert sorted(tuple(r) for r in unique.collect()) == [rows[0], rows[2]]
+    mixed = mixing.mixed(docs, [1], budget=2.0)
+    assert mixed.columns == docs.columns and sorted(tuple(r) for r in mixed.collect()) == sorted(rows * 2)
+    assert sorted(r["kept"] for r in quality.quality_scores(docs).collect()) == [True] * 3
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     text = "Straße A b c A b c A b c d"
     words = "straße a b c a b c a b c d".split()

@@ -101,6 +101,19 @@ def test_toxicity_learns_short_words_of_any_script(spark):
         assert scored[scored.toxic == 1].score.min() > scored[scored.toxic == 0].score.max()
 
 
+def test_toxicity_learns_rare_insults(spark, monkeypatch):
+    """Made-up words: every tenth toxic document has one insult that no frequent window covers."""
+    monkeypatch.setattr(toxicity, "TRAINED_WINDOWS", 60)
+    rng = random.Random(9)
+    fair = list(dict.fromkeys("".join(rng.choices("abcdefghijkl", k=6)) for _ in range(60)))
+    insults = ["zozqyx", "xyvuwzz"]
+    rows = [(i, " ".join([*rng.sample(fair, 40), *([insults[i // 5 % 2]] if i % 5 == 0 else [])]), int(i % 5 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs, docs.where("doc_id < 100").select("doc_id", "toxic"))
+    scored = toxicity.toxicity(docs.where("doc_id >= 100"), model).join(docs, "doc_id").toPandas()
+    assert scored[scored.toxic == 1].score.min() > scored[scored.toxic == 0].score.max()
+
+
 def test_quality_rejects_junk_and_keeps_the_rest(spark):
     folder = tables("sf0.01")
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
@@ -183,6 +196,19 @@ def test_archives_round_trip(spark, tmp_path):
         assert found[i]["payload"] is None or bytes(found[i]["payload"]) == (h or "").encode()
 
 
+def test_archives_are_cut_by_bytes(spark, tmp_path):
+    rng = random.Random(8)
+    rows = [(i, None, rng.randbytes(20_000).hex()) for i in range(40)]
+    pages = table(spark, tmp_path, rows, "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "warc"), file_bytes=100_000)
+    sizes = [f.stat().st_size for f in (tmp_path / "warc").glob("part-*")]
+    assert len(sizes) >= 8 and max(sizes) < 100_000 + 25_000 + warc.DICTIONARY_BYTES
+    found = warc.read_archives(spark, str(tmp_path / "warc")).select("page_id", "payload").collect()
+    assert {r["page_id"]: bytes(r["payload"]).decode() for r in found} == {i: h for i, _, h in rows}
+    warc.write_archives(pages.limit(0), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_mix_meets_targets_and_nests(spark, tmp_path):
     rng = random.Random(6)
     rows = [(i, "w " * rng.randrange(1, 60), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]
