@@ -22,6 +22,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+def checkpoint_in_place(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` so that later plans know how its rows are spread and sorted.
+
+    Spark forgets both for a plan that it adapts while it runs, and then shuffles and
+    sorts again for every window or grouping. For tables that many steps read by the same key.
+    """
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def ranked_top(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``max(k, 0)`` rows by ``order`` with a 0-based ``rank``.
 

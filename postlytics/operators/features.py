@@ -17,12 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions import columns as C
-from postlytics.operators.common import bounded_broadcast
 
 # Hash buckets of the term-frequency vectors (2^20).
 NUM_FEATURES = 1 << 20
-# Largest IDF table we broadcast: one row per bucket at most.
-IDF_BROADCAST_ROWS = NUM_FEATURES
 
 
 def bucket(term: Column | str, num_features: int = NUM_FEATURES) -> Column:
@@ -65,7 +62,7 @@ def fit_idf(tf: DataFrame, n_docs: int, weight: str | None = None) -> DataFrame:
 
 def tfidf(tf: DataFrame, idf: DataFrame, unseen_idf: float) -> DataFrame:
     """``keys + (feature, value)`` with value = tf * idf; a bucket missing from ``idf`` weighs ``unseen_idf``."""
-    lookup = bounded_broadcast(idf.select("feature", "idf"), IDF_BROADCAST_ROWS)
+    lookup = F.broadcast(idf.select("feature", "idf"))  # a row for each bucket at most
     return (
         tf.join(lookup, "feature", "left")
         .withColumn("value", F.col("tf") * F.coalesce(F.col("idf"), F.lit(float(unseen_idf))))

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlytics.operators.common import bounded_broadcast
+from postlytics.operators.common import checkpoint_in_place
 from postlytics.operators.features import NUM_FEATURES
 from postlytics.session import shared_dir
 
@@ -58,7 +58,7 @@ def linear_scores(
     """
     if not params:
         return rows.select(*keys, F.lit(0).cast("bigint").alias("target"), F.lit(0.0).alias("score")).where(F.lit(False))
-    w = bounded_broadcast(bucket_weights(weights, [p.target for p in params]), NUM_FEATURES)
+    w = F.broadcast(bucket_weights(weights, [p.target for p in params]))  # a row for each bucket at most
     x = F.coalesce(F.col("value"), F.lit(0.0))
     dots = [F.sum(x * F.coalesce(F.get("w", F.lit(i)), F.lit(0.0))).alias(f"_dot{i}") for i in range(len(params))]
     summed = rows.select(*keys, "feature", "value").join(w, "feature", "left").groupBy(*keys).agg(F.sum(x).alias("_mass"), *dots)
@@ -222,13 +222,13 @@ def fit_linear_svm(
 
     with the full training set as the batch. All targets train in the same pass
     over the feature rows, each with a column of its own. Per step: the margins are
-    window sums per post (no shuffle), and one aggregate by bucket, with map-side
+    window sums per post (no shuffle and no sort), and one aggregate by bucket, with map-side
     partial sums, gives the new weights: at most one row for each bucket, so they
     are always broadcast. They are checkpointed, so the lineage stays one step long.
     """
     shared_dir(spark)
     rows = train_rows.where(F.col("feature").isNotNull()).select(*keys, "class_id", "feature", "value")
-    rows = rows.checkpoint(eager=True)
+    rows = checkpoint_in_place(rows.repartition(*keys).sortWithinPartitions(*keys))
     per_post = Window.partitionBy(*keys)
     y = [F.when(F.col("class_id") == int(t), F.lit(1.0)).otherwise(F.lit(-1.0)) for t in targets]
     names = [f"w{i}" for i in range(len(targets))]

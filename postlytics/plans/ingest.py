@@ -166,15 +166,14 @@ def quarantine_rejected_lines(spark: SparkSession, tables: str, out: str | None
 def write_ingest(spark: SparkSession, tables: str, out: str) -> tuple[str, str]:
     """Write the quarantine table and the posts table (partitioned by post_date) under ``out``.
 
-    Both outputs derive from one parse of the lines; the parsed, validated
-    lines are checkpointed so the two writes do not parse twice. Each run writes
+    Each output reads and parses the lines itself: parsing needs no shuffle, so that costs
+    less than storing all parsed lines for both. Each run writes
     tables of its own in a new folder under ``out`` and returns their paths, so a
     repeated run gives the same table again and never removes an older one.
     """
-    shared_dir(spark)
     out = os.path.join(out, f"run-{uuid.uuid4().hex[:12]}")
     parsed = parse_lines(read_post_lines(spark, tables))
-    checked = with_reasons(parsed, read_topics(spark, tables)).checkpoint(eager=True)
+    checked = with_reasons(parsed, read_topics(spark, tables))
     quarantine_path = os.path.join(out, "quarantine")
     posts_path = os.path.join(out, "posts")
     sinks.write_table(rejected_of(checked), quarantine_path)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from postlytics.operators.common import checkpoint_in_place
 from postlytics.plans import classify, lines, words
 
 from .conftest import tables
@@ -48,3 +51,12 @@ def test_top_per_group_limits_rows_before_the_shuffle(spark):
 
     text = plan_text(posts.top_posts_per_topic(spark, tables("sf0.001")))
     assert "WindowGroupLimit [topic" in text
+
+
+def test_rows_checkpointed_in_place_need_no_shuffle_or_sort_by_their_key(spark):
+    rows = spark.range(1000).select((F.col("id") % 50).alias("k"), "id")
+    kept = checkpoint_in_place(rows.repartition("k").sortWithinPartitions("k"))
+    sums = kept.withColumn("s", F.sum("id").over(Window.partitionBy("k")))
+    plan = plan_text(sums)
+    assert "Exchange" not in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
