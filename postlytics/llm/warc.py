@@ -55,12 +55,9 @@ def warc_record(page_id: int | None, url: str | None, html: bytes, revisits: boo
 
 def build_dictionary(pages: DataFrame) -> bytes:
     """A dictionary trained on the records of ``SAMPLE_PAGES`` pages drawn by hash; empty if there are too few."""
-    drawn = (
-        pages.select("page_id", F.substring(F.col("html").cast("binary"), 1, SAMPLE_BYTES).alias("html"))
-        .orderBy(F.xxhash64("page_id"), "page_id")
-        .limit(SAMPLE_PAGES)
-        .toArrow()
-    )
+    ids = pages.select("page_id").where("page_id IS NOT NULL").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
+    start = F.substring(F.col("html").cast("binary"), 1, SAMPLE_BYTES).alias("html")
+    drawn = pages.join(F.broadcast(ids.distinct()), "page_id").select("page_id", start).limit(SAMPLE_PAGES).toArrow()
     records = [warc_record(i, None, h or b"", False, None) for i, h in zip(*[c.to_pylist() for c in drawn.columns])]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, records, threads=1).as_bytes()
