@@ -18,6 +18,8 @@ from postlytics.plans.ingest import posts as ingested
 from postlytics.session import shared_dir
 from postlytics.sources.tables import read_topics
 
+# The account whose post is passed on.
+REPOST_MARK = r"//@([^:/@\p{IsWhite_Space}]+):"
 
 # ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the same tables: what each report returns.
@@ -332,4 +334,4 @@ def repost_sources(spark: SparkSession, tables: str) -> DataFrame:
 
     Returns ``name, n_posts, n_users, total_score``. Every name of a repost chain counts.
     """
-    return _mark_totals(_marks(spark, tables, r"//@([^:/@\p{IsWhite_Space}]+):", "name"), "name")
+    return _mark_totals(_marks(spark, tables, REPOST_MARK, "name"), "name")
