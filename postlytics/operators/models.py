@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlytics.operators.common import checkpoint_in_place
+from postlytics.operators.common import checkpoint_in_place, global_row_index, share
 from postlytics.operators.features import NUM_FEATURES
 from postlytics.session import shared_dir
 
@@ -198,6 +198,43 @@ def accuracy(predictions: DataFrame, by: list[str] | None = None) -> DataFrame:
     return grouped.withColumn("accuracy", F.try_divide(F.col("n_correct").cast("double"), F.col("n").cast("double")))
 
 
+def ranking_quality(scored: DataFrame, by: list[str]) -> DataFrame:
+    """How well scores and predictions find the positives: ``by + (n_positive, n_negative, auc, precision, recall)``.
+
+    ``scored``: ``by + (score, label, prediction)``, both labels 0 or 1. The area under the ROC
+    curve comes from the positives' places among all scores, equal ones sharing their mean
+    place. Scores compare after rounding to 9 places. A share of nothing is null.
+    """
+    rounded = scored.select(*by, F.round("score", 9).alias("score"), "label", "prediction")
+    placed = global_row_index(rounded, [F.col(c).asc() for c in [*by, "score"]], "place")
+    positive, predicted = F.col("label") == 1, F.col("prediction") == 1
+    ties = placed.groupBy(*by, "score").agg(
+        F.min("place").alias("first"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(positive).alias("positive"),
+        F.count_if(predicted).alias("predicted"),
+        F.count_if(positive & predicted).alias("hits"),
+    )
+    totals = ties.groupBy(*by).agg(
+        F.sum("positive").alias("n_positive"),
+        F.sum(F.col("n") - F.col("positive")).alias("n_negative"),
+        F.sum("predicted").alias("predicted"),
+        F.sum("hits").alias("hits"),
+        F.min("first").alias("start"),
+        F.sum(F.col("positive") * (F.col("first") + (F.col("n") - 1) / 2)).alias("places"),
+    )
+    # Places of the positives beyond those that they would have as the lowest scores.
+    wins = F.col("places") - F.col("n_positive") * (F.col("start") + (F.col("n_positive") - 1) / 2)
+    return totals.select(
+        *by,
+        "n_positive",
+        "n_negative",
+        share(wins, F.col("n_positive").cast("double") * F.col("n_negative")).alias("auc"),
+        share("hits", "predicted").alias("precision"),
+        share("hits", "n_positive").alias("recall"),
+    )
+
+
 # ---------------------------------------------------------------- linear SVM
 
 
