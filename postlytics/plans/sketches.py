@@ -4,27 +4,30 @@
   standard deviation, so the 5% bound holds with a wide margin;
 * quantiles: ``percentile_approx`` (Greenwald-Khanna) with accuracy 10,000,
   a rank error of at most 1/10,000 of the group, and answers drawn from the data;
-* heavy hitters: every count is a mergeable partial aggregate, one pass over
-  the tokens; the reported counts are exact, which lies inside the stated bound.
+* heavy hitters: frequent-items summaries (``approx_top_k``) of a fixed size,
+  whose counts are never too low and too high by at most a set share of all words.
 
 All sketches merge map-side, so a hot group costs one sketch per map task.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.functions import columns as C
 from postlytics.plans import words as W
 from postlytics.plans.ingest import posts as ingested
-from postlytics.session import shared_dir
 
 POST_KEYS = ["message_id", "post_id"]
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Groups in which the summaries of single tasks are merged before the last merge.
+MERGE_GROUPS = 256
 
 
 def _tokens(spark: SparkSession, tables: str) -> DataFrame:
@@ -62,15 +65,25 @@ def approx_score_quantiles_per_topic(spark: SparkSession, tables: str) -> DataFr
     )
 
 
-def approx_top_terms(spark: SparkSession, tables: str, phi: float = 0.001) -> DataFrame:
-    """Words with at least ``phi`` of all token occurrences: ``(term, n_estimate)``.
+def heavy_hitters(values: DataFrame, column: str, phi: float, eps: float) -> DataFrame:
+    """Values of ``column`` that make up at least ``phi`` of its rows: ``value, n_estimate``, in one pass.
 
-    One pass over the tokens: counts per term merge map-side (a hot term is one
-    partial row per map task) and are checkpointed; the total is the sum of
-    that aggregated table, so the tokens are not read a second time. The
-    counts are exact, which lies inside any stated error bound.
+    An estimate is never below the true count and at most ``eps`` of all rows above it, so no
+    value below ``phi - eps`` is returned. Each task keeps a summary of at most ``7 / eps``
+    counters, however many distinct values there are; only summaries are shuffled. Nulls are left out.
     """
-    shared_dir(spark)
-    counts = _tokens(spark, tables).groupBy("term").agg(F.count(F.lit(1)).alias("n_estimate")).checkpoint(eager=True)
-    total = counts.agg(F.sum("n_estimate").alias("t")).first()["t"] or 0
-    return counts.where(F.col("n_estimate") >= F.lit(phi * total))
+    # A summary with room for m counters errs by at most 3.5 / m; Spark fills three quarters of a power of two.
+    room = 2 ** math.ceil(math.log2(3.5 / eps))
+    tracked, most = room * 3 // 4, math.ceil(1 / (phi - eps))
+    own = values.where(F.col(column).isNotNull()).select(
+        F.col(column).alias("value"), F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("part")
+    )
+    parts = own.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("summary"), F.count(F.lit(1)).alias("n"))
+    whole = parts.groupBy(F.lit(1)).agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"), F.sum("n").alias("total"))
+    found = whole.select("total", F.expr(f"inline(approx_top_k_estimate(summary, {most}))").alias("value", "n_estimate"))
+    return found.where(F.col("n_estimate") >= F.lit(phi) * F.col("total")).select("value", "n_estimate")
+
+
+def approx_top_terms(spark: SparkSession, tables: str, phi: float = 0.001, eps: float = 0.0002) -> DataFrame:
+    """Words with at least ``phi`` of all token occurrences: ``(term, n_estimate)``, as :func:`heavy_hitters` finds them."""
+    return heavy_hitters(_tokens(spark, tables), "term", phi, eps).withColumnRenamed("value", "term")
