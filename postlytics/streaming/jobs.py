@@ -51,6 +51,8 @@ from postlytics.streaming.engagement import seconds
 # Event-time window length and allowed lateness, in seconds.
 WINDOW_SECONDS = 3600
 LATENESS_SECONDS = 2 * 3600
+# Longest pause between two posts of a session, in seconds.
+SESSION_PAUSE = 30 * 60
 
 FIRST_SIGHTINGS_SCHEMA = (
     "message_id string, posted_at timestamp_ntz, user_id string, topic string, forward_count bigint, "
@@ -431,6 +433,72 @@ def run_sentiment_windows(
     return _window_job(spark, source, tables, out, "sentiment_windows", files_per_batch, partial, schema, finish)
 
 
+# ---------------------------------------------------------------- sessions
+
+
+def _with_sessions(lines: DataFrame) -> DataFrame:
+    """Add ``session_start`` and ``session_end`` to lines with ``user_id, posted_at`` and ``reach``.
+
+    ``reach`` is the earliest second that a line can be joined to. A session begins where
+    neither that line nor any later one reaches back to the line before. Windows run over an
+    account's distinct seconds, however many lines share one.
+    """
+    moments = lines.groupBy("user_id", "posted_at").agg(F.min("reach").alias("reach"))
+    back = Window.partitionBy("user_id").orderBy(F.col("posted_at").desc())
+    reached = F.min("reach").over(back.rowsBetween(Window.unboundedPreceding, 0))
+    opens = F.coalesce(reached > F.lead(seconds("posted_at")).over(back), F.lit(True))
+    onward = Window.partitionBy("user_id").orderBy("posted_at").rowsBetween(Window.unboundedPreceding, 0)
+    started = moments.withColumn("opens", opens).withColumn("session_start", F.max(F.when(F.col("opens"), F.col("posted_at"))).over(onward))
+    ended = started.withColumn("session_end", F.max("posted_at").over(Window.partitionBy("user_id", "session_start")))
+    return lines.join(ended.drop("reach", "opens"), ["user_id", "posted_at"])
+
+
+def _session_rows(lines: DataFrame) -> DataFrame:
+    session = ["user_id", "session_start", "session_end"]
+    per_post = lines.groupBy(*session, "message_id").agg(F.sum("n").alias("n"))
+    return per_post.groupBy(*session).agg(F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_posts"))
+
+
+def run_user_sessions(spark: SparkSession, source: str, tables: str, out: str, files_per_batch: int = 24) -> DataFrame:
+    """Each account's posting sessions: ``user_id, session_start, session_end, n_lines, n_posts``.
+
+    A pause of more than 30 minutes ends a session. It is closed for good once the watermark is
+    30 minutes past its end, and is then emitted once, to ``<out>/user_sessions``; a line that
+    could only belong to closed sessions is late and dropped. The lines of open sessions, one row
+    for each post and second, are carried from micro-batch to micro-batch in ``<out>/user_sessions_open``.
+    The result holds the closed sessions and those still open after the last file.
+    """
+    progress, closed_path, open_path = (os.path.join(out, f"user_sessions{part}") for part in ("_progress", "", "_open"))
+    keys = ["user_id", "posted_at", "message_id"]
+    open_schema = "user_id string, posted_at timestamp_ntz, message_id string, n bigint, reach bigint"
+    closed_schema = "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, n_lines bigint, n_posts bigint"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        marked = _with_watermark(spark, progress, batch, batch_id)
+        # Sessions that ended by ``gone`` were closed before the line's crawl hour.
+        gone, posted = F.col("watermark") - SESSION_PAUSE, seconds("posted_at")
+        timely = marked.where(F.coalesce(posted > gone, F.lit(True)))
+        new = timely.select(*keys, F.lit(1).cast("bigint").alias("n"), F.greatest(posted - SESSION_PAUSE, gone + 1).alias("reach"))
+        held = read_batches(spark, open_path, open_schema).where(F.col(BATCH_COLUMN) == batch_id - 1).drop(BATCH_COLUMN)
+        lines = held.unionByName(new).groupBy(*keys).agg(F.sum("n").alias("n"), F.min("reach").alias("reach"))
+        lines = _with_sessions(lines).persist()
+        _record_progress(progress, batch_id, batch)
+        now = _closed_until(spark, progress, batch_id)
+        over = F.lit(False) if now is None else seconds("session_end") + SESSION_PAUSE <= now
+        write_batch(_session_rows(lines.where(over)), closed_path, batch_id)
+        write_batch(lines.where(~over).select(*keys, "n", "reach"), open_path, batch_id)
+        lines.unpersist()
+        batch.unpersist()
+
+    _run(_start(_valid_stream(spark, source, tables, files_per_batch), out, "user_sessions", handle, mode="append"))
+    closed, still_open = read_batches(spark, closed_path, closed_schema), read_batches(spark, open_path, open_schema)
+    # A micro-batch that leaves no session open has closed some, unless there were none.
+    last = closed.select(BATCH_COLUMN).unionByName(still_open.select(BATCH_COLUMN)).agg(F.max(BATCH_COLUMN)).first()[0]
+    rest = _with_sessions(still_open.where(F.col(BATCH_COLUMN) == F.lit(last)).drop(BATCH_COLUMN))
+    return closed.drop(BATCH_COLUMN).unionByName(_session_rows(rest))
+
+
 # ---------------------------------------------------------------- labelling new posts
 
 
@@ -519,6 +587,24 @@ FROM (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY score DESC
 WHERE rank < 3"""
 )
 
+USER_SESSIONS_SQL = (
+    _ACCEPTED
+    + """,
+timely AS (
+  SELECT *, greatest(posted_at - INTERVAL 30 MINUTE, watermark - INTERVAL 30 MINUTE + INTERVAL 1 SECOND) AS reach
+  FROM windowed WHERE watermark IS NULL OR posted_at + INTERVAL 30 MINUTE > watermark
+),
+steps AS (
+  SELECT *, coalesce(min(reach) OVER (w ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) > lag(posted_at) OVER w, true) AS opens
+  FROM timely WINDOW w AS (PARTITION BY user_id ORDER BY posted_at, value, source_file)
+),
+numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY posted_at, value, source_file ROWS UNBOUNDED PRECEDING) AS session FROM steps
+)
+SELECT user_id, min(posted_at) AS session_start, max(posted_at) AS session_end, count(*) AS n_lines, count(DISTINCT message_id) AS n_posts
+FROM numbered GROUP BY user_id, session"""
+)
+
 SENTIMENT_WINDOWS_SQL = (
     _ACCEPTED
     + """,
