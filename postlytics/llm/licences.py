@@ -15,7 +15,7 @@ from postlytics.sources.tables import read_table
 #: Phrases that name a licence wherever they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Grants and notices that the licences ask to be copied, with the label each one gets.
+#: Passages of the licences and the notices they ask to be copied, each with its label. A passage is found by itself.
 TEMPLATES = [
     (
         "mit",
@@ -26,29 +26,73 @@ TEMPLATES = [
         following conditions: The above copyright notice and this permission notice shall be included in all copies
         or substantial portions of the Software.""",
     ),
+    (
+        "mit",
+        """The Software is provided "as is", without warranty of any kind, express or implied, including but not limited
+        to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall
+        the authors or copyright holders be liable for any claim, damages or other liability, whether in an action of
+        contract, tort or otherwise, arising from, out of or in connection with the Software or the use or other
+        dealings in the Software.""",
+    ),
     (
         "apache",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0""",
     ),
+    (
+        "apache",
+        """Unless required by applicable law or agreed to in writing, software distributed under the License is
+        distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See
+        the License for the specific language governing permissions and limitations under the License.""",
+    ),
     (
         "gpl",
         """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
         Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
         option) any later version.""",
     ),
+    (
+        "gpl",
+        """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License
+        for more details.""",
+    ),
     (
         "bsd",
         """Redistribution and use in source and binary forms, with or without modification, are permitted provided
         that the following conditions are met: Redistributions of source code must retain the above copyright notice,
         this list of conditions and the following disclaimer.""",
     ),
+    (
+        "bsd",
+        """Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+        following disclaimer in the documentation and/or other materials provided with the distribution.""",
+    ),
+    (
+        "bsd",
+        """This software is provided by the copyright holders and contributors "as is" and any express or implied
+        warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
+        particular purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any
+        direct, indirect, incidental, special, exemplary, or consequential damages (including, but not limited to,
+        procurement of substitute goods or services; loss of use, data, or profits; or business interruption) however
+        caused and on any theory of liability, whether in contract, strict liability, or tort (including negligence or
+        otherwise) arising in any way out of the use of this software, even if advised of the possibility of such
+        damage.""",
+    ),
     (
         "isc",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ),
+    (
+        "isc",
+        """The software is provided "as is" and the author disclaims all warranties with regard to this software
+        including all implied warranties of merchantability and fitness. In no event shall the author be liable for any
+        special, direct, indirect, or consequential damages or any damages whatsoever resulting from loss of use, data
+        or profits, whether in an action of contract, negligence or other tortious action, arising out of or in
+        connection with the use or performance of this software.""",
+    ),
     (
         "mpl",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
@@ -97,11 +141,13 @@ class LicenceAutomaton:
                 last = self._extend(last, word)
                 self.ends[last].append((t, at + 1))
         named: dict[int, list[tuple[int, str]]] = {}
+        self.single = [(label, numbers[0]) for label, numbers in self.phrases if len(numbers) == 1]
         for label, numbers in self.phrases:
             last = 0
             for word in numbers:
                 last = self._extend(last, word)
-            named.setdefault(last, []).append((len(numbers), label))
+            if len(numbers) > 1:
+                named.setdefault(last, []).append((len(numbers), label))
         # A state also ends whatever its shorter suffixes end.
         self.named: list[list[tuple[int, str]]] = [[] for _ in self.next]
         for state in sorted(range(len(self.next)), key=self.length.__getitem__):
@@ -154,7 +200,7 @@ class LicenceAutomaton:
         # Two neighbours outside all templates end every match, so only runs of known pairs are read.
         known = np.flatnonzero((numbers[:-1] >= 0) & (numbers[1:] >= 0)) if len(words) > 1 else np.empty(0, np.int64)
         known = known[self.pairs[numbers[known] * len(self.words) + numbers[known + 1]]]
-        phrases: list[tuple[str, int]] = []
+        phrases = [(label, at) for label, word in self.single for at in np.flatnonzero(numbers == word).tolist()]
         matches: list[tuple[int, int, int]] = []
         if len(known):
             breaks = np.flatnonzero(np.diff(known) > 1) + 1

@@ -156,8 +156,10 @@ def test_quality_of_odd_texts(spark, tmp_path):
     assert quality.quality_scores(docs.limit(0)).count() == 0
 
 
-def test_licence_phrases_match_a_plain_search():
-    scan = licences.LicenceAutomaton(licences.PHRASES, licences.TEMPLATES).scan
+@pytest.mark.parametrize("more", [{}, {"gnu": "gpl", "license": "any", "x": "x11"}])
+def test_licence_phrases_match_a_plain_search(more):
+    phrases = licences.PHRASES | more
+    scan = licences.LicenceAutomaton(phrases, licences.TEMPLATES).scan
     pieces = ["MIT", "License", "the", "apache", "general", "public", "licensé", "of", "x", "GNU", "—", "license\n"]
     rng = random.Random(4)
     for _ in range(2000):
@@ -166,7 +168,7 @@ def test_licence_phrases_match_a_plain_search():
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
         want = [
             (label, i)
-            for phrase, label in licences.PHRASES.items()
+            for phrase, label in phrases.items()
             for i in range(len(words))
             if words[i : i + len(phrase.split())] == phrase.split()
         ]
@@ -180,6 +182,11 @@ def test_licence_texts_are_found_whole_and_with_changes():
         assert (label, 2, 1.0) in [(s[0], s[1], s[3]) for s in scan(f"some words {template} more".encode()).spans]
     changed = licences.TEMPLATES[0][1].replace("free of charge", "at no cost").replace("merge,", "")
     assert [s[0] for s in scan(changed.encode()).spans] == ["mit"]
+    for label, template in licences.TEMPLATES:
+        words = template.split()
+        if len(words) > 25:  # one word left out, one put in; no other licence's passage is taken for it
+            edited = " ".join(words[:8] + words[9:18] + ["indeed"] + words[18:])
+            assert {s[0] for s in scan(edited.encode()).spans} == {label}
     assert not scan(b"permission is hereby granted to leave").spans
 
 
