@@ -1,17 +1,14 @@
 """Segmentation, stop-word filtering, term statistics and keyword extraction.
 
-Token lists are kept in a *long* form, one row per token with its place
-``(run, pos, len)``, keyed by the post key columns. Every step (dictionary
-lookup, stop list, length filter, counting, keyword ranking, hashing) is a
-join to a size-checked broadcast lookup table or an aggregate on that form,
-and the per-post regrouping groups by the post keys. When the posts arrive
-hash-partitioned by ``message_id`` (as ``number_lines`` and ``latest_posts``
-leave them) and the keys start with ``message_id``, these per-post steps add
-no shuffle: explode, broadcast join, window and aggregate all run in the
-stage that already holds the post.
-
-A dropped token keeps its row with a null term, so a post whose every token
-is removed still yields an empty list rather than disappearing.
+A post is cut into words on its own, in the task that holds it: :func:`word_lists` and :func:`word_counts` add no shuffle and no sort, whatever the length
+of the post. The dictionary, the stop list and the keyword weights are lookup tables that
+every task holds whole. Jobs that only need how often a post has each word, or its
+keywords, keep them as one array for each post, so that nothing has to be grouped again.
+
+Jobs that join words to tables of any size use the *long* form, one row per token with
+its place ``(ri, pos, len)``, keyed by the post key columns. A dropped token keeps its row
+with a null term, so a post whose every token is removed still yields an empty list rather
+than disappearing.
 
 Segmentation ("all words" mode): content is cut into maximal runs of Han
 characters and maximal runs of other letters or digits; everything else
@@ -23,7 +20,12 @@ are ordered by run, start position and length.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.operators.common import bounded_broadcast, global_row_index, ranked_top, ranked_top_per_group
@@ -35,6 +37,53 @@ _HAN_START = r"^\p{IsHan}"
 TOKEN_FIELDS = ["ri", "pos", "len", "term"]
 
 
+class Cutter:
+    """Cuts the runs of a post into words, leaving out stop words and words below ``min_len`` characters."""
+
+    def __init__(self, dictionary: DataFrame, stop: DataFrame | None = None, min_len: int = 1):
+        # The first two characters of a place name all terms that can start there, shortest first.
+        self.heads: dict[str, list[str]] = {}
+        terms = {r["term"] for r in dictionary.where(F.length("term") >= 2).select("term").collect()}
+        for term in sorted(terms, key=len):
+            self.heads.setdefault(term[:2], []).append(term)
+        self.stop = frozenset(r["term"] for r in stop.select("term").collect()) if stop is not None else frozenset()
+        self.min_len = min_len
+
+    def places(self, runs: list[str] | None, han: list[bool] | None) -> Iterator[tuple[int, int, str]]:
+        """Run, position and text of every word, in order; ``han`` tells which runs are Han characters."""
+        for ri, run in enumerate(runs or ()):
+            if not han[ri]:
+                yield ri, 0, run
+                continue
+            end = 0  # of the words so far
+            for i in range(len(run)):
+                for term in self.heads.get(run[i : i + 2], ()):
+                    if run.startswith(term, i):
+                        end = max(end, i + len(term))
+                        yield ri, i, term
+                if end <= i:
+                    yield ri, i, run[i]
+
+    def words(self, runs: list[str] | None, han: list[bool] | None) -> list[str]:
+        """The kept words of a post, in order."""
+        return [t for _, _, t in self.places(runs, han) if t not in self.stop and len(t) >= self.min_len]
+
+
+def _with_runs(posts: DataFrame, content: str) -> DataFrame:
+    """``posts`` with the runs of each one as ``_runs``."""
+    return posts.withColumn("_runs", F.regexp_extract_all(F.col(content), F.lit(RUN_PATTERN), F.lit(0)))
+
+
+def _runs() -> tuple[Column, Column]:
+    """The runs of a post and whether each one consists of Han characters."""
+    return F.col("_runs"), F.transform("_runs", lambda r: r.rlike(_HAN_START))
+
+
+def _lists(sizes: list[int], values: pa.Array) -> pa.Array:
+    """``values`` as one list for each post, of the given ``sizes``."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes, dtype="i8")]).astype("i4")), values)
+
+
 #: Characters of a chunk of a long run, at least; a chunk also holds the longest term.
 CHUNK = 64
 
@@ -89,6 +138,36 @@ def segment_rows(posts: DataFrame, dictionary: DataFrame, keys: list[str], conte
     return found.select(*keys, "ri", "pos", F.inline(tokens(F.when(F.col("han"), han).otherwise(F.array("ahead")))))
 
 
+def word_lists(posts: DataFrame, cutter: Cutter, name: str = "tokens", content: str = "content") -> DataFrame:
+    """``posts`` with the words of each post in order, as an array ``name``."""
+
+    @F.arrow_udf("array<string>")
+    def words(runs: pa.Array, han: pa.Array) -> pa.Array:
+        return pa.array([cutter.words(r, h) for r, h in zip(runs.to_pylist(), han.to_pylist())], pa.list_(pa.string()))
+
+    return _with_runs(posts, content).withColumn(name, words(*_runs())).drop("_runs")
+
+
+def word_counts(
+    posts: DataFrame, cutter: Cutter, name: str = "words", weights: dict[str, float] | None = None, content: str = "content"
+) -> DataFrame:
+    """``posts`` with an array ``name`` of structs ``term, k, weight``: how often a post has each of its words.
+
+    ``weight`` is the word's entry in ``weights``, or null.
+    """
+    weights = weights or {}
+
+    @F.arrow_udf("array<struct<term:string,k:int,weight:double>>")
+    def counted(runs: pa.Array, han: pa.Array) -> pa.Array:
+        posts = [Counter(cutter.words(r, h)) for r, h in zip(runs.to_pylist(), han.to_pylist())]
+        terms = [t for post in posts for t in post]
+        k = pa.array([n for post in posts for n in post.values()], "i4")
+        columns = [pa.array(terms, "string"), k, pa.array(map(weights.get, terms), "f8")]
+        return _lists([len(p) for p in posts], pa.StructArray.from_arrays(columns, ["term", "k", "weight"]))
+
+    return _with_runs(posts, content).withColumn(name, counted(*_runs())).drop("_runs")
+
+
 def drop_stop_words(rows: DataFrame, stop: DataFrame) -> DataFrame:
     """Null every token equal to a stop term (exact, case-sensitive); rows stay."""
     stops = bounded_broadcast(stop.select("term").distinct().withColumn("_stop", F.lit(True)))
@@ -133,6 +212,11 @@ def term_counts(rows: DataFrame, keys: list[str], weight: str | None = None) ->
     )
 
 
+def summed_counts(counted: DataFrame) -> DataFrame:
+    """As :func:`term_counts`, from posts with the ``words`` of :func:`word_counts`: one shuffle, of partial sums."""
+    return counted.select(F.inline("words")).groupBy("term").agg(F.sum("k").alias("n"), F.count(F.lit(1)).alias("df"))
+
+
 def exact_median(df: DataFrame, column: str) -> float | None:
     """Exact median of ``column`` (mean of the middle two for an even count), None when empty.
 
@@ -191,6 +275,27 @@ def extract_keywords(
     return top.select(*keys, "rank", "term", "weight")
 
 
+def top_keywords(posts: DataFrame, cutter: Cutter, idf: DataFrame, top_k: int = 10, content: str = "content") -> DataFrame:
+    """``posts`` with an array ``keywords`` of up to ``top_k`` structs ``term, weight``, best first.
+
+    The keywords of :func:`extract_keywords`, for weights that every task can hold: a post
+    stays one row, so nothing is grouped or sorted across posts.
+    """
+    default = F.lit(exact_median(idf, "idf")).cast("double")
+    weights = {r["term"]: r["idf"] for r in idf.select("term", "idf").collect()}
+    counted = word_counts(posts, cutter, "_words", weights, content)
+    total = F.aggregate("_words", F.lit(0).cast("bigint"), lambda n, w: n + w["k"])
+    counted = counted.withColumn("_total", total)
+
+    def ranked(w: Column) -> Column:
+        weight = w["k"].cast("double") / F.col("_total") * F.coalesce(w["weight"], default)
+        return F.struct((-F.round(weight, 9)).alias("order"), w["term"].alias("term"), weight.alias("weight"))
+
+    best = F.slice(F.sort_array(F.transform("_words", ranked)), 1, max(int(top_k), 0))
+    best = F.transform(best, lambda w: F.struct(w["term"].alias("term"), w["weight"].alias("weight")))
+    return counted.withColumn("keywords", best).drop("_words", "_total")
+
+
 def top_terms_by_posts(keywords: DataFrame, k: int = 20, weight: str | None = None) -> DataFrame:
     """The k terms that are keywords of the most posts: ``(rank, term, n)``.
 

@@ -1,9 +1,8 @@
 """Text jobs: segmentation, stop-word filtering, term statistics, keywords, vocabulary.
 
-All jobs share one corpus builder: lines are parsed and numbered (one shuffle
-by ``message_id``), then segmentation, lookups and per-post aggregates run in
-that same partitioning. Only term-level aggregates (counts, document
-frequencies, top terms) shuffle again, by term, after map-side partial sums.
+Posts are cut into words in the task that reads them. Jobs that return posts by their id
+number the lines first (one shuffle by ``message_id``). Term statistics need no ids: every
+line is a post, and only the counts shuffle, by term, after map-side partial sums.
 """
 
 from __future__ import annotations
@@ -12,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.operators import sentiment, text
-from postlytics.operators.common import bounded_broadcast, ranked_top_per_group, share
-from postlytics.operators.parse import expand_copies, parse_distinct_lines, parse_post_lines
+from postlytics.operators.common import bounded_broadcast, ranked_top, ranked_top_per_group, share
+from postlytics.operators.parse import expand_copies, parse_distinct_lines, parse_lines, parse_post_lines
 from postlytics.plans.ingest import CHECKED_LINES_CTE
 from postlytics.plans.lines import parsed_lines_cte
 from postlytics.sources import sinks
@@ -226,49 +225,59 @@ def candidate_rows(
     return text.drop_short_tokens(stop_filtered_rows(spark, tables, posts, keys), min_len)
 
 
+def cutter(spark: SparkSession, tables: str, min_len: int = 1) -> text.Cutter:
+    """Cuts posts into words with the dictionary and the stop list of ``tables``."""
+    return text.Cutter(read_dictionary(spark, tables), read_stop_terms(spark, tables), min_len)
+
+
+def with_keywords(spark: SparkSession, tables: str, posts: DataFrame, top_k: int = 10) -> DataFrame:
+    """``posts`` with up to ``top_k`` ``keywords`` each, an array of ``term, weight`` by external IDF."""
+    return text.top_keywords(posts, cutter(spark, tables, 2), read_keyword_idf(spark, tables), top_k)
+
+
 def keyword_rows(
     spark: SparkSession, tables: str, posts: DataFrame, keys: list[str], top_k: int = 10
 ) -> DataFrame:
     """Up to ``top_k`` keywords per post (``keys + (rank, term, weight)``) by external IDF."""
-    return text.extract_keywords(
-        candidate_rows(spark, tables, posts, keys), read_keyword_idf(spark, tables), keys, top_k
-    )
+    found = with_keywords(spark, tables, posts, top_k)
+    return found.select(*keys, F.posexplode("keywords").alias("rank", "k")).select(*keys, "rank", "k.term", "k.weight")
 
 
-def _per_post_lists(rows: DataFrame) -> DataFrame:
-    """``(post_id, tokens)`` for every post, from per-line token rows."""
-    lists = text.collect_tokens(rows, LINE_KEYS)
+def _word_lists(spark: SparkSession, tables: str, cut: text.Cutter) -> DataFrame:
+    """``(post_id, tokens)`` for every post; each distinct line is cut once, its copies share the list."""
+    lists = text.word_lists(distinct_lines(spark, tables), cut).select(*LINE_KEYS, "tokens")
     return expand_copies(lists).select("post_id", "tokens")
 
 
+def _keyword_posts(spark: SparkSession, tables: str) -> DataFrame:
+    """``(term, n)``: how many posts have each keyword."""
+    lines = with_keywords(spark, tables, parse_lines(read_post_lines(spark, tables)))
+    return lines.select(F.explode("keywords.term").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+
+
 # ---------------------------------------------------------------- per-post lists
 
 
 def segment_posts(spark: SparkSession, tables: str) -> DataFrame:
-    """Every post's content cut into words: ``(post_id, tokens)``.
-
-    Each distinct line is segmented once; its copies share the token list.
-    """
-    lines = distinct_lines(spark, tables)
-    return _per_post_lists(token_rows(spark, tables, lines, LINE_KEYS))
+    """Every post's content cut into words: ``(post_id, tokens)``."""
+    return _word_lists(spark, tables, text.Cutter(read_dictionary(spark, tables)))
 
 
 def stop_filtered_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Every post's words without stop words: ``(post_id, tokens)``."""
-    lines = distinct_lines(spark, tables)
-    return _per_post_lists(stop_filtered_rows(spark, tables, lines, LINE_KEYS))
+    return _word_lists(spark, tables, cutter(spark, tables))
 
 
 def keyword_candidate_tokens(spark: SparkSession, tables: str, min_len: int = 2) -> DataFrame:
     """Every post's words of at least ``min_len`` characters that are not stop words."""
-    lines = distinct_lines(spark, tables)
-    return _per_post_lists(candidate_rows(spark, tables, lines, LINE_KEYS, min_len))
+    return _word_lists(spark, tables, cutter(spark, tables, min_len))
 
 
 def extract_keywords(spark: SparkSession, tables: str, top_k: int = 10) -> DataFrame:
     """Up to ``top_k`` keywords per post, ranked by TF times external IDF."""
     lines = distinct_lines(spark, tables)
-    keywords = keyword_rows(spark, tables, lines, LINE_KEYS, top_k)
+    rows = candidate_rows(spark, tables, lines, LINE_KEYS)
+    keywords = text.extract_keywords(rows, read_keyword_idf(spark, tables), LINE_KEYS, top_k)
     return expand_copies(keywords).select("post_id", "rank", "term", "weight")
 
 
@@ -283,41 +292,37 @@ def term_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def vocabulary_size(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct keyword terms and (post, term) keyword rows over all posts."""
-    lines = distinct_lines(spark, tables)
-    keywords = keyword_rows(spark, tables, lines, LINE_KEYS)
-    per_term = keywords.groupBy("term").agg(F.sum("n_copies").alias("k"))
-    return per_term.agg(
-        F.count(F.lit(1)).alias("n_terms"), F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("n_keywords")
+    return _keyword_posts(spark, tables).agg(
+        F.count(F.lit(1)).alias("n_terms"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_keywords")
     )
 
 
 def top_terms(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """The k terms that are keywords of the most posts (stop-word candidates)."""
-    lines = distinct_lines(spark, tables)
-    return text.top_terms_by_posts(keyword_rows(spark, tables, lines, LINE_KEYS), k, weight="n_copies")
+    return ranked_top(_keyword_posts(spark, tables), k, [F.col("n").desc(), F.col("term").asc()]).select("rank", "term", "n")
+
+
+def _counts(spark: SparkSession, tables: str) -> DataFrame:
+    """As :func:`term_counts`, read line by line: only the counts are shuffled."""
+    return text.summed_counts(text.word_counts(parse_lines(read_post_lines(spark, tables)), cutter(spark, tables)))
 
 
 def build_vocabulary(spark: SparkSession, tables: str, min_df: int = 1) -> DataFrame:
     """Numbered word dictionary, most frequent words first."""
-    return text.vocabulary(term_counts(spark, tables), min_df)
+    return text.vocabulary(_counts(spark, tables), min_df)
 
 
 def label_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     """Vocabulary words the polarity lexicon lists: ``(term, polarity, n)``."""
-    return sentiment.label_vocabulary(term_counts(spark, tables), read_lexicon(spark, tables))
+    return sentiment.label_vocabulary(_counts(spark, tables), read_lexicon(spark, tables))
 
 
 def top_terms_per_topic(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """The k most frequent keyword candidates of each listed topic's posts."""
-    lines = distinct_lines(spark, tables)
     topics = bounded_broadcast(read_topics(spark, tables).select("topic"))
-    listed = lines.join(topics, "topic", "left_semi")
-    rows = candidate_rows(spark, tables, listed, LINE_KEYS + ["topic"])
-    counts = (
-        rows.where(F.col("term").isNotNull())
-        .groupBy("topic", "term")
-        .agg(F.sum("n_copies").cast("bigint").alias("n"))
-    )
+    listed = parse_lines(read_post_lines(spark, tables)).join(topics, "topic", "left_semi")
+    counted = text.word_counts(listed, cutter(spark, tables, 2)).select("topic", F.inline("words"))
+    counts = counted.groupBy("topic", "term").agg(F.sum("k").alias("n"))
     top = ranked_top_per_group(counts, ["topic"], k, [F.col("n").desc(), F.col("term").asc()])
     return top.select("topic", "rank", "term", "n")
 
@@ -326,8 +331,7 @@ def build_keyword_idf(spark: SparkSession, tables: str, out: str | None = None)
     """Keyword weights fitted on the corpus: ``(term, df, idf)`` with idf = ln(N / df); written as a table."""
     lines = read_post_lines(spark, tables)
     n_docs = lines.count()
-    rows = candidate_rows(spark, tables, parse_distinct_lines(lines), LINE_KEYS)
-    weights = text.term_counts(rows, LINE_KEYS, weight="n_copies").select(
+    weights = text.summed_counts(text.word_counts(parse_lines(lines), cutter(spark, tables, 2))).select(
         "term", "df", F.log(F.lit(float(n_docs)) / F.col("df")).alias("idf")
     )
     target = out or new_run_dir(spark, "keyword_idf")
@@ -340,8 +344,7 @@ def topic_keyword_profile(spark: SparkSession, tables: str, k: int = 10) -> Data
     from postlytics.plans.ingest import posts as ingested
 
     posts = ingested(spark, tables)
-    keys = ["message_id", "topic"]
-    keywords = keyword_rows(spark, tables, posts, keys).where(F.col("term").isNotNull())
+    keywords = keyword_rows(spark, tables, posts, ["topic"])
     totals = keywords.groupBy("topic", "term").agg(
         F.sum("weight").alias("total_weight"), F.count(F.lit(1)).alias("n_posts")
     )
@@ -375,13 +378,12 @@ def keyword_trend_by_day(spark: SparkSession, tables: str, k: int = 10) -> DataF
     from postlytics.plans.ingest import posts as ingested
 
     shared_dir(spark)
-    keys = ["message_id", "topic", "post_date"]
-    rows = candidate_rows(spark, tables, ingested(spark, tables), keys)
-    keywords = text.extract_keywords(rows, read_keyword_idf(spark, tables), keys, 10, keep_empty=True)
-    # Each post has one row of rank 0, also one without keywords.
+    found = with_keywords(spark, tables, ingested(spark, tables))
+    # Each post has one first row, also one without keywords.
     counts = (
-        keywords.groupBy("post_date", "topic", "term")
-        .agg(F.count(F.lit(1)).alias("n_posts"), F.count_if(F.col("rank") == 0).alias("firsts"))
+        found.select("post_date", "topic", F.posexplode_outer("keywords.term").alias("rank", "term"))
+        .groupBy("post_date", "topic", "term")
+        .agg(F.count(F.lit(1)).alias("n_posts"), F.count_if(F.coalesce("rank", F.lit(0)) == 0).alias("firsts"))
         .checkpoint()
     )
     days = counts.groupBy("post_date", "topic").agg(F.sum("firsts").alias("posts"))

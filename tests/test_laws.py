@@ -184,3 +184,8 @@ def test_exact_median_matches_python(spark):
         df = spark.createDataFrame([(v,) for v in values] + [(None,)], "idf double").repartition(3)
         expected = statistics.median(values) if values else None
         assert exact_median(df, "idf") == expected
+
+
+def test_vocabulary_neither_numbers_nor_sorts_posts(spark):
+    plan = words.label_vocabulary(spark, tables(SMALL))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Sort" not in plan
