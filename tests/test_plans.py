@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from postlytics.operators import models
 from postlytics.operators.common import checkpoint_in_place
 from postlytics.plans import classify, lines, words
 
@@ -60,3 +61,11 @@ def test_rows_checkpointed_in_place_need_no_shuffle_or_sort_by_their_key(spark):
     plan = plan_text(sums)
     assert "Exchange" not in plan and "Sort" not in plan
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_posts_are_scored_where_they_are_read(spark):
+    weights = spark.createDataFrame([(1, 7, 0.5)], "target bigint, feature bigint, weight double")
+    posts = spark.range(3).selectExpr("id", "array(named_struct('feature', 7L, 'value', 2D)) AS x")
+    margins = models.svm_margins(weights, posts, ["id"], [1])
+    assert "Exchange" not in plan_text(margins)
+    assert [r["margin"] for r in margins.collect()] == [1.0, 1.0, 1.0]
