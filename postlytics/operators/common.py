@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+def once(udf: Callable[..., Column]) -> Callable[..., Column]:
+    """``udf`` for results that are exploded: Spark calls it a single time for each row.
+
+    An explode first leaves out rows with empty arrays. Spark moves that filter below the
+    function's column, and calls the function again for it, unless it may give other results then.
+    """
+    return udf.asNondeterministic()
+
+
 def checkpoint_in_place(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` so that later plans know how its rows are spread and sorted.
 

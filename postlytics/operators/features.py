@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import math
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions import columns as C
+from postlytics.operators.common import once
+from postlytics.operators.text import Cutter, joined_runs
 
 # Hash buckets of the term-frequency vectors (2^20).
 NUM_FEATURES = 1 << 20
@@ -38,27 +41,40 @@ def _bucket_of(term: str, num_features: int) -> int:
     return int.from_bytes(hashlib.md5(term.encode()).digest()[:4], "big") % num_features
 
 
-def hashed_tf(posts: DataFrame, terms: Column, counts: Column | None = None, num_features: int = NUM_FEATURES) -> DataFrame:
-    """``posts`` with the term counts of each hash bucket as the vector ``x``.
+def _hashed(posts: Iterable[Iterable[tuple[str, int]]], num_features: int) -> pa.Array:
+    """Vectors of posts that are given as pairs of a term and its count."""
+    sizes, features, values = [], [], []
+    for post in posts:
+        found: dict[int, int] = {}
+        for term, n in post:
+            feature = _bucket_of(term, num_features)
+            found[feature] = found.get(feature, 0) + n
+        sizes.append(len(found))
+        features.extend(found)
+        values.extend(found.values())
+    return vectors_of(np.array(sizes, "i8"), np.array(features, "i8"), np.array(values, "f8"))
 
-    ``terms`` is an array of a post's terms, and ``counts`` how often each one occurs (default: once).
-    """
+
+def hashed_tf(posts: DataFrame, terms: Column, num_features: int = NUM_FEATURES) -> DataFrame:
+    """``posts`` with the counts of each hash bucket as the vector ``x``; ``terms`` is an array of a post's terms."""
+
+    @F.arrow_udf(VECTOR)
+    def hashed(terms: pa.Array) -> pa.Array:
+        ends, flat = terms.offsets.to_pylist(), terms.flatten().to_pylist()
+        start = ends[0] if ends else 0
+        return _hashed((((t, 1) for t in flat[a - start : b - start]) for a, b in zip(ends, ends[1:])), num_features)
+
+    return posts.withColumn("x", once(hashed)(terms))
+
+
+def hashed_words(posts: DataFrame, cutter: Cutter, num_features: int = NUM_FEATURES, content: str = "content") -> DataFrame:
+    """``posts`` with the counts of each hash bucket of their words as the vector ``x``, made while the words are cut."""
 
     @F.arrow_udf(VECTOR)
-    def hashed(terms: pa.Array, counts: pa.Array) -> pa.Array:
-        sizes, features, values = [], [], []
-        for post, times in zip(terms.to_pylist(), counts.to_pylist()):
-            found: dict[int, int] = {}
-            for term, n in zip(post, times):
-                feature = _bucket_of(term, num_features)
-                found[feature] = found.get(feature, 0) + n
-            sizes.append(len(found))
-            features.extend(found)
-            values.extend(found.values())
-        return vectors_of(np.array(sizes, "i8"), np.array(features, "i8"), np.array(values, "f8"))
-
-    once = F.array_repeat(F.lit(1), F.size(terms))
-    return posts.withColumn("x", hashed(terms, once if counts is None else counts))
+    def hashed(runs: pa.Array) -> pa.Array:
+        return _hashed((((t, 1) for t in cutter.words(r)) for r in runs.to_pylist()), num_features)
+
+    return posts.withColumn("x", once(hashed)(joined_runs(content)))
 
 
 def hashed_rows(rows: DataFrame, keys: list[str], num_features: int = NUM_FEATURES) -> DataFrame:
@@ -111,7 +127,7 @@ def weighted(posts: DataFrame, idf: DataFrame, unseen_idf: float) -> DataFrame:
         sizes, features, values = parts_of(x)
         return vectors_of(sizes, features, values * weights[features])
 
-    return posts.withColumn("x", times_idf("x"))
+    return posts.withColumn("x", once(times_idf)("x"))
 
 
 def fit_idf(tf: DataFrame, n_docs: int, weight: str | None = None) -> DataFrame:

@@ -21,19 +21,21 @@ are ordered by run, start position and length.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlytics.operators.common import bounded_broadcast, global_row_index, ranked_top, ranked_top_per_group
+from postlytics.operators.common import bounded_broadcast, global_row_index, once, ranked_top, ranked_top_per_group
 
 # Runs of Han characters, or runs of other letters and digits (Java regex).
 RUN_PATTERN = r"\p{IsHan}+|[\p{L}\p{N}&&[^\p{IsHan}]]+"
 _HAN_START = r"^\p{IsHan}"
 
+#: Marks a run without Han characters where runs are joined. No run contains it.
+OTHER = "-"
+
 TOKEN_FIELDS = ["ri", "pos", "len", "term"]
 
 
@@ -49,34 +51,28 @@ class Cutter:
         self.stop = frozenset(r["term"] for r in stop.select("term").collect()) if stop is not None else frozenset()
         self.min_len = min_len
 
-    def places(self, runs: list[str] | None, han: list[bool] | None) -> Iterator[tuple[int, int, str]]:
-        """Run, position and text of every word, in order; ``han`` tells which runs are Han characters."""
-        for ri, run in enumerate(runs or ()):
-            if not han[ri]:
-                yield ri, 0, run
+    def words(self, runs: str) -> list[str]:
+        """The kept words of a post, in order, from its :func:`joined_runs`."""
+        heads, found = self.heads, []
+        for run in runs.split(" "):
+            if run[:1] == OTHER:
+                found.append(run[1:])
                 continue
             end = 0  # of the words so far
-            for i in range(len(run)):
-                for term in self.heads.get(run[i : i + 2], ()):
+            for i, char in enumerate(run):
+                for term in heads.get(run[i : i + 2], ()):
                     if run.startswith(term, i):
                         end = max(end, i + len(term))
-                        yield ri, i, term
+                        found.append(term)
                 if end <= i:
-                    yield ri, i, run[i]
-
-    def words(self, runs: list[str] | None, han: list[bool] | None) -> list[str]:
-        """The kept words of a post, in order."""
-        return [t for _, _, t in self.places(runs, han) if t not in self.stop and len(t) >= self.min_len]
-
-
-def _with_runs(posts: DataFrame, content: str) -> DataFrame:
-    """``posts`` with the runs of each one as ``_runs``."""
-    return posts.withColumn("_runs", F.regexp_extract_all(F.col(content), F.lit(RUN_PATTERN), F.lit(0)))
+                    found.append(char)
+        return [t for t in found if t not in self.stop and len(t) >= self.min_len]
 
 
-def _runs() -> tuple[Column, Column]:
-    """The runs of a post and whether each one consists of Han characters."""
-    return F.col("_runs"), F.transform("_runs", lambda r: r.rlike(_HAN_START))
+def joined_runs(content: str) -> Column:
+    """The runs of a post, joined by spaces; those of other letters or digits start with :data:`OTHER`."""
+    runs = F.regexp_extract_all(F.coalesce(content, F.lit("")), F.lit(RUN_PATTERN), F.lit(0))
+    return F.array_join(F.transform(runs, lambda r: F.when(r.rlike(_HAN_START), r).otherwise(F.concat(F.lit(OTHER), r))), " ")
 
 
 def _lists(sizes: list[int], values: pa.Array) -> pa.Array:
@@ -142,10 +138,11 @@ def word_lists(posts: DataFrame, cutter: Cutter, name: str = "tokens", content:
     """``posts`` with the words of each post in order, as an array ``name``."""
 
     @F.arrow_udf("array<string>")
-    def words(runs: pa.Array, han: pa.Array) -> pa.Array:
-        return pa.array([cutter.words(r, h) for r, h in zip(runs.to_pylist(), han.to_pylist())], pa.list_(pa.string()))
+    def words(runs: pa.Array) -> pa.Array:
+        posts = [cutter.words(r) for r in runs.to_pylist()]
+        return _lists([len(p) for p in posts], pa.array([t for p in posts for t in p], "string"))
 
-    return _with_runs(posts, content).withColumn(name, words(*_runs())).drop("_runs")
+    return posts.withColumn(name, once(words)(joined_runs(content)))
 
 
 def word_counts(
@@ -158,14 +155,14 @@ def word_counts(
     weights = weights or {}
 
     @F.arrow_udf("array<struct<term:string,k:int,weight:double>>")
-    def counted(runs: pa.Array, han: pa.Array) -> pa.Array:
-        posts = [Counter(cutter.words(r, h)) for r, h in zip(runs.to_pylist(), han.to_pylist())]
+    def counted(runs: pa.Array) -> pa.Array:
+        posts = [Counter(cutter.words(r)) for r in runs.to_pylist()]
         terms = [t for post in posts for t in post]
         k = pa.array([n for post in posts for n in post.values()], "i4")
         columns = [pa.array(terms, "string"), k, pa.array(map(weights.get, terms), "f8")]
         return _lists([len(p) for p in posts], pa.StructArray.from_arrays(columns, ["term", "k", "weight"]))
 
-    return _with_runs(posts, content).withColumn(name, counted(*_runs())).drop("_runs")
+    return posts.withColumn(name, once(counted)(joined_runs(content)))
 
 
 def drop_stop_words(rows: DataFrame, stop: DataFrame) -> DataFrame:

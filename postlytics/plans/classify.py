@@ -415,7 +415,7 @@ def keyword_vectors(spark: SparkSession, tables: str, posts: DataFrame) -> DataF
 
 def word_vectors(spark: SparkSession, tables: str, posts: DataFrame) -> DataFrame:
     """``posts`` with the hashed counts of their stop-filtered words as the vector ``x``."""
-    return FT.hashed_tf(text.word_counts(posts, W.cutter(spark, tables)), F.col("words.term"), F.col("words.k"))
+    return FT.hashed_words(posts, W.cutter(spark, tables))
 
 
 def per_post_features(lines: DataFrame, seed: int = 0) -> DataFrame:

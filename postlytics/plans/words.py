@@ -240,7 +240,9 @@ def keyword_rows(
 ) -> DataFrame:
     """Up to ``top_k`` keywords per post (``keys + (rank, term, weight)``) by external IDF."""
     found = with_keywords(spark, tables, posts, top_k)
-    return found.select(*keys, F.posexplode("keywords").alias("rank", "k")).select(*keys, "rank", "k.term", "k.weight")
+    # Outer, so that posts are not ranked a first time to leave out those without keywords.
+    rows = found.select(*keys, F.posexplode_outer("keywords").alias("rank", "k")).where("rank IS NOT NULL")
+    return rows.select(*keys, "rank", "k.term", "k.weight")
 
 
 def _word_lists(spark: SparkSession, tables: str, cut: text.Cutter) -> DataFrame:
@@ -252,7 +254,8 @@ def _word_lists(spark: SparkSession, tables: str, cut: text.Cutter) -> DataFrame
 def _keyword_posts(spark: SparkSession, tables: str) -> DataFrame:
     """``(term, n)``: how many posts have each keyword."""
     lines = with_keywords(spark, tables, parse_lines(read_post_lines(spark, tables)))
-    return lines.select(F.explode("keywords.term").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    terms = lines.select(F.explode_outer("keywords.term").alias("term")).where("term IS NOT NULL")
+    return terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
 
 
 # ---------------------------------------------------------------- per-post lists
