@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postlytics.operators import models
 from postlytics.operators.common import checkpoint_in_place
-from postlytics.plans import classify, lines, words
+from postlytics.plans import classify, lines, sentiment, words
 
 from .conftest import tables
 
@@ -69,3 +69,14 @@ def test_posts_are_scored_where_they_are_read(spark):
     margins = models.svm_margins(weights, posts, ["id"], [1])
     assert "Exchange" not in plan_text(margins)
     assert [r["margin"] for r in margins.collect()] == [1.0, 1.0, 1.0]
+
+
+@pytest.mark.parametrize(
+    "job", [words.vocabulary_size, words.label_vocabulary, words.topic_keyword_profile, classify.fit_idf], ids=lambda f: f.__name__
+)
+def test_posts_are_cut_into_words_once(spark, job):
+    assert plan_text(job(spark, tables("sf0.001"))).count("ArrowEvalPython") == 1
+
+
+def test_sentiment_needs_no_row_for_each_word(spark):
+    assert "Generate" not in plan_text(sentiment.sentiment_by_hour(spark, tables("sf0.001")))
