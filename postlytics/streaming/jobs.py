@@ -37,14 +37,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions import columns as C
-from postlytics.operators import sentiment as S
 from postlytics.operators.common import ranked_top_per_group
 from postlytics.operators.parse import number_lines, parse_lines
 from postlytics.operators.validate import POST_COLUMNS, valid_of, with_reasons
 from postlytics.plans import classify
+from postlytics.plans import sentiment as S
 from postlytics.plans import words as W
 from postlytics.plans.ingest import CHECKED_LINES_CTE, POSTS_SCHEMA
-from postlytics.sources.tables import LINES_SCHEMA, read_lexicon, read_topics
+from postlytics.sources.tables import LINES_SCHEMA, read_topics
 from postlytics.streaming.batchlog import BATCH_COLUMN, batch_writer, read_batches, read_latest, write_batch
 from postlytics.streaming.engagement import seconds
 
@@ -398,21 +398,16 @@ def run_sentiment_windows(
     """Mean lexicon sentiment per one-hour window and topic, from accepted lines only.
 
     Each micro-batch scores its accepted lines with the batch text operators
-    (segmentation, stop list, lexicon; distinct lines once, weighted by their
-    copies) and stores additive partial sums per window and topic.
+    (segmentation, stop list, lexicon) in the tasks that read them, and stores
+    additive partial sums per window and topic: only those are shuffled.
     """
-    lexicon = read_lexicon(spark, tables)
+    cutter, polarity = W.cutter(spark, tables), S.polarities(spark, tables)
 
     def partial(accepted: DataFrame) -> DataFrame:
-        keys = ["value", "source_file", "topic", "window_start", "n_copies"]
-        lines = accepted.groupBy("value", "source_file", "topic", _window_start(), "content").agg(
-            F.count(F.lit(1)).alias("n_copies")
-        )
-        scored = S.score_posts(W.stop_filtered_rows(spark, tables, lines, keys), lexicon, keys)
+        lines = accepted.select("topic", _window_start(), "content")
+        scored = S.score_lines(lines, cutter, polarity, ["window_start", "topic"])
         return scored.groupBy("window_start", "topic").agg(
-            F.sum("n_copies").alias("n_lines"),
-            F.sum(F.col("score") * F.col("n_copies")).alias("score_sum"),
-            F.sum(F.when(F.col("score") > 0, F.col("n_copies")).otherwise(0)).alias("n_positive"),
+            F.count(F.lit(1)).alias("n_lines"), F.sum("score").alias("score_sum"), F.count_if(F.col("score") > 0).alias("n_positive")
         )
 
     def finish(stored: DataFrame) -> DataFrame:
