@@ -14,7 +14,6 @@ from __future__ import annotations
 import functools
 import hashlib
 import math
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from postlytics.functions import columns as C
 from postlytics.operators.common import once
-from postlytics.operators.text import Cutter, joined_runs
+from postlytics.operators.text import Cutter, counted, marked_runs
 
 # Hash buckets of the term-frequency vectors (2^20).
 NUM_FEATURES = 1 << 20
@@ -41,18 +40,11 @@ def _bucket_of(term: str, num_features: int) -> int:
     return int.from_bytes(hashlib.md5(term.encode()).digest()[:4], "big") % num_features
 
 
-def _hashed(posts: Iterable[Iterable[tuple[str, int]]], num_features: int) -> pa.Array:
-    """Vectors of posts that are given as pairs of a term and its count."""
-    sizes, features, values = [], [], []
-    for post in posts:
-        found: dict[int, int] = {}
-        for term, n in post:
-            feature = _bucket_of(term, num_features)
-            found[feature] = found.get(feature, 0) + n
-        sizes.append(len(found))
-        features.extend(found)
-        values.extend(found.values())
-    return vectors_of(np.array(sizes, "i8"), np.array(features, "i8"), np.array(values, "f8"))
+def _hashed(posts: np.ndarray, term: np.ndarray, terms: list[str], n_posts: int, num_features: int) -> pa.Array:
+    """Vectors of ``n_posts`` from the post of every word and its place in ``terms``."""
+    buckets = np.array([_bucket_of(t, num_features) for t in terms], "i8")
+    posts, features, k = counted(posts, buckets[term])
+    return vectors_of(np.bincount(posts, minlength=n_posts), features, k.astype("f8"))
 
 
 def hashed_tf(posts: DataFrame, terms: Column, num_features: int = NUM_FEATURES) -> DataFrame:
@@ -60,9 +52,9 @@ def hashed_tf(posts: DataFrame, terms: Column, num_features: int = NUM_FEATURES)
 
     @F.arrow_udf(VECTOR)
     def hashed(terms: pa.Array) -> pa.Array:
-        ends, flat = terms.offsets.to_pylist(), terms.flatten().to_pylist()
-        start = ends[0] if ends else 0
-        return _hashed((((t, 1) for t in flat[a - start : b - start]) for a, b in zip(ends, ends[1:])), num_features)
+        found = terms.flatten().dictionary_encode()
+        owners = np.repeat(np.arange(len(terms)), np.diff(terms.offsets.to_numpy()))
+        return _hashed(owners, found.indices.to_numpy(), found.dictionary.to_pylist(), len(terms), num_features)
 
     return posts.withColumn("x", once(hashed)(terms))
 
@@ -72,9 +64,9 @@ def hashed_words(posts: DataFrame, cutter: Cutter, num_features: int = NUM_FEATU
 
     @F.arrow_udf(VECTOR)
     def hashed(runs: pa.Array) -> pa.Array:
-        return _hashed((((t, 1) for t in cutter.words(r)) for r in runs.to_pylist()), num_features)
+        return _hashed(*cutter.cut(runs), len(runs), num_features)
 
-    return posts.withColumn("x", once(hashed)(joined_runs(content)))
+    return posts.withColumn("x", once(hashed)(marked_runs(content)))
 
 
 def hashed_rows(rows: DataFrame, keys: list[str], num_features: int = NUM_FEATURES) -> DataFrame:

@@ -20,10 +20,9 @@ are ordered by run, start position and length.
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,51 +32,106 @@ from postlytics.operators.common import bounded_broadcast, global_row_index, onc
 RUN_PATTERN = r"\p{IsHan}+|[\p{L}\p{N}&&[^\p{IsHan}]]+"
 _HAN_START = r"^\p{IsHan}"
 
-#: Marks a run without Han characters where runs are joined. No run contains it.
-OTHER = "-"
+#: Stand before and after a run of other letters or digits, and together for everything between runs. No run contains them.
+OTHER, END = "-", " "
+_MARKED = r"([\p{L}\p{N}&&[^\p{IsHan}]]+)|[^\p{L}\p{N}\p{IsHan}]+"
 
 TOKEN_FIELDS = ["ri", "pos", "len", "term"]
 
 
 class Cutter:
-    """Cuts the runs of a post into words, leaving out stop words and words below ``min_len`` characters."""
+    """Cuts posts into words, leaving out stop words and words below ``min_len`` characters.
+
+    All places of a batch of posts are looked up together, a character further each time. The
+    beginnings of the dictionary's terms are numbered; ``steps`` has the number of a beginning
+    and the character after it, and ``longer`` the number of the beginning that they make.
+    """
 
     def __init__(self, dictionary: DataFrame, stop: DataFrame | None = None, min_len: int = 1):
-        # The first two characters of a place name all terms that can start there, shortest first.
-        self.heads: dict[str, list[str]] = {}
-        terms = {r["term"] for r in dictionary.where(F.length("term") >= 2).select("term").collect()}
-        for term in sorted(terms, key=len):
-            self.heads.setdefault(term[:2], []).append(term)
+        self.terms = sorted(r["term"] for r in dictionary.where(F.length("term") >= 2).select("term").distinct().collect())
+        self.known = {t: i for i, t in enumerate(self.terms)}
+        numbers = {c: i for i, c in enumerate(sorted(set("".join(self.terms))), 1)}
+        self.width = len(numbers) + 1
+        self.letters = np.zeros(max(map(ord, numbers), default=0) + 2, "i8")
+        self.letters[[ord(c) for c in numbers]] = list(numbers.values())
+        steps = {}
+        for term in self.terms:
+            for n in range(2, len(term) + 1):
+                if term[:n] not in numbers:
+                    steps[numbers[term[: n - 1]] * self.width + numbers[term[n - 1]]] = numbers[term[:n]] = len(numbers) + 1
+        self.steps = np.array(sorted(steps), "i8")
+        self.longer = np.array([steps[s] for s in sorted(steps)], "i8")
+        self.whole = np.full(len(numbers) + 1, -1)  # the term that a beginning is, if any
+        self.whole[[numbers[t] for t in self.terms]] = np.arange(len(self.terms))
         self.stop = frozenset(r["term"] for r in stop.select("term").collect()) if stop is not None else frozenset()
         self.min_len = min_len
 
-    def words(self, runs: str) -> list[str]:
-        """The kept words of a post, in order, from its :func:`joined_runs`."""
-        heads, found = self.heads, []
-        for run in runs.split(" "):
-            if run[:1] == OTHER:
-                found.append(run[1:])
-                continue
-            end = 0  # of the words so far
-            for i, char in enumerate(run):
-                for term in heads.get(run[i : i + 2], ()):
-                    if run.startswith(term, i):
-                        end = max(end, i + len(term))
-                        found.append(term)
-                if end <= i:
-                    found.append(char)
-        return [t for t in found if t not in self.stop and len(t) >= self.min_len]
-
-
-def joined_runs(content: str) -> Column:
-    """The runs of a post, joined by spaces; those of other letters or digits start with :data:`OTHER`."""
-    runs = F.regexp_extract_all(F.coalesce(content, F.lit("")), F.lit(RUN_PATTERN), F.lit(0))
-    return F.array_join(F.transform(runs, lambda r: F.when(r.rlike(_HAN_START), r).otherwise(F.concat(F.lit(OTHER), r))), " ")
-
-
-def _lists(sizes: list[int], values: pa.Array) -> pa.Array:
-    """``values`` as one list for each post, of the given ``sizes``."""
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes, dtype="i8")]).astype("i4")), values)
+    def cut(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """The post and the term of every kept word, in order, and the terms that are meant, from :func:`marked_runs`."""
+        text = "".join(runs.to_pylist())
+        chars = np.frombuffer(text.encode("utf-32-le"), "u4")
+        opened, closed = chars == ord(OTHER), chars == ord(END)
+        han = (np.cumsum(opened.view("i1") - closed.view("i1"), dtype="i1") == 0) & ~closed
+        letters = np.where(han, self.letters[np.minimum(chars, len(self.letters) - 1)], 0)
+
+        # Every post ends with marks, so no word reaches into the next one.
+        at, n = np.flatnonzero(letters), 1
+        begun, found = letters[at], []
+        while len(at):
+            step = begun * self.width + letters[at + n]
+            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            there = self.steps[place] == step
+            at, begun, n = at[there], self.longer[place[there]], n + 1
+            ends = self.whole[begun] >= 0
+            found.append((at[ends], np.full(np.count_nonzero(ends), n), self.whole[begun[ends]]))
+
+        new: dict[str, int] = {}  # terms that the dictionary lacks
+
+        def number(term: str) -> int:
+            return self.known[term] if term in self.known else new.setdefault(term, len(self.terms) + len(new))
+
+        if self.min_len <= 1:
+            edges = np.zeros(len(chars) + 1, "i8")
+            for start, length, _ in found:
+                edges += np.bincount(start, minlength=len(edges)) - np.bincount(start + length, minlength=len(edges))
+            single = np.flatnonzero(han & (np.cumsum(edges[:-1]) == 0))
+            each, which = np.unique(chars[single], return_inverse=True)
+            found.append((single, np.ones(len(single), "i8"), np.array([number(chr(c)) for c in each], "i8")[which]))
+        start, end = np.flatnonzero(opened), np.flatnonzero(closed)
+        start, end = start[end > start + 1], end[end > start + 1]
+        others = [number(text[i + 1 : j]) for i, j in zip(start.tolist(), end.tolist())]
+        found.append((start, np.ones(len(start), "i8"), np.array(others, "i8")))
+
+        at, length, term = (np.concatenate(parts) for parts in zip(*found))
+        order = np.argsort(at * (n + 1) + length, kind="stable")
+        at, term = at[order], term[order]
+        terms = [*self.terms, *new]
+        used = np.zeros(len(terms), bool)
+        used[term] = True
+        for i in np.flatnonzero(used):
+            used[i] = len(terms[i]) >= self.min_len and terms[i] not in self.stop
+        at, term = at[used[term]], term[used[term]]
+        post = np.repeat(np.arange(len(runs)), pc.utf8_length(runs).to_numpy(zero_copy_only=False))
+        return post[at], (np.cumsum(used) - 1)[term], [terms[i] for i in np.flatnonzero(used)]
+
+
+def marked_runs(content: str) -> Column:
+    """The runs of a post one after another, those of other letters or digits between :data:`OTHER` and :data:`END`."""
+    marked = F.regexp_replace(F.coalesce(content, F.lit("")), _MARKED, f"{OTHER}$1{END}")
+    return F.concat(marked, F.lit(OTHER + END))
+
+
+def counted(posts: np.ndarray, things: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each post with each of its ``things`` (numbers from 0), and how often it has it."""
+    n = int(things.max(initial=0)) + 1
+    pairs, k = np.unique(posts * n + things, return_counts=True)
+    return pairs // n, pairs % n, k
+
+
+def _lists(posts: np.ndarray, n_posts: int, values: pa.Array) -> pa.Array:
+    """``values`` as one list for each of ``n_posts``; ``posts`` has the post of each value, in order."""
+    ends = np.cumsum(np.bincount(posts, minlength=n_posts))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype("i4")), values)
 
 
 #: Characters of a chunk of a long run, at least; a chunk also holds the longest term.
@@ -139,10 +193,10 @@ def word_lists(posts: DataFrame, cutter: Cutter, name: str = "tokens", content:
 
     @F.arrow_udf("array<string>")
     def words(runs: pa.Array) -> pa.Array:
-        posts = [cutter.words(r) for r in runs.to_pylist()]
-        return _lists([len(p) for p in posts], pa.array([t for p in posts for t in p], "string"))
+        posts, term, terms = cutter.cut(runs)
+        return _lists(posts, len(runs), pa.array(terms, "string").take(pa.array(term)))
 
-    return posts.withColumn(name, once(words)(joined_runs(content)))
+    return posts.withColumn(name, once(words)(marked_runs(content)))
 
 
 def word_counts(
@@ -155,14 +209,13 @@ def word_counts(
     weights = weights or {}
 
     @F.arrow_udf("array<struct<term:string,k:int,weight:double>>")
-    def counted(runs: pa.Array) -> pa.Array:
-        posts = [Counter(cutter.words(r)) for r in runs.to_pylist()]
-        terms = [t for post in posts for t in post]
-        k = pa.array([n for post in posts for n in post.values()], "i4")
-        columns = [pa.array(terms, "string"), k, pa.array(map(weights.get, terms), "f8")]
-        return _lists([len(p) for p in posts], pa.StructArray.from_arrays(columns, ["term", "k", "weight"]))
+    def words(runs: pa.Array) -> pa.Array:
+        posts, term, terms = cutter.cut(runs)
+        posts, term, k = counted(posts, term)
+        columns = [pa.array(terms, "string").take(pa.array(term)), pa.array(k.astype("i4")), pa.array(map(weights.get, terms), "f8").take(pa.array(term))]
+        return _lists(posts, len(runs), pa.StructArray.from_arrays(columns, ["term", "k", "weight"]))
 
-    return posts.withColumn(name, once(counted)(joined_runs(content)))
+    return posts.withColumn(name, once(words)(marked_runs(content)))
 
 
 def drop_stop_words(rows: DataFrame, stop: DataFrame) -> DataFrame:
@@ -278,19 +331,27 @@ def top_keywords(posts: DataFrame, cutter: Cutter, idf: DataFrame, top_k: int =
     The keywords of :func:`extract_keywords`, for weights that every task can hold: a post
     stays one row, so nothing is grouped or sorted across posts.
     """
-    default = F.lit(exact_median(idf, "idf")).cast("double")
+    default = exact_median(idf, "idf")
     weights = {r["term"]: r["idf"] for r in idf.select("term", "idf").collect()}
-    counted = word_counts(posts, cutter, "_words", weights, content)
-    total = F.aggregate("_words", F.lit(0).cast("bigint"), lambda n, w: n + w["k"])
-    counted = counted.withColumn("_total", total)
-
-    def ranked(w: Column) -> Column:
-        weight = w["k"].cast("double") / F.col("_total") * F.coalesce(w["weight"], default)
-        return F.struct((-F.round(weight, 9)).alias("order"), w["term"].alias("term"), weight.alias("weight"))
-
-    best = F.slice(F.sort_array(F.transform("_words", ranked)), 1, max(int(top_k), 0))
-    best = F.transform(best, lambda w: F.struct(w["term"].alias("term"), w["weight"].alias("weight")))
-    return counted.withColumn("keywords", best).drop("_words", "_total")
+    top_k = max(int(top_k), 0)
+
+    @F.arrow_udf("array<struct<term:string,weight:double>>")
+    def keywords(runs: pa.Array) -> pa.Array:
+        posts, term, terms = cutter.cut(runs)
+        total = np.bincount(posts, minlength=len(runs))
+        posts, term, k = counted(posts, term)
+        weight = k / total[posts] * np.array([weights.get(t, default or 0.0) for t in terms], "f8")[term]
+        place = np.empty(len(terms), "i8")  # of a term among all, by code points
+        place[sorted(range(len(terms)), key=terms.__getitem__)] = np.arange(len(terms))
+        order = np.lexsort((place[term], -np.floor(weight * 1e9 + 0.5), posts))
+        n_terms = np.bincount(posts, minlength=len(runs))
+        rank = np.arange(len(posts)) - np.repeat(np.cumsum(n_terms) - n_terms, n_terms)
+        order = order[rank < top_k]
+        found = pa.array(weight[order], mask=np.full(len(order), default is None))
+        columns = [pa.array(terms, "string").take(pa.array(term[order])), found]
+        return _lists(posts[order], len(runs), pa.StructArray.from_arrays(columns, ["term", "weight"]))
+
+    return posts.withColumn("keywords", once(keywords)(marked_runs(content)))
 
 
 def top_terms_by_posts(keywords: DataFrame, k: int = 20, weight: str | None = None) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from postlytics.functions import columns as C
 from postlytics.operators import activity
 from postlytics.operators.common import global_row_index
-from postlytics.operators.text import segment_rows
+from postlytics.operators.text import Cutter, segment_rows
 from postlytics.plans import classify, ingest, posts, words
 from postlytics.sources.tables import read_text_lines
 from postlytics.streaming import engagement
@@ -149,3 +150,11 @@ def test_lines_without_a_crawl_hour_are_neither_first_nor_last(spark, make_table
     folder = make_tables(spark, post_lines=rows, topic_classes=[("t1", 0)])
     found = ingest.recrawl_engagement_growth(spark, folder).select("first_score", "last_score", "growth").collect()
     assert [tuple(r) for r in found] == [(1, 5, 4)]
+
+
+def test_posts_of_a_batch_are_cut_together_and_share_no_word(spark):
+    """Made-up posts in the form of marked runs: the end of one and the start of the next would make a word."""
+    cutter = Cutter(spark.createDataFrame([("天地",), ("天地玄",), ("ab",)], "term string"), spark.createDataFrame([("玄",)], "term string"))
+    post, term, terms = cutter.cut(pa.array(["天地玄天- ", "地-ab 玄- ", "- ", "-ab - 天地- "]))
+    found = [(p, terms[t]) for p, t in zip(post.tolist(), term.tolist())]
+    assert found == [(0, "天地"), (0, "天地玄"), (0, "天"), (1, "地"), (1, "ab"), (3, "ab"), (3, "天地")]
